@@ -50,12 +50,13 @@ def game_details_key_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_by_key(_box(spark, data_dir), BOX_KEY)
 
 
-def build_fact(box: DataFrame, games: DataFrame) -> DataFrame:
+def build_fact(box: DataFrame, games: DataFrame, dedup: bool = True) -> DataFrame:
     """The game-details fact table from raw box rows and unique game rows.
 
-    Box rows of unknown games drop out.  Columns are bound by name.
+    Box rows of unknown games drop out.  Columns are bound by name.  With
+    ``dedup`` off the box rows must already be one per key.
     """
-    deduped = dedup_by_key(box, BOX_KEY)
+    deduped = dedup_by_key(box, BOX_KEY) if dedup else box
     joined = deduped.join(games, "game_id")
     flags = [contains_token("comment", t) for t in ABSENCE_TOKENS]
     return joined.select(

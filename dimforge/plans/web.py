@@ -444,3 +444,6 @@ FROM web_events
 WHERE regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
   AND try_strptime(event_time, ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) IS NOT NULL
 """
+
+USER_DEVICES_DATELIST_AT_MONTH_END_SQL = _datelist_sql(_BROWSER_ACTIVE_SQL, "user_id, browser_type",
+                                                       "device_activity_datelist", "2023-01-31")
