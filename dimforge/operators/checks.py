@@ -44,3 +44,11 @@ def repeated_key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number of key values that occur more than once, as one row."""
     return (df.groupBy(*keys).count().where(F.col("count") > 1)
             .agg(F.count(F.lit(1)).cast("long").alias("bad_rows")))
+
+
+def record_key_check(df: DataFrame, keys: Sequence[str], table_name: str, path: str) -> int:
+    """Write the key violations of ``df`` to ``path`` and return how many
+    key values are affected (0 when the key holds)."""
+    bad = key_violations(df, keys, table_name)
+    bad.write.mode("overwrite").parquet(path)
+    return bad.sparkSession.read.parquet(path).count()

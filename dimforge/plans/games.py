@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import ABSENCE_TOKENS, clock_minutes, contains_token
-from dimforge.operators.checks import repeated_key_count
+from dimforge.operators.checks import record_key_check
 from dimforge.operators.facts import dedup_by_key, dedup_exact
 from dimforge.operators.ranking import longest_run, top_k_with_ties
 from dimforge.plans.common import raw
@@ -76,18 +76,13 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_fact(_box(spark, data_dir), games)
 
 
-def _check_key(df: DataFrame, keys: list[str], table: str) -> None:
-    bad = repeated_key_count(df, keys).first()[0]
-    if bad:
-        raise ValueError(f"{table}: {bad} repeated keys on {keys}")
-
-
 def fct_game_details_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Drop and rebuild ``fct_game_details``, then check its key."""
+    """Drop and rebuild ``fct_game_details``, then check its key: keys that
+    repeat or hold a NULL are written to ``_key_violations`` beside it."""
     path = f"{root or work_root(spark, 'fct_game_details')}/fct_game_details"
     _fact(spark, data_dir).write.mode("overwrite").parquet(path)
     fact = spark.read.parquet(path)
-    _check_key(fact, FACT_KEY, "fct_game_details")
+    record_key_check(fact, FACT_KEY, "fct_game_details", f"{path}_key_violations")
     return fact.select(*FACT_COLUMNS)
 
 
@@ -278,21 +273,18 @@ _MINUTES_SQL = """CASE
   ELSE try_cast(split_part(min, ':', 1) AS DOUBLE)
        + coalesce(try_cast(nullif(split_part(min, ':', 2), '') AS DOUBLE), 0) / 60 END"""
 
-# One box row per key: the other columns are fixed by the key in this data,
-# and a NULL plus_minus sorts first.
-_KEY_DEDUP_SQL = """
-SELECT game_id, team_id, any_value(team_abbreviation) AS team_abbreviation,
-       any_value(team_city) AS team_city, player_id, any_value(player_name) AS player_name,
-       any_value(nickname) AS nickname, any_value(start_position) AS start_position,
-       any_value(comment) AS comment, any_value(min) AS min, any_value(fgm) AS fgm,
-       any_value(fga) AS fga, any_value(fg_pct) AS fg_pct, any_value(fg3m) AS fg3m,
-       any_value(fg3a) AS fg3a, any_value(fg3_pct) AS fg3_pct, any_value(ftm) AS ftm,
-       any_value(fta) AS fta, any_value(ft_pct) AS ft_pct, any_value(oreb) AS oreb,
-       any_value(dreb) AS dreb, any_value(reb) AS reb, any_value(ast) AS ast,
-       any_value(stl) AS stl, any_value(blk) AS blk, any_value("TO") AS "TO",
-       any_value(pf) AS pf, any_value(pts) AS pts,
-       CASE WHEN bool_or(plus_minus IS NULL) THEN NULL ELSE min(plus_minus) END AS plus_minus
-FROM game_details GROUP BY game_id, team_id, player_id
+# One box row per key: the least row when its other columns are compared in
+# table order, NULLs first.
+_OTHER_BOX_COLUMNS = ["team_abbreviation", "team_city", "player_name", "nickname", "start_position",
+                      "comment", "min", "fgm", "fga", "fg_pct", "fg3m", "fg3a", "fg3_pct", "ftm", "fta",
+                      "ft_pct", "oreb", "dreb", "reb", "ast", "stl", "blk", '"TO"', "pf", "pts",
+                      "plus_minus"]
+_KEY_DEDUP_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY game_id, team_id, player_id
+                               ORDER BY {', '.join(c + ' ASC NULLS FIRST' for c in _OTHER_BOX_COLUMNS)}) AS rn
+  FROM game_details)
+WHERE rn = 1
 """
 
 GAME_DETAILS_EXACT_DEDUP_SQL = "SELECT DISTINCT * FROM game_details"

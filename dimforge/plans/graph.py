@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dimforge.operators.graph import (EDGE_COLUMNS, VERTEX_COLUMNS, connected_components, edge_property_max,
                                       edges, group_distances, pair_counts, vertices)
+from dimforge.operators.checks import record_key_check
 from dimforge.plans.common import raw
 from dimforge.session import work_root
 from dimforge.sources.storage import overwrite_partitions
@@ -87,11 +88,11 @@ def plays_on_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_game_vertices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Game vertices, written to the ``vertices`` table and key-checked."""
+    """Game vertices, written to the ``vertices`` table; key violations on
+    (identifier, type) are written to ``vertices_key_violations``."""
+    root = root or work_root(spark, "graph")
     out = _write(spark, game_vertices(spark, data_dir), root, "vertices", "type", VERTEX_COLUMNS)
-    bad = out.groupBy("identifier", "type").count().where("count > 1").limit(1).collect()
-    if bad:
-        raise ValueError(f"vertices: repeated key {bad[0]['identifier']}")
+    record_key_check(out, ["identifier", "type"], "vertices", f"{root}/vertices_key_violations")
     return out
 
 

@@ -22,7 +22,7 @@ from dimforge.functions.columns import event_day, event_instant
 from dimforge.operators.activity import (activity_flags, activity_lists, cohort_retention,
                                          datelist_backfill, datelist_bits, datelist_snapshot,
                                          datelist_step, growth_states, rolling_active_counts)
-from dimforge.operators.checks import repeated_key_count
+from dimforge.operators.checks import record_key_check
 from dimforge.operators.metrics import (daily_counts, metric_array_daily_totals, metric_array_step,
                                         metric_arrays)
 from dimforge.plans.common import raw, write_partitioned
@@ -67,12 +67,6 @@ def _browser_lists(spark, data_dir, start=MONTH_START, end=MONTH_END):
     return activity_lists(browser_days(spark, data_dir), USER_BROWSER, "day", start, end)
 
 
-def _check_key(df: DataFrame, keys: list[str], table: str) -> None:
-    bad = repeated_key_count(df, keys).first()[0]
-    if bad:
-        raise ValueError(f"{table}: {bad} repeated keys on {keys}")
-
-
 # Activity date lists ---------------------------------------------------------
 
 def users_cumulated_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -86,12 +80,15 @@ def users_cumulated_backfill(spark: SparkSession, data_dir: str, root: str | Non
 def user_devices_cumulated_backfill(spark: SparkSession, data_dir: str,
                                     root: str | None = None) -> DataFrame:
     """Every daily per-user, per-browser date-list snapshot of the month,
-    written as ``user_devices_cumulated`` partitioned by date, key-checked."""
+    written as ``user_devices_cumulated`` partitioned by date; key violations
+    are written to ``_key_violations``."""
+    root = root or work_root(spark, "user_devices_cumulated")
     rows = datelist_backfill(_browser_lists(spark, data_dir), USER_BROWSER, MONTH_END,
                              "device_activity_datelist")
     out = write_partitioned(spark, rows, "user_devices_cumulated", "user_devices_cumulated", "date",
                             ["user_id", "browser_type", "device_activity_datelist", "date"], root)
-    _check_key(out, ["user_id", "browser_type", "date"], "user_devices_cumulated")
+    record_key_check(out, ["user_id", "browser_type", "date"], "user_devices_cumulated",
+                     f"{root or work_root(spark, 'user_devices_cumulated')}/_key_violations")
     return out
 
 
