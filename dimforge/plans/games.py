@@ -177,8 +177,11 @@ def team_longest_win_streak(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_longest_20_point_streak(spark: SparkSession, data_dir: str, threshold: int = 20) -> DataFrame:
     """Longest run of consecutive played games with at least ``threshold`` points."""
     played = _fact(spark, data_dir).where(F.col("m_pts").isNotNull())
+    # 64-day spans of game dates: a long career is summarised span by span in
+    # parallel, then the spans are folded in order.
+    span = F.floor(F.datediff("dim_game_date", F.lit("1900-01-01").cast("date")) / 64)
     runs = longest_run(played, ["dim_player_id"], ["dim_game_date", "dim_team_id"],
-                       F.col("m_pts") >= threshold, run_col="longest_streak",
+                       F.col("m_pts") >= threshold, chunk=span, run_col="longest_streak",
                        count_col="games_played", flagged_col="games_20")
     return runs.select("dim_player_id", F.col("games_played").cast("long"), "games_20", "longest_streak")
 
@@ -223,16 +226,17 @@ def game_details_load(spark: SparkSession, data_dir: str, root: str | None = Non
                           F.when(F.col("_known").isNull(), F.lit("unknown_game"))
                           .when(F.col("min").isNotNull() & F.col("minutes").isNull(),
                                 F.lit("unreadable_minutes")))
-              .drop("_known")).checkpoint()
+              .drop("_known"))
     tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
-    clean = tagged.where(F.col("reason").isNull()).drop("reason")
-    clean.distinct().write.mode("overwrite").parquet(f"{root}/game_details")
-    read, quarantined = tagged.agg(
-        F.count(F.lit(1)), F.sum(F.col("reason").isNotNull().cast("long"))).first()
+    tagged.where(F.col("reason").isNull()).drop("reason").distinct() \
+        .write.mode("overwrite").parquet(f"{root}/game_details")
+    # Counts come from Parquet footers of the input and the two outputs.
+    read = box.count()
+    quarantined = spark.read.parquet(f"{root}/quarantine").count()
     written = spark.read.parquet(f"{root}/game_details")
     n_written = written.count()
     report = spark.createDataFrame(
-        [(read, n_written, read - (quarantined or 0) - n_written, quarantined or 0)],
+        [(read, n_written, read - quarantined - n_written, quarantined)],
         "read long, written long, repeated long, quarantined long")
     report.write.mode("overwrite").json(f"{root}/_report")
     return written.select("game_id", "team_id", "player_id", "player_name", "start_position",

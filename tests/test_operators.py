@@ -222,6 +222,17 @@ def test_longest_run(spark):
     assert (row.rows, row.longest_run, row.wins) == (7, 3, 5)
 
 
+@pytest.mark.parametrize("chunk_size", [1, 2, 3, 100])
+def test_chunked_longest_run_equals_single_pass(spark, chunk_size):
+    flags = [1, 1, 0, 1, 1, 1, 1, 0, 0, 1, 1, 1, 1, 1, 0, 1]
+    df = spark.createDataFrame([("p", i, w) for i, w in enumerate(flags)] + [("q", 0, 0)],
+                               "k string, i int, w int")
+    row = {r.k: r for r in longest_run(df, ["k"], ["i"], F.col("w") == 1,
+                                       chunk=F.floor(F.col("i") / chunk_size), flagged_col="hits").collect()}
+    assert (row["p"].rows, row["p"].longest_run, row["p"].hits) == (16, 5, 12)
+    assert (row["q"].rows, row["q"].longest_run, row["q"].hits) == (1, 0, 0)
+
+
 def test_schema_mismatch_is_reported(spark):
     found = spark.createDataFrame([(1,)], "game_id string").schema
     declared = spark.createDataFrame([(1,)], "game_id long").schema
