@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import DEFAULT_TIER, classify
@@ -42,6 +42,34 @@ def static_attributes(df: DataFrame, keys: Sequence[str], attrs: Sequence[str])
     return df.groupBy(*keys).agg(*[F.max(a).alias(a) for a in attrs])
 
 
+def running_history(df: DataFrame, keys: Sequence[str], period: str, fields: Sequence[str],
+                    start: int, end: int, history_col: str = "history",
+                    current_col: str = "current_period") -> DataFrame:
+    """Per entity and period from its first period (not before ``start``)
+    through ``end``: the distinct fact structs up to and including the
+    period, sorted by their fields (the first field must be the period).
+    Idle periods repeat the previous history."""
+    assert fields[0] == period, "the history struct must start with the period"
+    per_key = (df.where(F.col(period).isNotNull()).groupBy(*keys)
+               .agg(F.array_sort(F.collect_set(F.struct(*[F.col(f) for f in fields]))).alias("_facts")))
+    first = F.col("_facts").getItem(0).getField(period)
+    rows = (per_key.where(first <= F.lit(end))
+            .withColumn(current_col, F.explode(F.sequence(F.greatest(first, F.lit(start)), F.lit(end)))))
+    return rows.select(*keys, F.col(current_col),
+                       F.filter("_facts", lambda x: x.getField(period) <= F.col(current_col)).alias(history_col))
+
+
+def activity_recency(df: DataFrame, keys: Sequence[str], period: str, present: str,
+                     recency_col: str = "periods_since_last", active_col: str = "is_active") -> DataFrame:
+    """Add whether the entity has a fact in the period and how many periods
+    have passed since its latest fact (NULL before the first one)."""
+    w = (Window.partitionBy(*keys).orderBy(period)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last_seen = F.max(F.when(F.col(present), F.col(period))).over(w)
+    return (df.withColumn(active_col, F.coalesce(F.col(present), F.lit(False)))
+            .withColumn(recency_col, F.col(period) - last_seen))
+
+
 def _last(arr: Column) -> Column:
     return F.try_element_at(arr, F.lit(-1))
 

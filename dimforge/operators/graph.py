@@ -76,6 +76,26 @@ def pair_counts(memberships: DataFrame, group: str, member: str, side: str) -> D
             .withColumnRenamed("_a", "member_a").withColumnRenamed("_b", "member_b"))
 
 
+def opposing_pairs(df: DataFrame, group: str, side: str, role: str, member: str,
+                   other_col: str = "opponent_id") -> DataFrame:
+    """Members of the same group and role on different sides, both orders.
+
+    Rows are deduplicated first; a NULL role never matches.  Pairs form only
+    within (group, role).
+    """
+    rows = df.where(F.col(role).isNotNull()).select(group, member, side, role).distinct()
+    a = rows.select(group, role, member, F.col(side).alias("_sa"))
+    b = rows.select(group, role, F.col(member).alias(other_col), F.col(side).alias("_sb"))
+    return (a.join(b, [group, role]).where(F.col("_sa") != F.col("_sb"))
+            .select(group, member, other_col, role).distinct())
+
+
+def membership_counts(df: DataFrame, member: str, side: str, group: str,
+                      count_col: str = "num_groups") -> DataFrame:
+    """Distinct groups per (member, side), e.g. games per player and team."""
+    return df.groupBy(member, side).agg(F.count_distinct(group).alias(count_col))
+
+
 def _bipartite(memberships: DataFrame, member: str, groups: Sequence[str]) -> DataFrame:
     return (memberships.where(F.col(member).isNotNull())
             .select(F.col(member).alias("m"), F.struct(*[F.col(g) for g in groups]).alias("g"))

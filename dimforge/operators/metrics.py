@@ -81,6 +81,29 @@ def metric_array_step(prior: DataFrame | None, daily_today: DataFrame, keys: Seq
     return upsert(prior, updated, [*keys, *METRIC_KEYS], [array_col], check_unique=False)
 
 
+def metric_array_sum(arrays: DataFrame, group: Sequence[str] = ("metric_name", "month_start"),
+                     array_col: str = "metric_array") -> DataFrame:
+    """Slot-by-slot sums of the arrays in each group, as one array per group.
+
+    Slots are summed with partial aggregation (one row per group and slot
+    leaves each task); short arrays add nothing to slots they lack.
+    """
+    exploded = arrays.select(*group, F.posexplode(array_col).alias("_pos", "_v"))
+    sums = exploded.groupBy(*group, "_pos").agg(F.sum("_v").alias("_s"))
+    return (sums.groupBy(*group)
+            .agg(F.array_sort(F.collect_list(F.struct("_pos", "_s"))).alias("_slots"))
+            .select(*group, F.transform("_slots", lambda x: x.getField("_s")).alias(array_col)))
+
+
+def metric_array_to_daily(arrays: DataFrame, month_col: str = "month_start",
+                          array_col: str = "metric_array", day_col: str = "day",
+                          value_col: str = "value") -> DataFrame:
+    """One row per slot of each array, dated month start + (slot - 1) days."""
+    others = [c for c in arrays.columns if c not in (month_col, array_col)]
+    return arrays.select(*others, F.col(month_col), F.posexplode(array_col).alias("_pos", value_col)) \
+        .select(*others, F.date_add(F.col(month_col), F.col("_pos")).alias(day_col), value_col)
+
+
 def metric_array_daily_totals(arrays: DataFrame, group: Sequence[str] = ("metric_name",),
                               month_col: str = "month_start", array_col: str = "metric_array",
                               day_col: str = "day", value_col: str = "value") -> DataFrame:

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.operators.graph import (EDGE_COLUMNS, VERTEX_COLUMNS, connected_components, edge_property_max,
-                                      edges, group_distances, pair_counts, vertices)
+from dimforge.operators.graph import (EDGE_COLUMNS, VERTEX_COLUMNS, connected_components,
+                                      edge_property_max, edges, group_distances, membership_counts,
+                                      opposing_pairs, pair_counts, vertices)
 from dimforge.operators.checks import record_key_check
 from dimforge.plans.common import raw
 from dimforge.session import work_root
@@ -81,8 +82,7 @@ def player_pair_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plays_on_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = (_box(spark, data_dir).groupBy("player_id", "team_id")
-            .agg(F.count_distinct("game_id").alias("num_games")))
+    rows = membership_counts(_box(spark, data_dir), "player_id", "team_id", "game_id", "num_games")
     return edges(rows, F.col("player_id"), "player", F.col("team_id"), "team", "plays_on",
                  num_games=F.col("num_games"))
 
@@ -150,13 +150,7 @@ def best_points_by_player_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def opposing_position_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players of the same game and starting position on different teams,
     both orders.  Pairs form only within (game, position)."""
-    rows = (_box(spark, data_dir).where(F.col("start_position").isNotNull())
-            .select("game_id", "player_id", "team_id", "start_position").distinct())
-    a = rows.select("game_id", "start_position", "player_id", F.col("team_id").alias("_ta"))
-    b = rows.select("game_id", "start_position", F.col("player_id").alias("opponent_id"),
-                    F.col("team_id").alias("_tb"))
-    return (a.join(b, ["game_id", "start_position"]).where(F.col("_ta") != F.col("_tb"))
-            .select("game_id", "player_id", "opponent_id", "start_position").distinct())
+    return opposing_pairs(_box(spark, data_dir), "game_id", "team_id", "start_position", "player_id")
 
 
 def _teams_in_games(spark: SparkSession, data_dir: str) -> DataFrame:

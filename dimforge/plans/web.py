@@ -23,8 +23,8 @@ from dimforge.operators.activity import (activity_flags, activity_lists, cohort_
                                          datelist_backfill, datelist_bits, datelist_snapshot,
                                          datelist_step, growth_states, rolling_active_counts)
 from dimforge.operators.checks import record_key_check
-from dimforge.operators.metrics import (daily_counts, metric_array_daily_totals, metric_array_step,
-                                        metric_arrays)
+from dimforge.operators.metrics import (daily_counts, metric_array_step, metric_array_sum,
+                                        metric_array_to_daily, metric_arrays)
 from dimforge.plans.common import raw, write_partitioned
 from dimforge.session import work_root
 from dimforge.sources.storage import commit_version, overwrite_partitions, read_current
@@ -252,7 +252,8 @@ def array_metrics_step(spark: SparkSession, data_dir: str, day: dt.date = STEP_D
 
 def array_metrics_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slot-by-slot totals of the month's arrays, one row per metric and day."""
-    return metric_array_daily_totals(build_metric_arrays(spark, data_dir))
+    totals = metric_array_sum(build_metric_arrays(spark, data_dir))
+    return metric_array_to_daily(totals).select("metric_name", "day", "value")
 
 
 def array_metrics_two_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -238,3 +238,38 @@ def test_schema_mismatch_is_reported(spark):
     declared = spark.createDataFrame([(1,)], "game_id long").schema
     with pytest.raises(SchemaMismatch):
         check_schema(found, declared, "games")
+
+
+def test_running_history_repeats_through_idle_periods(spark):
+    from dimforge.operators.cumulative import running_history
+    df = spark.createDataFrame([("p", 1, 5), ("p", 1, 5), ("p", 3, 7)], "k string, s int, v int")
+    got = [(r.current_period, [tuple(x) for x in r.history])
+           for r in running_history(df, ["k"], "s", ["s", "v"], 1, 4).orderBy("current_period").collect()]
+    assert got == [(1, [(1, 5)]), (2, [(1, 5)]), (3, [(1, 5), (3, 7)]), (4, [(1, 5), (3, 7)])]
+
+
+def test_activity_recency(spark):
+    from dimforge.operators.cumulative import activity_recency
+    df = spark.createDataFrame([("p", 1, True), ("p", 2, False), ("p", 3, None), ("p", 4, True)],
+                               "k string, s int, present boolean")
+    got = [(r.s, r.is_active, r.periods_since_last)
+           for r in activity_recency(df, ["k"], "s", "present").orderBy("s").collect()]
+    assert got == [(1, True, 0), (2, False, 1), (3, False, 2), (4, True, 0)]
+
+
+def test_opposing_pairs_both_orders_and_null_roles_never_match(spark):
+    from dimforge.operators.graph import opposing_pairs
+    df = spark.createDataFrame([(1, "a", 10, "G"), (1, "b", 20, "G"), (1, "c", 10, None), (1, "d", 20, None),
+                                (1, "a", 10, "G")], "g int, m string, t int, pos string")
+    got = sorted((r.m, r.opponent_id) for r in opposing_pairs(df, "g", "t", "pos", "m").collect())
+    assert got == [("a", "b"), ("b", "a")]
+
+
+def test_metric_array_sum_then_daily(spark):
+    from dimforge.operators.metrics import metric_array_sum, metric_array_to_daily
+    arrays = spark.createDataFrame([("m", D(2023, 1, 1), [1.0, 2.0, 9.0]), ("m", D(2023, 1, 1), [4.0])],
+                                   "metric_name string, month_start date, metric_array array<double>")
+    summed = metric_array_sum(arrays)
+    assert summed.first().metric_array == [5.0, 2.0, 9.0]
+    got = sorted((r.day, r.value) for r in metric_array_to_daily(summed).collect())
+    assert got == [(D(2023, 1, 1), 5.0), (D(2023, 1, 2), 2.0), (D(2023, 1, 3), 9.0)]
