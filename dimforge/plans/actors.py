@@ -153,6 +153,21 @@ def actor_top_films_by_votes(spark: SparkSession, data_dir: str, k: int = 3) ->
     return top.select("actorid", "filmid", "film", "year", "votes", F.col("rank").cast("int"))
 
 
+def actor_credits_with_quality_asof(spark: SparkSession, data_dir: str, as_of: int = 2020) -> DataFrame:
+    """Each credit up to ``as_of`` with the actor's quality class and activity
+    as they stood in the film's year: a point-in-time join of the credits to
+    the SCD2 history (equi-join on the actor, then the year inside the
+    version's inclusive range; versions of an actor never overlap)."""
+    credits = (_credits(spark, data_dir).where(F.col("year") <= as_of)
+               .select("actorid", "filmid", "film", "year", "votes", "rating").distinct())
+    dim = build_actor_dimension(_credits(spark, data_dir), FIRST_YEAR, as_of)
+    scd = _scd_frame(dim, as_of).select("actorid", "quality_class", "is_active", "start_date", "end_date")
+    joined = credits.join(scd, (credits.actorid == scd.actorid)
+                          & credits.year.between(scd.start_date, scd.end_date), "left")
+    return joined.select(credits.actorid, "filmid", "film", "year", "votes", "rating",
+                         "quality_class", "is_active")
+
+
 # Reference SQL (DuckDB over the raw tables registered as views).
 
 ACTOR_CUMULATIVE_DIMENSION_SQL = """
@@ -238,3 +253,10 @@ WITH c AS (SELECT DISTINCT actorid, filmid, film, year, votes FROM actor_films),
 r AS (SELECT *, rank() OVER (PARTITION BY actorid ORDER BY votes DESC) AS rk FROM c)
 SELECT actorid, filmid, film, year, votes, CAST(rk AS INTEGER) AS rank FROM r WHERE rk <= 3
 """
+
+ACTOR_CREDITS_WITH_QUALITY_ASOF_SQL = f"""
+WITH actors AS ({ACTOR_CUMULATIVE_DIMENSION_SQL}),
+c AS (SELECT DISTINCT actorid, filmid, film, year, votes, rating FROM actor_films WHERE year <= 2020)
+SELECT c.actorid, c.filmid, c.film, c.year, c.votes, c.rating, a.quality_class, a.is_active
+FROM c LEFT JOIN actors a ON a.actorid = c.actorid AND a.current_year = c.year
+"""

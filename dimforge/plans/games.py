@@ -142,6 +142,28 @@ def team_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("wins") / (F.col("wins") + F.col("losses"))).alias("win_pct")))
 
 
+def team_season_point_differential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points scored and allowed per team and season from final scores, with
+    the differential per game.  Each game counts once; games without both
+    scores count nowhere."""
+    games = unique_games(spark, data_dir, ["game_id", "season", "home_team_id", "visitor_team_id",
+                                           "pts_home", "pts_away"])
+    scored = games.where(F.col("pts_home").isNotNull() & F.col("pts_away").isNotNull())
+    sides = F.array(
+        F.struct(F.col("home_team_id").alias("team_id"), F.col("pts_home").alias("pf"),
+                 F.col("pts_away").alias("pa")),
+        F.struct(F.col("visitor_team_id").alias("team_id"), F.col("pts_away").alias("pf"),
+                 F.col("pts_home").alias("pa")))
+    rows = scored.select("season", F.inline(sides))
+    out = rows.groupBy("season", "team_id").agg(
+        F.count(F.lit(1)).alias("games"), F.sum("pf").cast("long").alias("points_for"),
+        F.sum("pa").cast("long").alias("points_against"))
+    return out.select("season", "team_id", "games", "points_for", "points_against",
+                      (F.col("points_for") - F.col("points_against")).alias("differential"),
+                      ((F.col("points_for") - F.col("points_against")) / F.col("games"))
+                      .alias("differential_per_game"))
+
+
 def league_home_advantage_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of decided games won by the home team per season."""
     games = unique_games(spark, data_dir, ["game_id", "season", "home_team_wins"])
@@ -430,3 +452,14 @@ SELECT season, team_id, count(*) AS players, count(*) FILTER (WHERE ret) AS retu
        count(*) FILTER (WHERE ret) / count(*) AS returning_share
 FROM j GROUP BY season, team_id
 """
+
+TEAM_SEASON_POINT_DIFFERENTIAL_SQL = """
+WITH g AS (SELECT DISTINCT game_id, season, home_team_id, visitor_team_id, pts_home, pts_away FROM games
+           WHERE pts_home IS NOT NULL AND pts_away IS NOT NULL),
+r AS (SELECT season, home_team_id AS team_id, pts_home AS pf, pts_away AS pa FROM g
+      UNION ALL SELECT season, visitor_team_id, pts_away, pts_home FROM g)
+SELECT season, team_id, count(*) AS games, CAST(sum(pf) AS BIGINT) AS points_for,
+       CAST(sum(pa) AS BIGINT) AS points_against, CAST(sum(pf) - sum(pa) AS BIGINT) AS differential,
+       (sum(pf) - sum(pa)) / count(*) AS differential_per_game
+FROM r GROUP BY season, team_id
+"""
