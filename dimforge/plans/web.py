@@ -234,20 +234,23 @@ def array_metrics_step(spark: SparkSession, data_dir: str, day: dt.date = STEP_D
                        root: str | None = None) -> DataFrame:
     """Upsert one day's hit counts into ``array_metrics`` by day-of-month slot.
 
-    The table is versioned: each run reads the current version (seeded with
-    the arrays through the previous day when empty) and commits a new one, so
-    a rerun of the day or a late run of a skipped day gives the same rows.
+    Each month of the table is versioned on its own (folder
+    ``month_start=<month>``): a run reads the month's current version (seeded
+    with the arrays through the previous day when empty), and commits a new
+    one, so a day rewrites only its month, and a rerun of the day or a late
+    run of a skipped day gives the same rows.
     """
-    table = f"{root or work_root(spark, 'array_metrics')}/array_metrics"
+    month = day.replace(day=1)
+    table = f"{root or work_root(spark, 'array_metrics')}/array_metrics/month_start={month.isoformat()}"
     prior = read_current(spark, table)
-    if prior is None and day > MONTH_START:
-        prior = commit_version(spark, table, build_metric_arrays(spark, data_dir, day - dt.timedelta(days=1)),
-                               note=f"seed through {day - dt.timedelta(days=1)}")
+    if prior is None and day > month:
+        seed = metric_arrays(_site_daily(spark, data_dir), USER, "day", "hits", month,
+                             day - dt.timedelta(days=1), SITE_HITS).select(*METRIC_COLUMNS)
+        prior = commit_version(spark, table, seed, note=f"seed through {day - dt.timedelta(days=1)}")
     today = _site_daily(spark, data_dir).where(F.col("day") == F.lit(day))
-    merged = metric_array_step(prior, today, USER, "hits", day, MONTH_START, SITE_HITS)
+    merged = metric_array_step(prior, today, USER, "hits", day, month, SITE_HITS)
     out = commit_version(spark, table, merged.select(*METRIC_COLUMNS), note=f"day {day}")
-    return (out.where((F.col("month_start") == F.lit(MONTH_START)) & (F.col("metric_name") == SITE_HITS))
-            .select(*METRIC_COLUMNS))
+    return out.where(F.col("metric_name") == SITE_HITS).select(*METRIC_COLUMNS)
 
 
 def array_metrics_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
