@@ -26,14 +26,12 @@ def _box(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write(spark: SparkSession, df: DataFrame, root: str | None, table: str, part: str,
-           columns) -> DataFrame:
+           values: list[str], columns) -> DataFrame:
+    """Replace the partitions of ``table`` that ``df`` holds and return the
+    rows of partitions ``values``."""
     path = f"{root or work_root(spark, 'graph')}/{table}"
     overwrite_partitions(df, path, part)
-    value = df.select(part).limit(1).collect()
-    out = spark.read.parquet(path)
-    if value:
-        out = out.where(F.col(part) == value[0][0])
-    return out.select(*columns)
+    return spark.read.parquet(path).where(F.col(part).isin(values)).select(*columns)
 
 
 def game_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,19 +89,21 @@ def graph_game_vertices(spark: SparkSession, data_dir: str, root: str | None = N
     """Game vertices, written to the ``vertices`` table; key violations on
     (identifier, type) are written to ``vertices_key_violations``."""
     root = root or work_root(spark, "graph")
-    out = _write(spark, game_vertices(spark, data_dir), root, "vertices", "type", VERTEX_COLUMNS)
+    out = _write(spark, game_vertices(spark, data_dir), root, "vertices", "type", ["game"], VERTEX_COLUMNS)
     record_key_check(out, ["identifier", "type"], "vertices", f"{root}/vertices_key_violations")
     return out
 
 
 def graph_player_vertices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Player vertices, written to the ``vertices`` table."""
-    return _write(spark, player_vertices(spark, data_dir), root, "vertices", "type", VERTEX_COLUMNS)
+    return _write(spark, player_vertices(spark, data_dir), root, "vertices", "type", ["player"],
+                  VERTEX_COLUMNS)
 
 
 def graph_team_vertices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Team vertices from the repeated team rows, written to ``vertices``."""
-    return _write(spark, team_vertices(spark, data_dir), root, "vertices", "type", VERTEX_COLUMNS)
+    return _write(spark, team_vertices(spark, data_dir), root, "vertices", "type", ["team"],
+                  VERTEX_COLUMNS)
 
 
 def dangling_endpoints(vertex_df: DataFrame, edge_df: DataFrame) -> DataFrame:
@@ -121,7 +121,8 @@ def graph_plays_in_edges(spark: SparkSession, data_dir: str, root: str | None =
     vertex (box rows of games missing from ``games``) are written to a
     ``dangling_endpoints`` report beside the table."""
     root = root or work_root(spark, "graph")
-    out = _write(spark, plays_in_edges(spark, data_dir), root, "edges", "edge_type", EDGE_COLUMNS)
+    out = _write(spark, plays_in_edges(spark, data_dir), root, "edges", "edge_type", ["plays_in"],
+                 EDGE_COLUMNS)
     verts = game_vertices(spark, data_dir).unionByName(player_vertices(spark, data_dir))
     dangling_endpoints(verts, out).write.mode("overwrite").parquet(f"{root}/dangling_endpoints")
     return out
@@ -129,15 +130,14 @@ def graph_plays_in_edges(spark: SparkSession, data_dir: str, root: str | None =
 
 def graph_player_pair_edges(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """shares_team and plays_against edges between players who met in a game."""
-    path = f"{root or work_root(spark, 'graph')}/edges"
-    overwrite_partitions(player_pair_edges(spark, data_dir), path, "edge_type")
-    return (spark.read.parquet(path).where(F.col("edge_type").isin("shares_team", "plays_against"))
-            .select(*EDGE_COLUMNS))
+    return _write(spark, player_pair_edges(spark, data_dir), root, "edges", "edge_type",
+                  ["shares_team", "plays_against"], EDGE_COLUMNS)
 
 
 def graph_plays_on_edges(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Player-to-team edges with the number of games, written to ``edges``."""
-    return _write(spark, plays_on_edges(spark, data_dir), root, "edges", "edge_type", EDGE_COLUMNS)
+    return _write(spark, plays_on_edges(spark, data_dir), root, "edges", "edge_type", ["plays_on"],
+                  EDGE_COLUMNS)
 
 
 def best_points_by_player_name(spark: SparkSession, data_dir: str) -> DataFrame:
