@@ -18,8 +18,9 @@ from dimforge.sources.storage import overwrite_partitions
 
 
 def load_day(spark: SparkSession, data_dir: str, day: dt.date, root: str) -> DataFrame:
-    """Write the day's readable hits to ``web_events`` (partition event_day =
-    day) and its rows with unreadable times to a quarantine partition."""
+    """Write the day's hits with readable times to ``web_events`` (partition
+    event_day = day only) and return that partition.  Rows with unreadable
+    times belong to no day; the full load job quarantines them."""
     events = raw(spark, data_dir, "web_events")
     parsed = (events.withColumn("event_ts", event_instant("event_time"))
               .withColumn("event_day", event_day("event_time")))
@@ -39,12 +40,14 @@ def daily_events_refresh(spark: SparkSession, data_dir: str, day: dt.date = STEP
     """
     root = root or work_root(spark, "daily_events_refresh")
     loaded = load_day(spark, data_dir, day, root)
+    # The steps read the loaded day partition, not the raw table.
+    day_hits = loaded.select("user_id", "device_id", F.col("event_day").alias("day"))
     outputs = [
         ("web_events", loaded, None),
-        ("users_cumulated", users_cumulated_step(spark, data_dir, day, root), ["user_id", "date"]),
-        ("user_devices_cumulated", user_devices_cumulated_step(spark, data_dir, day, root),
+        ("users_cumulated", users_cumulated_step(spark, data_dir, day, root, day_hits), ["user_id", "date"]),
+        ("user_devices_cumulated", user_devices_cumulated_step(spark, data_dir, day, root, day_hits),
          ["user_id", "browser_type", "date"]),
-        ("array_metrics", array_metrics_step(spark, data_dir, day, root),
+        ("array_metrics", array_metrics_step(spark, data_dir, day, root, day_hits),
          ["user_id", "month_start", "metric_name"]),
     ]
     rows = []

@@ -48,9 +48,13 @@ def user_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits(spark, data_dir).select("user_id", "day")
 
 
-def browser_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (user_id, browser_type, day) of signed-in hits on known devices."""
-    h = hits(spark, data_dir)
+def browser_days(spark: SparkSession, data_dir: str, day_hits: DataFrame | None = None) -> DataFrame:
+    """Distinct (user_id, browser_type, day) of signed-in hits on known devices.
+
+    ``day_hits`` (columns user_id, device_id, day) replaces the raw hits, for
+    callers that already hold a parsed day of hits.
+    """
+    h = day_hits if day_hits is not None else hits(spark, data_dir)
     visits = (h.where(F.col("user_id").isNotNull() & F.col("day").isNotNull()
                       & F.col("device_id").isNotNull())
               .select("user_id", "device_id", "day").distinct())
@@ -114,20 +118,26 @@ def _datelist_step_job(spark, path, lists_fn, active_today: DataFrame, keys, lis
 
 
 def users_cumulated_step(spark: SparkSession, data_dir: str, day: dt.date = STEP_DAY,
-                         root: str | None = None) -> DataFrame:
-    """Advance ``users_cumulated`` by one day; rerunning the day changes nothing."""
+                         root: str | None = None, day_hits: DataFrame | None = None) -> DataFrame:
+    """Advance ``users_cumulated`` by one day; rerunning the day changes nothing.
+
+    ``day_hits`` (user_id, device_id, day), when given, supplies the day's
+    parsed hits, e.g. a pruned read of the loaded day partition.
+    """
     path = f"{root or work_root(spark, 'users_cumulated')}/users_cumulated"
-    today = (user_days(spark, data_dir)
-             .where(F.col("user_id").isNotNull() & (F.col("day") == F.lit(day))).select(*USER))
+    source = day_hits if day_hits is not None else user_days(spark, data_dir)
+    today = source.where(F.col("user_id").isNotNull() & (F.col("day") == F.lit(day))).select(*USER)
     return _datelist_step_job(spark, path, lambda: _user_lists(spark, data_dir, MONTH_START, day),
                               today, USER, "dates_active", day)
 
 
 def user_devices_cumulated_step(spark: SparkSession, data_dir: str, day: dt.date = STEP_DAY,
-                                root: str | None = None) -> DataFrame:
-    """Advance ``user_devices_cumulated`` by one day."""
+                                root: str | None = None, day_hits: DataFrame | None = None) -> DataFrame:
+    """Advance ``user_devices_cumulated`` by one day (``day_hits`` as in
+    :func:`users_cumulated_step`)."""
     path = f"{root or work_root(spark, 'user_devices_cumulated')}/user_devices_cumulated"
-    today = browser_days(spark, data_dir).where(F.col("day") == F.lit(day)).select(*USER_BROWSER)
+    today = (browser_days(spark, data_dir, day_hits).where(F.col("day") == F.lit(day))
+             .select(*USER_BROWSER))
     return _datelist_step_job(spark, path, lambda: _browser_lists(spark, data_dir, MONTH_START, day),
                               today, USER_BROWSER, "device_activity_datelist", day)
 
@@ -231,7 +241,7 @@ def array_metrics_backfill(spark: SparkSession, data_dir: str, through: dt.date
 
 
 def array_metrics_step(spark: SparkSession, data_dir: str, day: dt.date = STEP_DAY,
-                       root: str | None = None) -> DataFrame:
+                       root: str | None = None, day_hits: DataFrame | None = None) -> DataFrame:
     """Upsert one day's hit counts into ``array_metrics`` by day-of-month slot.
 
     Each month of the table is versioned on its own (folder
@@ -247,7 +257,8 @@ def array_metrics_step(spark: SparkSession, data_dir: str, day: dt.date = STEP_D
         seed = metric_arrays(_site_daily(spark, data_dir), USER, "day", "hits", month,
                              day - dt.timedelta(days=1), SITE_HITS).select(*METRIC_COLUMNS)
         prior = commit_version(spark, table, seed, note=f"seed through {day - dt.timedelta(days=1)}")
-    today = _site_daily(spark, data_dir).where(F.col("day") == F.lit(day))
+    source = day_hits.select("user_id", "day") if day_hits is not None else user_days(spark, data_dir)
+    today = daily_counts(source.where(F.col("day") == F.lit(day)), USER, "day")
     merged = metric_array_step(prior, today, USER, "hits", day, month, SITE_HITS)
     out = commit_version(spark, table, merged.select(*METRIC_COLUMNS), note=f"day {day}")
     return out.where(F.col("metric_name") == SITE_HITS).select(*METRIC_COLUMNS)

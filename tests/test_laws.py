@@ -213,6 +213,14 @@ def test_daily_refresh_runs_twice_with_valid_keys(spark, tmp_path):
     again = daily.daily_events_refresh(spark, d, root=str(tmp_path)).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     assert all(r.repeated_keys == 0 for r in first)
+    users = spark.read.parquet(f"{tmp_path}/users_cumulated").where("date = DATE'2023-01-10'")
+    ok, a, b = rows_equal(users.select("user_id", "dates_active", "date").collect(),
+                          duck_rows(web.USERS_CUMULATED_STEP_SQL, d))
+    assert ok, (list(a)[:3], list(b)[:3])
+    devices = spark.read.parquet(f"{tmp_path}/user_devices_cumulated").where("date = DATE'2023-01-10'")
+    ok, a, b = rows_equal(devices.select("user_id", "browser_type", "device_activity_datelist", "date").collect(),
+                          duck_rows(web.USER_DEVICES_CUMULATED_STEP_SQL, d))
+    assert ok, (list(a)[:3], list(b)[:3])
 
 
 def test_fact_season_load_replaces_only_its_season(spark, tmp_path):
