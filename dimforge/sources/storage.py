@@ -83,7 +83,7 @@ def commit_version(spark: SparkSession, root: str, df: DataFrame,
     writer.parquet(path)
     log = spark.createDataFrame([(version, path, note)], "version long, path string, note string")
     log.coalesce(1).write.mode("append").parquet(_log_path(root))
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def upsert(target: DataFrame | None, source: DataFrame, keys: list[str],
