@@ -1,4 +1,4 @@
-"""Table contracts as Spark jobs: what a primary key or an enum type would reject."""
+"""Table constraints as Spark jobs: what a primary key or an enum type would reject."""
 
 from __future__ import annotations
 

@@ -168,7 +168,7 @@ def actor_credits_with_quality_asof(spark: SparkSession, data_dir: str, as_of: i
                          "quality_class", "is_active")
 
 
-# Reference SQL (DuckDB over the raw tables registered as views).
+# Expected-result SQL (DuckDB over the raw tables registered as views).
 
 ACTOR_CUMULATIVE_DIMENSION_SQL = """
 WITH c AS (SELECT DISTINCT actorid, filmid, film, year, votes, rating FROM actor_films),

@@ -59,7 +59,7 @@ def dimension_label_checks(spark: SparkSession, data_dir: str) -> DataFrame:
                   [df.select(F.lit(name).alias("check_name"), F.col("bad_rows")) for name, df in checks])
 
 
-# Reference SQL (DuckDB over the raw tables registered as views).
+# Expected-result SQL (DuckDB over the raw tables registered as views).
 
 def _key_sql(table: str, keys: list[str]) -> str:
     text = " || '|' || ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in keys)

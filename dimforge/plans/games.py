@@ -290,7 +290,7 @@ def approx_distinct_players_per_team(spark: SparkSession, data_dir: str) -> Data
         F.approx_count_distinct("player_id", 0.01).alias("players"))
 
 
-# Reference SQL (DuckDB over the raw tables registered as views).
+# Expected-result SQL (DuckDB over the raw tables registered as views).
 
 _MINUTES_SQL = """CASE
   WHEN min IS NULL THEN NULL

@@ -173,7 +173,7 @@ def teammate_distance_from_player(spark: SparkSession, data_dir: str, source: in
     return group_distances(members, "player_id", ["game_id", "team_id"], source)
 
 
-# Reference SQL (DuckDB over the raw tables registered as views).
+# Expected-result SQL (DuckDB over the raw tables registered as views).
 
 GRAPH_GAME_VERTICES_SQL = """
 SELECT CAST(game_id AS VARCHAR) AS identifier, 'game' AS type,

@@ -265,7 +265,7 @@ def approx_median_points_by_season(spark: SparkSession, data_dir: str) -> DataFr
             .select("season", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 
 
-# Reference SQL (DuckDB over the raw tables registered as views) stating what
+# Expected-result SQL (DuckDB over the raw tables registered as views) stating what
 # the jobs above return; the tests compare each job with it.
 
 PLAYER_CUMULATIVE_DIMENSION_SQL = """

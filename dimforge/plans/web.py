@@ -306,7 +306,7 @@ def web_events_load(spark: SparkSession, data_dir: str, root: str | None = None)
     return written.select(*columns)
 
 
-# Reference SQL (DuckDB over the raw tables registered as views).
+# Expected-result SQL (DuckDB over the raw tables registered as views).
 
 _HITS_SQL = r"""
 SELECT *, CAST(try_strptime(event_time, ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) AS DATE) AS day
