@@ -17,6 +17,7 @@ from dimforge.operators.cumulative import (cumulative_dimension, cumulative_step
 from dimforge.operators.scd import (missing_predecessors, scd2_build, scd2_diff, scd2_merge,
                                     streak_ids)
 from dimforge.operators.ranking import top_k_with_ties
+from dimforge.operators.checks import record_key_check
 from dimforge.plans.common import raw, write_partitioned
 from dimforge.session import work_root
 from dimforge.sources.storage import commit_version, overwrite_partitions, read_current
@@ -155,8 +156,10 @@ def player_scd2_build(spark: SparkSession, data_dir: str, as_of: int = 2021,
     scd = scd2_build(dim, KEY, "current_season", SCD_ATTRS, as_of, "start_season", "end_season",
                      stamp_col="current_season")
     root = root or work_root(spark, "players_scd")
-    return commit_version(spark, f"{root}/players_scd", scd.select(*SCD_COLUMNS),
-                          note=f"build as of {as_of}").select(*SCD_COLUMNS)
+    out = commit_version(spark, f"{root}/players_scd", scd.select(*SCD_COLUMNS),
+                         note=f"build as of {as_of}").select(*SCD_COLUMNS)
+    record_key_check(out, ["player_name", "start_season"], "players_scd", f"{root}/_key_violations")
+    return out
 
 
 def _scd_build_frame(dim: DataFrame, as_of: int) -> DataFrame:
@@ -184,14 +187,18 @@ def player_scd2_merge(spark: SparkSession, data_dir: str, at: int = 2022,
                       root: str | None = None) -> DataFrame:
     """Merge season ``at``'s snapshot into ``players_scd`` as of ``at - 1``.
 
-    Reads the table's current version (building it when missing) and writes
-    the merged table as a new version; the switch happens only after the
-    write succeeded, and every row is restamped with ``at``.
+    Reads the table's current version (building it when missing) and the
+    season's partition of the ``players`` table (writing the dimension when
+    that partition is missing), and writes the merged table as a new version;
+    the switch happens only after the write succeeded, and every row is
+    restamped with ``at``.
     """
     root = root or work_root(spark, "players_scd")
-    table = f"{root}/players_scd"
-    seasons = _seasons(spark, data_dir)
-    dim = build_player_dimension(seasons, FIRST_SEASON, at)
+    table, dim_path = f"{root}/players_scd", f"{root}/players"
+    if not _has_partition(spark, dim_path, "current_season", at):
+        overwrite_partitions(build_player_dimension(_seasons(spark, data_dir), FIRST_SEASON, at),
+                             dim_path, "current_season")
+    dim = spark.read.parquet(dim_path)
     scd = read_current(spark, table)
     if scd is None:
         scd = commit_version(spark, table, _scd_build_frame(dim, at - 1), note=f"build as of {at - 1}")
