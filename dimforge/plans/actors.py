@@ -16,10 +16,11 @@ from dimforge.functions.columns import QUALITY_BOUNDS
 from dimforge.operators.cumulative import (carry_forward, cumulative_dimension_multi,
                                            cumulative_multi_step)
 from dimforge.operators.ranking import top_k_with_ties
-from dimforge.operators.scd import scd2_build, scd2_expand, scd2_merge
+from dimforge.operators.scd import scd2_build, scd2_expand
 from dimforge.plans.common import raw, write_partitioned
 from dimforge.session import work_root
-from dimforge.sources.storage import commit_version, overwrite_partitions, read_current
+from dimforge.plans.scd_tables import commit_scd, merge_scd, read_scd
+from dimforge.sources.storage import current_version, overwrite_partitions
 
 KEY = ["actorid"]
 ITEM = ["year", "filmid", "film", "votes", "rating"]
@@ -96,28 +97,28 @@ def _scd_frame(dim: DataFrame, as_of: int) -> DataFrame:
 def actor_scd2_build(spark: SparkSession, data_dir: str, as_of: int = 2020,
                      root: str | None = None) -> DataFrame:
     """SCD2 history of (actor, quality_class, is_active) through ``as_of``,
-    written as ``actors_history_scd`` (replaced whole by a new version)."""
+    written as a new version of ``actors_history_scd`` (replacing it whole)."""
     dim = build_actor_dimension(_credits(spark, data_dir), FIRST_YEAR, as_of)
     root = root or work_root(spark, "actors_history_scd")
-    return commit_version(spark, f"{root}/actors_history_scd", _scd_frame(dim, as_of),
-                          note=f"build as of {as_of}").select(*SCD_COLUMNS)
+    entry = commit_scd(spark, f"{root}/actors_history_scd", _scd_frame(dim, as_of), "end_date", as_of,
+                       note=f"build as of {as_of}")
+    return read_scd(spark, entry).select(*SCD_COLUMNS)
 
 
 def actor_scd2_merge(spark: SparkSession, data_dir: str, at: int = 2021,
                      root: str | None = None) -> DataFrame:
     """Merge year ``at``'s snapshot into the actor history as of ``at - 1``,
-    keeping both the closed and the new version on a change; the merged
-    history is committed as a new table version."""
+    keeping both the closed and the new version on a change.  Only open
+    versions are rewritten; the merged history is committed as a new table
+    version, switched to after its write succeeded."""
     root = root or work_root(spark, "actors_history_scd")
     table = f"{root}/actors_history_scd"
     dim = build_actor_dimension(_credits(spark, data_dir), FIRST_YEAR, at)
-    scd = read_current(spark, table)
-    if scd is None:
-        scd = commit_version(spark, table, _scd_frame(dim, at - 1), note=f"build as of {at - 1}")
-    merged = scd2_merge(scd, dim.where(F.col("current_year") == at), KEY, SCD_ATTRS, at,
-                        "start_date", "end_date")
-    return commit_version(spark, table, merged.select(*SCD_COLUMNS),
-                          note=f"merge {at}").select(*SCD_COLUMNS)
+    if current_version(spark, table) is None:
+        commit_scd(spark, table, _scd_frame(dim, at - 1), "end_date", at - 1, note=f"build as of {at - 1}")
+    entry = merge_scd(spark, table, dim.where(F.col("current_year") == at), KEY, SCD_ATTRS, at,
+                      "start_date", "end_date")
+    return read_scd(spark, entry).select(*SCD_COLUMNS)
 
 
 def actor_scd2_expand(spark: SparkSession, data_dir: str, as_of: int = 2020) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from dimforge.functions.columns import SCORING_BOUNDS
 from dimforge.operators.cumulative import (cumulative_dimension, cumulative_step, period_spine,
                                            snapshot_at, static_attributes)
-from dimforge.operators.scd import (missing_predecessors, scd2_build, scd2_diff, scd2_merge,
-                                    streak_ids)
+from dimforge.operators.scd import missing_predecessors, scd2_build, scd2_diff, streak_ids
 from dimforge.operators.ranking import top_k_with_ties
 from dimforge.operators.checks import record_key_check
 from dimforge.plans.common import raw, write_partitioned
 from dimforge.session import work_root
-from dimforge.sources.storage import commit_version, overwrite_partitions, read_current
+from dimforge.plans.scd_tables import commit_scd, merge_scd, read_scd
+from dimforge.sources.storage import current_version, overwrite_partitions
 
 KEY = ["player_name"]
 STATIC = ["height", "college", "country", "draft_year", "draft_round", "draft_number"]
@@ -148,25 +148,33 @@ def player_null_predecessor_audit(spark: SparkSession, data_dir: str) -> DataFra
     return out.select("player_name", "season", F.col("rn").cast("int"))
 
 
+SCD_VERSION_COLUMNS = [c for c in SCD_COLUMNS if c != "current_season"]
+
+
+def _scd_build_frame(dim: DataFrame, as_of: int) -> DataFrame:
+    """SCD2 versions through ``as_of`` (without the stamp column)."""
+    return scd2_build(dim, KEY, "current_season", SCD_ATTRS, as_of, "start_season",
+                      "end_season").select(*SCD_VERSION_COLUMNS)
+
+
+def _stamped(frame: DataFrame, as_of: int) -> DataFrame:
+    return frame.withColumn("current_season", F.lit(as_of)).select(*SCD_COLUMNS)
+
+
 def player_scd2_build(spark: SparkSession, data_dir: str, as_of: int = 2021,
                       root: str | None = None) -> DataFrame:
     """SCD2 versions of (scoring_class, is_active) through ``as_of``, written
-    as ``players_scd`` (replaced whole, one new version per run)."""
+    as a new version of ``players_scd`` (replacing it whole) and key-checked
+    on (player_name, start_season)."""
     dim = build_player_dimension(_seasons(spark, data_dir), FIRST_SEASON, as_of)
-    scd = scd2_build(dim, KEY, "current_season", SCD_ATTRS, as_of, "start_season", "end_season",
-                     stamp_col="current_season")
     root = root or work_root(spark, "players_scd")
-    out = commit_version(spark, f"{root}/players_scd", scd.select(*SCD_COLUMNS),
-                         note=f"build as of {as_of}").select(*SCD_COLUMNS)
+    entry = commit_scd(spark, f"{root}/players_scd", _scd_build_frame(dim, as_of), "end_season", as_of,
+                       note=f"build as of {as_of}")
+    out = read_scd(spark, entry, "current_season").select(*SCD_COLUMNS)
     record_key_check(out, ["player_name", "start_season"], "players_scd", f"{root}/_key_violations")
     return out
 
 
-def _scd_build_frame(dim: DataFrame, as_of: int) -> DataFrame:
-    return scd2_build(dim, KEY, "current_season", SCD_ATTRS, as_of, "start_season",
-                      "end_season", stamp_col="current_season").select(*SCD_COLUMNS)
-
-
 def player_scd2_change_labels(spark: SparkSession, data_dir: str, at: int = 2022) -> DataFrame:
     """Label each version and new player of the merge into season ``at``."""
     dim = build_player_dimension(_seasons(spark, data_dir), FIRST_SEASON, at)
@@ -183,29 +191,34 @@ def player_scd2_change_labels(spark: SparkSession, data_dir: str, at: int = 2022
                 "label")))
 
 
+def _dimension_table(spark: SparkSession, data_dir: str, path: str, through: int) -> DataFrame:
+    """The ``players`` table at ``path``, written through ``through`` when
+    that season's partition is missing."""
+    if not _has_partition(spark, path, "current_season", through):
+        overwrite_partitions(build_player_dimension(_seasons(spark, data_dir), FIRST_SEASON, through),
+                             path, "current_season")
+    return spark.read.parquet(path)
+
+
 def player_scd2_merge(spark: SparkSession, data_dir: str, at: int = 2022,
                       root: str | None = None) -> DataFrame:
-    """Merge season ``at``'s snapshot into ``players_scd`` as of ``at - 1``.
+    """Merge season ``at``'s partition of the ``players`` table into
+    ``players_scd`` as of ``at - 1``.
 
-    Reads the table's current version (building it when missing) and the
-    season's partition of the ``players`` table (writing the dimension when
-    that partition is missing), and writes the merged table as a new version;
-    the switch happens only after the write succeeded, and every row is
-    restamped with ``at``.
+    Only the open versions are read and rewritten; closed history parts are
+    carried into the new table version unchanged.  The switch to the new
+    version happens after its write succeeded, and every row reads back
+    stamped with ``at``.
     """
     root = root or work_root(spark, "players_scd")
-    table, dim_path = f"{root}/players_scd", f"{root}/players"
-    if not _has_partition(spark, dim_path, "current_season", at):
-        overwrite_partitions(build_player_dimension(_seasons(spark, data_dir), FIRST_SEASON, at),
-                             dim_path, "current_season")
-    dim = spark.read.parquet(dim_path)
-    scd = read_current(spark, table)
-    if scd is None:
-        scd = commit_version(spark, table, _scd_build_frame(dim, at - 1), note=f"build as of {at - 1}")
-    merged = scd2_merge(scd, snapshot_at(dim, "current_season", at), KEY, SCD_ATTRS, at,
-                        "start_season", "end_season", stamp_col="current_season")
-    return commit_version(spark, table, merged.select(*SCD_COLUMNS),
-                          note=f"merge {at}").select(*SCD_COLUMNS)
+    table = f"{root}/players_scd"
+    dim = _dimension_table(spark, data_dir, f"{root}/players", at)
+    if current_version(spark, table) is None:
+        commit_scd(spark, table, _scd_build_frame(dim, at - 1), "end_season", at - 1,
+                   note=f"build as of {at - 1}")
+    entry = merge_scd(spark, table, snapshot_at(dim, "current_season", at), KEY, SCD_ATTRS, at,
+                      "start_season", "end_season")
+    return read_scd(spark, entry, "current_season").select(*SCD_COLUMNS)
 
 
 def player_scd2_rolling_merge(spark: SparkSession, data_dir: str, first: int = 2004,
@@ -213,25 +226,21 @@ def player_scd2_rolling_merge(spark: SparkSession, data_dir: str, first: int = 2
     """Maintain ``players_scd`` by merging every season from ``first + 1`` to
     ``last`` in turn, as a scheduled job would.
 
-    The dimension is built and written once; each merge reads the table's
-    current version and commits the next, so a stopped run resumes from the
-    last season written (its stamp) and never applies a season twice.
+    The dimension is written once; each merge commits a table version, so a
+    stopped run resumes after the last season committed (the version's
+    period) and never applies a season twice.
     """
     root = root or work_root(spark, "players_scd_rolling")
-    table, dim_path = f"{root}/players_scd", f"{root}/players"
-    if not _has_partition(spark, dim_path, "current_season", last):
-        overwrite_partitions(build_player_dimension(_seasons(spark, data_dir), FIRST_SEASON, last),
-                             dim_path, "current_season")
-    dim = spark.read.parquet(dim_path)
-    scd = read_current(spark, table)
-    if scd is None:
-        scd = commit_version(spark, table, _scd_build_frame(dim, first), note=f"build as of {first}")
-    done = scd.agg(F.max("current_season")).first()[0]
-    for season in range((done or first) + 1, last + 1):
-        merged = scd2_merge(scd, snapshot_at(dim, "current_season", season), KEY, SCD_ATTRS,
-                            season, "start_season", "end_season", stamp_col="current_season")
-        scd = commit_version(spark, table, merged.select(*SCD_COLUMNS), note=f"merge {season}")
-    return scd.select(*SCD_COLUMNS)
+    table = f"{root}/players_scd"
+    dim = _dimension_table(spark, data_dir, f"{root}/players", last)
+    entry = current_version(spark, table)
+    if entry is None:
+        entry = commit_scd(spark, table, _scd_build_frame(dim, first), "end_season", first,
+                           note=f"build as of {first}")
+    for season in range(entry["period"] + 1, last + 1):
+        entry = merge_scd(spark, table, snapshot_at(dim, "current_season", season), KEY, SCD_ATTRS,
+                          season, "start_season", "end_season")
+    return read_scd(spark, entry, "current_season").select(*SCD_COLUMNS)
 
 
 def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,12 @@ loads:
   new data (dynamic partition overwrite).  A rerun of one day or season
   replaces that partition and leaves the rest alone; a stopped write leaves
   the old partition in place because Spark moves partitions only on commit.
-* :func:`commit_version` writes a whole new copy of a table into its own
-  folder and only then appends a row to the table's small version log.
-  Readers follow the log, so a failed write is never seen and a table can be
-  rebuilt from itself (an SCD2 merge reads version n and writes n + 1).
+* :func:`commit_parts` / :func:`commit_version` write new data into fresh
+  folders and only then append a row to the table's small version log,
+  which lists the folders (parts) of the new version.  Readers follow the
+  log, so a failed write is never seen and a table can be rebuilt from
+  itself (an SCD2 merge reads version n and writes n + 1).  Parts that do
+  not change (closed SCD2 history) are listed again rather than rewritten.
 * :func:`upsert` merges a keyed source into a target with one full outer
   join: new keys are inserted, the named columns of matched keys are
   replaced and everything else is kept.
@@ -18,11 +20,13 @@ loads:
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str | list[str]) -> None:
@@ -54,36 +58,75 @@ def _log_path(root: str) -> str:
     return f"{root.rstrip('/')}/_versions"
 
 
+LOG_SCHEMA = ("version long, parts array<struct<path:string,kind:string>>, schema string, "
+              "period int, note string")
+
+
 def current_version(spark: SparkSession, root: str) -> dict | None:
-    """The latest committed version of a versioned table, or None."""
+    """The latest committed version of a versioned table, or None.
+
+    A version lists the folders (parts) that make up the table, each with a
+    kind, plus the table's schema and the period it was built for.
+    """
     if not table_exists(spark, _log_path(root)):
         return None
-    row = (spark.read.parquet(_log_path(root))
+    row = (spark.read.schema(LOG_SCHEMA).parquet(_log_path(root))
            .orderBy(F.col("version").desc()).limit(1).collect())
-    return row[0].asDict() if row else None
+    if not row:
+        return None
+    latest = row[0].asDict(recursive=True)
+    latest["schema"] = T.StructType.fromJson(json.loads(latest["schema"]))
+    return latest
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+def read_version(spark: SparkSession, version: dict, kinds: list[str] | None = None) -> DataFrame:
+    """The rows of a version's parts (optionally only parts of ``kinds``)."""
+    paths = [p["path"] for p in version["parts"] if kinds is None or p["kind"] in kinds]
+    reader = spark.read.schema(version["schema"])
+    if not paths:
+        return spark.createDataFrame([], version["schema"])
+    return reader.parquet(*paths)
+
+
+def read_current(spark: SparkSession, root: str, kinds: list[str] | None = None) -> DataFrame | None:
     latest = current_version(spark, root)
-    return None if latest is None else spark.read.parquet(latest["path"])
+    return None if latest is None else read_version(spark, latest, kinds)
 
 
-def commit_version(spark: SparkSession, root: str, df: DataFrame,
-                   partition_by: list[str] | None = None, note: str = "") -> DataFrame:
-    """Write ``df`` as a new version of the table at ``root`` and switch to it.
+def commit_parts(spark: SparkSession, root: str, df: DataFrame, kind_col: str | None = None,
+                 keep: list[dict] = (), period: int | None = None, note: str = "") -> dict:
+    """Write ``df`` as new parts of the table at ``root`` and switch to a
+    version made of those parts plus the ``keep`` parts of earlier versions.
 
+    With ``kind_col`` the rows are split by that column into one part per
+    value (one write); without it ``df`` is a single part of kind ``all``.
     The data is written first; the version-log row that makes it current is
-    appended only after that write succeeded.  Returns the written data.
+    appended only after the write succeeded, so readers never see a partial
+    version and parts that are kept are never rewritten.
     """
     version = time.time_ns()
     path = f"{root.rstrip('/')}/v_{version}_{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    log = spark.createDataFrame([(version, path, note)], "version long, path string, note string")
+    data_cols = [c for c in df.columns if c != kind_col]
+    if kind_col:
+        df.write.mode("overwrite").partitionBy(kind_col).parquet(path)
+        kinds = [r[0] for r in spark.read.parquet(path).select(kind_col).distinct().collect()]
+        new_parts = [{"path": f"{path}/{kind_col}={k}", "kind": k} for k in kinds]
+    else:
+        df.write.mode("overwrite").parquet(path)
+        new_parts = [{"path": path, "kind": "all"}]
+    schema = df.select(*data_cols).schema
+    entry = {"version": version, "parts": [*keep, *new_parts], "schema": schema,
+             "period": period, "note": note}
+    log = spark.createDataFrame([(version, entry["parts"], schema.json(), period, note)], LOG_SCHEMA)
     log.coalesce(1).write.mode("append").parquet(_log_path(root))
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    return entry
+
+
+def commit_version(spark: SparkSession, root: str, df: DataFrame, note: str = "",
+                   period: int | None = None) -> DataFrame:
+    """Write ``df`` as the whole new version of the table at ``root`` and
+    switch to it once written.  Returns the written data."""
+    return read_version(spark, commit_parts(spark, root, df, period=period, note=note))
 
 
 def upsert(target: DataFrame | None, source: DataFrame, keys: list[str],

@@ -243,3 +243,19 @@ def test_every_plays_in_endpoint_is_a_vertex_or_reported(spark, tmp_path):
     missing_games = (spark.read.parquet(f"{d}/game_details.parquet").select("game_id").distinct()
                      .join(spark.read.parquet(f"{d}/games.parquet").select("game_id"), "game_id", "left_anti"))
     assert dangling.count() == missing_games.count()
+
+
+def test_merge_keeps_history_parts_and_rewrites_only_open_versions(spark, tmp_path):
+    from dimforge.sources.storage import current_version
+    d = data_dir("sf0.01")
+    root = str(tmp_path)
+    players.player_scd2_rolling_merge(spark, d, last=2010, root=root)
+    before = current_version(spark, f"{root}/players_scd")
+    players.player_scd2_rolling_merge(spark, d, last=2011, root=root)
+    after = current_version(spark, f"{root}/players_scd")
+    history_before = [p["path"] for p in before["parts"] if p["kind"] == "history"]
+    history_after = [p["path"] for p in after["parts"] if p["kind"] == "history"]
+    assert after["period"] == 2011 and before["period"] == 2010
+    assert history_after[:len(history_before)] == history_before
+    open_after = [p for p in after["parts"] if p["kind"] == "open"]
+    assert len(open_after) == 1 and open_after[0]["path"] not in [p["path"] for p in before["parts"]]
