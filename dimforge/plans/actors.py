@@ -20,7 +20,7 @@ from dimforge.operators.scd import scd2_build, scd2_expand
 from dimforge.plans.common import raw, write_partitioned
 from dimforge.session import work_root
 from dimforge.plans.scd_tables import commit_scd, merge_scd, read_scd
-from dimforge.sources.storage import current_version, overwrite_partitions
+from dimforge.sources.storage import current_version, has_partition, overwrite_partitions
 
 KEY = ["actorid"]
 ITEM = ["year", "filmid", "film", "votes", "rating"]
@@ -52,12 +52,6 @@ def actor_cumulative_dimension(spark: SparkSession, data_dir: str, start: int =
     return write_partitioned(spark, dim, "actors", "actors", "current_year", DIMENSION_COLUMNS, root)
 
 
-def _has_partition(spark: SparkSession, path: str, column: str, value) -> bool:
-    try:
-        return bool(spark.read.parquet(path).where(F.col(column) == value).limit(1).collect())
-    except Exception:
-        return False
-
 
 def actor_cumulative_year_step(spark: SparkSession, data_dir: str, year: int = 2021,
                                root: str | None = None) -> DataFrame:
@@ -66,7 +60,7 @@ def actor_cumulative_year_step(spark: SparkSession, data_dir: str, year: int = 2
     root = root or work_root(spark, "actors_step")
     path = f"{root}/actors"
     credits = _credits(spark, data_dir)
-    if not _has_partition(spark, path, "current_year", year - 1):
+    if not has_partition(spark, path, "current_year", year - 1):
         overwrite_partitions(build_actor_dimension(credits, FIRST_YEAR, year - 1), path, "current_year")
     prior = spark.read.parquet(path).where(F.col("current_year") == year - 1)
     step = cumulative_multi_step(prior, credits, KEY, "year", ITEM, FILM, ["actor"], "rating",

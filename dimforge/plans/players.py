@@ -20,7 +20,7 @@ from dimforge.operators.checks import record_key_check
 from dimforge.plans.common import raw, write_partitioned
 from dimforge.session import work_root
 from dimforge.plans.scd_tables import commit_scd, merge_scd, read_scd
-from dimforge.sources.storage import current_version, overwrite_partitions
+from dimforge.sources.storage import current_version, has_partition, overwrite_partitions
 
 KEY = ["player_name"]
 STATIC = ["height", "college", "country", "draft_year", "draft_round", "draft_number"]
@@ -68,7 +68,7 @@ def player_cumulative_season_step(spark: SparkSession, data_dir: str, season: in
     root = root or work_root(spark, "players_step")
     path = f"{root}/players"
     seasons = _seasons(spark, data_dir)
-    if not _has_partition(spark, path, "current_season", season - 1):
+    if not has_partition(spark, path, "current_season", season - 1):
         overwrite_partitions(build_player_dimension(seasons, FIRST_SEASON, season - 1), path,
                              "current_season")
     prior = spark.read.parquet(path).where(F.col("current_season") == season - 1)
@@ -81,12 +81,6 @@ def player_cumulative_season_step(spark: SparkSession, data_dir: str, season: in
             .select(*DIMENSION_COLUMNS))
 
 
-def _has_partition(spark: SparkSession, path: str, column: str, value) -> bool:
-    try:
-        return bool(spark.read.parquet(path).where(F.col(column) == value).limit(1).collect())
-    except Exception:
-        return False
-
 
 def entity_period_spine(spark: SparkSession, data_dir: str, start: int = FIRST_SEASON,
                         end: int = LAST_SEASON) -> DataFrame:
@@ -194,7 +188,7 @@ def player_scd2_change_labels(spark: SparkSession, data_dir: str, at: int = 2022
 def _dimension_table(spark: SparkSession, data_dir: str, path: str, through: int) -> DataFrame:
     """The ``players`` table at ``path``, written through ``through`` when
     that season's partition is missing."""
-    if not _has_partition(spark, path, "current_season", through):
+    if not has_partition(spark, path, "current_season", through):
         overwrite_partitions(build_player_dimension(_seasons(spark, data_dir), FIRST_SEASON, through),
                              path, "current_season")
     return spark.read.parquet(path)

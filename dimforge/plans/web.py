@@ -27,7 +27,7 @@ from dimforge.operators.metrics import (daily_counts, metric_array_step, metric_
                                         metric_array_to_daily, metric_arrays)
 from dimforge.plans.common import raw, write_partitioned
 from dimforge.session import work_root
-from dimforge.sources.storage import commit_version, overwrite_partitions, read_current
+from dimforge.sources.storage import commit_version, has_partition, overwrite_partitions, read_current
 
 MONTH_START = dt.date(2023, 1, 1)
 MONTH_END = dt.date(2023, 1, 31)
@@ -96,12 +96,6 @@ def user_devices_cumulated_backfill(spark: SparkSession, data_dir: str,
     return out
 
 
-def _has_partition(spark: SparkSession, path: str, column: str, value) -> bool:
-    try:
-        return bool(spark.read.parquet(path).where(F.col(column) == F.lit(value)).limit(1).collect())
-    except Exception:
-        return False
-
 
 def _datelist_step_job(spark, path, lists_fn, active_today: DataFrame, keys, list_col, day):
     """Read partition ``day - 1`` (materialising that snapshot when the table
@@ -109,7 +103,7 @@ def _datelist_step_job(spark, path, lists_fn, active_today: DataFrame, keys, lis
     prev_day = day - dt.timedelta(days=1)
     prior = None
     if prev_day >= MONTH_START:
-        if not _has_partition(spark, path, "date", prev_day):
+        if not has_partition(spark, path, "date", prev_day):
             overwrite_partitions(datelist_snapshot(lists_fn(), keys, prev_day, list_col), path, "date")
         prior = spark.read.parquet(path).where(F.col("date") == F.lit(prev_day))
     step = datelist_step(prior, active_today, keys, day, list_col)

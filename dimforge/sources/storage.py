@@ -46,6 +46,14 @@ def read_partition(spark: SparkSession, path: str, column: str, value) -> DataFr
     return spark.read.parquet(path).where(F.col(column) == F.lit(value))
 
 
+def has_partition(spark: SparkSession, path: str, column: str, value) -> bool:
+    """Whether the table at ``path`` holds rows in partition ``column = value``
+    (False when the table does not exist yet)."""
+    if not table_exists(spark, path):
+        return False
+    return bool(read_partition(spark, path, column, value).limit(1).collect())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
