@@ -1 +1,2 @@
-
+"""Structured Streaming versions of the activity, metric-array and box-score
+jobs."""
