@@ -117,6 +117,22 @@ def player_season_box_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                                 F.col("pts") / F.col("games_played")).alias("ppg"))
 
 
+def player_season_fact_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player and season from the fact table: games, games started
+    (a start position is recorded), the share started, and mean minutes when
+    starting and when coming off the bench (NULL when there are none)."""
+    fact = _fact(spark, data_dir)
+    started = F.col("dim_start_position").isNotNull()
+    out = fact.groupBy("dim_player_id", "dim_season").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum(started.cast("long")).alias("games_started"),
+        F.avg(F.when(started, F.col("m_minutes"))).alias("avg_minutes_started"),
+        F.avg(F.when(~started, F.col("m_minutes"))).alias("avg_minutes_bench"))
+    return out.select("dim_player_id", "dim_season", "games", "games_started",
+                      (F.col("games_started") / F.col("games")).alias("start_share"),
+                      "avg_minutes_started", "avg_minutes_bench")
+
+
 def _team_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two rows per decided game, one per team, with win and home flags."""
     games = unique_games(spark, data_dir, ["game_id", "game_date_est", "season", "home_team_id",
@@ -463,3 +479,13 @@ SELECT season, team_id, count(*) AS games, CAST(sum(pf) AS BIGINT) AS points_for
        (sum(pf) - sum(pa)) / count(*) AS differential_per_game
 FROM r GROUP BY season, team_id
 """
+
+PLAYER_SEASON_FACT_ROLLUP_SQL = f"""
+WITH f AS ({FCT_GAME_DETAILS_BUILD_SQL})
+SELECT dim_player_id, dim_season, count(*) AS games,
+       count(*) FILTER (WHERE dim_start_position IS NOT NULL) AS games_started,
+       count(*) FILTER (WHERE dim_start_position IS NOT NULL) / count(*) AS start_share,
+       avg(m_minutes) FILTER (WHERE dim_start_position IS NOT NULL) AS avg_minutes_started,
+       avg(m_minutes) FILTER (WHERE dim_start_position IS NULL) AS avg_minutes_bench
+FROM f GROUP BY 1, 2
+"""

@@ -157,6 +157,19 @@ def user_browser_activity_bits(spark: SparkSession, data_dir: str,
     return _bits(snap, USER_BROWSER, "device_activity_datelist", as_of)
 
 
+def user_devices_weekly_bits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, browser and week (weeks start on Monday) of the month's
+    activity: a 7-bit encoding with Monday as the leftmost bit (64) and
+    Sunday as bit 1, and the number of active days.  Days are distinct per
+    group, so the sum of the day bits is their bitwise OR; the sums are
+    partially aggregated before the shuffle."""
+    days = browser_days(spark, data_dir).where(F.col("day").between(MONTH_START, MONTH_END))
+    week = F.to_date(F.date_trunc("week", F.col("day")))
+    bit = F.call_function("shiftleft", F.lit(1), (F.lit(6) - F.datediff(F.col("day"), week)).cast("int"))
+    return (days.groupBy("user_id", "browser_type", week.alias("week_start"))
+            .agg(F.sum(bit).cast("int").alias("week_bits"), F.count(F.lit(1)).cast("int").alias("active_days")))
+
+
 # Active-user counts -----------------------------------------------------------
 
 def _signed_in(spark, data_dir):
@@ -454,3 +467,12 @@ WHERE regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,
 
 USER_DEVICES_DATELIST_AT_MONTH_END_SQL = _datelist_sql(_BROWSER_ACTIVE_SQL, "user_id, browser_type",
                                                        "device_activity_datelist", "2023-01-31")
+
+USER_DEVICES_WEEKLY_BITS_SQL = f"""
+WITH a AS ({_BROWSER_ACTIVE_SQL})
+SELECT user_id, browser_type, CAST(date_trunc('week', day) AS DATE) AS week_start,
+       CAST(sum(CAST(pow(2, 6 - (day - CAST(date_trunc('week', day) AS DATE))) AS INTEGER)) AS INTEGER)
+         AS week_bits,
+       CAST(count(*) AS INTEGER) AS active_days
+FROM a GROUP BY 1, 2, 3
+"""

@@ -69,9 +69,48 @@ def duck_rows(sql: str, directory: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
+def _floats_out(v):
+    """The value with every float replaced by a marker, and its floats in order."""
+    found = []
+
+    def walk(x):
+        if isinstance(x, float):
+            found.append(x)
+            return "<float>"
+        if isinstance(x, tuple):
+            return tuple(walk(y) for y in x)
+        return x
+    return walk(v), found
+
+
+def _close(xs, ys, rel=1e-9):
+    return len(xs) == len(ys) and all(
+        (x == y) or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=rel, abs_tol=1e-9))
+        for x, y in zip(xs, ys))
+
+
 def rows_equal(spark_rows, duck, digits: int = 6, json_cols: tuple[int, ...] = ()):
-    def key(r):
-        return tuple(norm(x, digits, json_text=(i in json_cols)) for i, x in enumerate(r))
-    a = Counter(key(r) for r in spark_rows)
-    b = Counter(key(r) for r in duck)
-    return a == b, (a - b), (b - a)
+    """Multiset equality of two row lists.  Floats are first compared rounded
+    to ``digits`` significant digits; rows left over are then matched on
+    their non-float values with floats compared by relative tolerance, so a
+    value that rounds on either side of a digit boundary still matches."""
+    def key(r, d):
+        return tuple(norm(x, d, json_text=(i in json_cols)) for i, x in enumerate(r))
+    a = Counter(key(r, digits) for r in spark_rows)
+    b = Counter(key(r, digits) for r in duck)
+    if a == b:
+        return True, Counter(), Counter()
+    exact_a = [key(r, 17) for r in spark_rows]
+    exact_b = [key(r, 17) for r in duck]
+    groups_a, groups_b = {}, {}
+    for row in exact_a:
+        shape, floats = _floats_out(row)
+        groups_a.setdefault(shape, []).append(floats)
+    for row in exact_b:
+        shape, floats = _floats_out(row)
+        groups_b.setdefault(shape, []).append(floats)
+    ok = groups_a.keys() == groups_b.keys() and all(
+        len(groups_a[k]) == len(groups_b[k])
+        and all(_close(x, y, 1e-6) for x, y in zip(sorted(groups_a[k]), sorted(groups_b[k])))
+        for k in groups_a)
+    return ok, (a - b), (b - a)
