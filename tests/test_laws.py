@@ -4,6 +4,7 @@ brute-force search, estimates stay within their error bounds."""
 
 import datetime as dt
 import math
+import shutil
 from collections import defaultdict, deque
 
 import pytest
@@ -259,3 +260,31 @@ def test_merge_keeps_history_parts_and_rewrites_only_open_versions(spark, tmp_pa
     assert history_after[:len(history_before)] == history_before
     open_after = [p for p in after["parts"] if p["kind"] == "open"]
     assert len(open_after) == 1 and open_after[0]["path"] not in [p["path"] for p in before["parts"]]
+
+
+def test_streams_over_two_arrivals_equal_batch(spark, tmp_path):
+    """The hit table arrives as two files in arrival order, with a restart in
+    between; late hits in the second file must land on their own days."""
+    d = data_dir("sf0.01")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    hits = spark.read.parquet(f"{d}/web_events.parquet").withColumn("_i", F.monotonically_increasing_id())
+    cut = hits.approxQuantile("_i", [0.5], 0.0)[0]
+
+    def arrive(rows, n):
+        staged = tmp_path / f"staged_{n}"
+        rows.drop("_i").coalesce(1).write.parquet(str(staged))
+        for i, f in enumerate(sorted(staged.glob("*.parquet"))):
+            shutil.copy(f, landing / f"web_events_{n}_{i}.parquet")
+
+    root = str(tmp_path / "out")
+    arrive(hits.where(F.col("_i") <= cut), 1)
+    streams.stream_daily_active_users(spark, str(landing), root=root)
+    streams.stream_array_metrics(spark, str(landing), root=root + "_arrays")
+    arrive(hits.where(F.col("_i") > cut), 2)
+    users = streams.stream_daily_active_users(spark, str(landing), root=root)
+    arrays = streams.stream_array_metrics(spark, str(landing), root=root + "_arrays")
+    ok, a, b = rows_equal(users.collect(), duck_rows(web.DAILY_ACTIVE_USERS_SQL, d))
+    assert ok, (list(a)[:3], list(b)[:3])
+    ok, a, b = rows_equal(arrays.collect(), duck_rows(web.ARRAY_METRICS_BACKFILL_SQL, d))
+    assert ok, (list(a)[:3], list(b)[:3])
