@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dimforge.functions.columns import QUALITY_BOUNDS
 from dimforge.operators.cumulative import (carry_forward, cumulative_dimension_multi,
                                            cumulative_multi_step)
+from dimforge.operators.graph import shared_group_pairs
 from dimforge.operators.ranking import top_k_with_ties
 from dimforge.operators.scd import scd2_build, scd2_expand
 from dimforge.plans.common import raw, write_partitioned
@@ -122,23 +123,23 @@ def actor_scd2_expand(spark: SparkSession, data_dir: str, as_of: int = 2020) ->
                        as_of, "year")
 
 
-def actor_costar_pairs(spark: SparkSession, data_dir: str, min_films: int = 2) -> DataFrame:
+def actor_costar_pairs(spark: SparkSession, data_dir: str, min_films: int = 2,
+                       large_film: int = 1000) -> DataFrame:
     """Pairs of actors credited together on at least ``min_films`` films.
 
     Actors with fewer credits than ``min_films`` can never qualify, so they
-    are dropped before pairs are formed within each film.
+    are dropped first.  Pairs are formed within films of at most
+    ``large_film`` credited actors; shared larger films are counted without
+    pairing their whole cast (see :func:`shared_group_pairs`).
     """
     credits = _credits(spark, data_dir).select("actorid", "filmid", "year").distinct()
     busy = (credits.groupBy("actorid").agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") >= min_films).select("actorid"))
     kept = credits.join(busy, "actorid", "left_semi")
-    a = kept.select(F.col("filmid"), F.col("actorid").alias("actor_a"), "year")
-    b = kept.select(F.col("filmid"), F.col("actorid").alias("actor_b"))
-    pairs = a.join(b, "filmid").where(F.col("actor_a") < F.col("actor_b"))
-    return (pairs.groupBy("actor_a", "actor_b")
-            .agg(F.count_distinct("filmid").alias("films"), F.min("year").alias("first_year"),
-                 F.max("year").alias("last_year"))
-            .where(F.col("films") >= min_films))
+    pairs = shared_group_pairs(kept, "filmid", "actorid", "year", min_films, large_film)
+    return pairs.select(F.col("member_a").alias("actor_a"), F.col("member_b").alias("actor_b"),
+                        F.col("groups").alias("films"), F.col("first_value").alias("first_year"),
+                        F.col("last_value").alias("last_year"))
 
 
 def actor_top_films_by_votes(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

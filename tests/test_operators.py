@@ -273,3 +273,45 @@ def test_metric_array_sum_then_daily(spark):
     assert summed.first().metric_array == [5.0, 2.0, 9.0]
     got = sorted((r.day, r.value) for r in metric_array_to_daily(summed).collect())
     assert got == [(D(2023, 1, 1), 5.0), (D(2023, 1, 2), 2.0), (D(2023, 1, 3), 9.0)]
+
+
+def _brute_shared_pairs(rows, min_groups):
+    from collections import defaultdict
+    rows = {r for r in rows if r[0] is not None and r[1] is not None}
+    by_group = defaultdict(set)
+    for g, m, v in rows:
+        by_group[g].add((m, v))
+    stats = defaultdict(lambda: [set(), []])
+    for g, held in by_group.items():
+        for a, va in held:
+            for b, _ in held:
+                if a < b:
+                    stats[(a, b)][0].add(g)
+                    if va is not None:
+                        stats[(a, b)][1].append(va)
+    return sorted((a, b, len(gs), min(vs, default=None), max(vs, default=None))
+                  for (a, b), (gs, vs) in stats.items() if len(gs) >= min_groups)
+
+
+@pytest.mark.parametrize("large_group", [1, 2, 3, 1000])
+def test_shared_group_pairs_match_brute_force_for_any_large_group_cut(spark, large_group):
+    import random
+    from dimforge.operators.graph import shared_group_pairs
+    rnd = random.Random(7)
+    rows = [(rnd.randint(1, 9), f"m{rnd.randint(1, 12):02d}", rnd.choice([2000, 2001, 2002, None]))
+            for _ in range(120)]
+    # odd rows: repeats, a member twice in one group with two values, NULL group and member
+    rows += rows[:10] + [(1, "m01", 1990), (1, "m01", 2030), (None, "m02", 2000), (2, None, 2000)]
+    df = spark.createDataFrame(rows, "g int, m string, v int")
+    for min_groups in (2, 3):
+        got = sorted(tuple(r) for r in shared_group_pairs(df, "g", "m", "v", min_groups, large_group).collect())
+        assert got == _brute_shared_pairs(rows, min_groups)
+
+
+def test_shared_group_pairs_do_not_pair_a_large_group_alone(spark):
+    from dimforge.operators.graph import shared_group_pairs
+    # one group of 50 members and nothing else shared: no pair qualifies
+    rows = [(0, f"m{i:02d}", 2000) for i in range(50)] + [(1, "m00", 2001), (1, "m01", 2001)]
+    df = spark.createDataFrame(rows, "g int, m string, v int")
+    got = [tuple(r) for r in shared_group_pairs(df, "g", "m", "v", 2, large_group=10).collect()]
+    assert got == [("m00", "m01", 2, 2000, 2001)]
