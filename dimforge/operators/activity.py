@@ -174,3 +174,27 @@ def cohort_retention(lists: DataFrame, end: dt.date, days_col: str = "_days") ->
             .select("cohort_day", F.col("day_n").cast("int"), "cohort_users",
                     F.coalesce("active_users", F.lit(0).cast("long")).alias("active_users"),
                     (F.coalesce("active_users", F.lit(0)) / F.col("cohort_users")).alias("retention")))
+
+
+def day_n_retention(lists: DataFrame, groups: Sequence[str], end: dt.date,
+                    days_col: str = "_days") -> DataFrame:
+    """Day-N retention per group, pooled over first-day cohorts.
+
+    For each group and N, ``eligible_users`` are the entities whose first
+    active day is at least N days before ``end`` (so day N is observed) and
+    ``retained_users`` those of them active exactly N days after their first
+    day.  Cohort sizes are counted before they are spread over N, so the
+    spread is one row per (group, first day, N), not per entity.
+    """
+    first = F.col(days_col).getItem(0)
+    base = lists.select(*groups, first.alias("_first"), days_col)
+    sizes = base.groupBy(*groups, "_first").agg(F.count(F.lit(1)).alias("_n"))
+    eligible = (sizes.withColumn("day_n", F.explode(F.sequence(F.lit(0), F.datediff(_d(end), "_first"))))
+                .groupBy(*groups, "day_n").agg(F.sum("_n").alias("eligible_users")))
+    retained = (base.select(*groups, F.explode(days_col).alias("_d"), "_first")
+                .select(*groups, F.datediff("_d", "_first").alias("day_n"))
+                .groupBy(*groups, "day_n").agg(F.count(F.lit(1)).alias("retained_users")))
+    kept = F.coalesce("retained_users", F.lit(0).cast("long"))
+    return (eligible.join(retained, [*groups, "day_n"], "left")
+            .select(*groups, F.col("day_n").cast("int"), "eligible_users", kept.alias("retained_users"),
+                    (kept / F.col("eligible_users")).alias("retention")))

@@ -9,7 +9,7 @@ with rated films and is held through years without.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import QUALITY_BOUNDS
@@ -164,6 +164,31 @@ def actor_credits_with_quality_asof(spark: SparkSession, data_dir: str, as_of: i
                          "quality_class", "is_active")
 
 
+def quality_transitions(history: DataFrame) -> DataFrame:
+    """Per year, actors whose quality class differs from the year before,
+    counted by ``(from_class, to_class)``, from SCD2 versions.
+
+    A transition is a version that starts the year after an earlier version
+    of the same actor ends, with another class (versions also split on the
+    name or activity, which are not transitions).  An actor has at most one
+    version per year, so the window over its versions stays small.
+    """
+    w = Window.partitionBy(*KEY).orderBy("start_date")
+    marked = (history.withColumn("_prev_end", F.lag("end_date").over(w))
+              .withColumn("from_class", F.lag("quality_class").over(w)))
+    moved = marked.where((F.col("_prev_end") == F.col("start_date") - 1)
+                         & ~F.col("from_class").eqNullSafe(F.col("quality_class")))
+    return (moved.groupBy(F.col("start_date").cast("int").alias("year"), "from_class",
+                          F.col("quality_class").alias("to_class"))
+            .agg(F.count(F.lit(1)).alias("actors")))
+
+
+def actor_film_quality_transitions(spark: SparkSession, data_dir: str, as_of: int = 2020) -> DataFrame:
+    """Quality-class moves per year through ``as_of``, read from the written
+    actor SCD2 history rather than from the yearly dimension rows."""
+    return quality_transitions(actor_scd2_build(spark, data_dir, as_of))
+
+
 # Expected-result SQL (DuckDB over the raw tables registered as views).
 
 ACTOR_CUMULATIVE_DIMENSION_SQL = """
@@ -236,6 +261,15 @@ SELECT actorid, current_year AS year, actor, quality_class, is_active
 FROM actors WHERE current_year <= 2020
 """
 
+ACTOR_FILM_QUALITY_TRANSITIONS_SQL = f"""
+WITH actors AS ({ACTOR_CUMULATIVE_DIMENSION_SQL}),
+d AS (SELECT *, lag(current_year) OVER w AS prev_year, lag(quality_class) OVER w AS from_class
+      FROM actors WHERE current_year <= 2020 WINDOW w AS (PARTITION BY actorid ORDER BY current_year))
+SELECT CAST(current_year AS INTEGER) AS year, from_class, quality_class AS to_class, count(*) AS actors
+FROM d WHERE prev_year = current_year - 1 AND from_class IS DISTINCT FROM quality_class
+GROUP BY ALL
+"""
+
 ACTOR_COSTAR_PAIRS_SQL = """
 WITH c AS (SELECT DISTINCT actorid, filmid, year FROM actor_films)
 SELECT a.actorid AS actor_a, b.actorid AS actor_b, count(DISTINCT a.filmid) AS films,

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from dimforge.functions.columns import event_day, event_instant
 from dimforge.operators.activity import (activity_flags, activity_lists, cohort_retention,
                                          datelist_backfill, datelist_bits, datelist_snapshot,
-                                         datelist_step, growth_states, rolling_active_counts)
+                                         datelist_step, day_n_retention, growth_states,
+                                         rolling_active_counts)
 from dimforge.operators.checks import record_key_check
 from dimforge.operators.metrics import (daily_counts, metric_array_step, metric_array_sum,
                                         metric_array_to_daily, metric_arrays)
@@ -209,6 +210,13 @@ def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_retention(_user_lists(spark, data_dir), MONTH_END)
 
 
+def user_devices_cumulated_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per browser, day-N retention of the users first seen on that browser
+    during the month, pooled over their first days (see
+    :func:`day_n_retention`)."""
+    return day_n_retention(_browser_lists(spark, data_dir), ["browser_type"], MONTH_END)
+
+
 def daily_hits_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per signed-in user per day, repeated hits included."""
     return daily_counts(user_days(spark, data_dir), USER, "day").select("user_id", "day", "hits")
@@ -417,6 +425,18 @@ SELECT g.cohort_day, g.day_n, g.cohort_users, coalesce(act.active_users, 0) AS a
 FROM grid g LEFT JOIN act USING (cohort_day, day_n)
 """
 
+USER_DEVICES_CUMULATED_RETENTION_SQL = f"""
+WITH a AS ({_BROWSER_ACTIVE_SQL}),
+f AS (SELECT user_id, browser_type, min(day) AS first_day FROM a GROUP BY 1, 2),
+el AS (SELECT f.browser_type, CAST(n.range AS INTEGER) AS day_n, count(*) AS eligible_users
+       FROM f JOIN range(0, 31) n ON n.range <= DATE '2023-01-31' - f.first_day GROUP BY 1, 2),
+act AS (SELECT f.browser_type, CAST(a.day - f.first_day AS INTEGER) AS day_n, count(*) AS retained_users
+        FROM a JOIN f USING (user_id, browser_type) GROUP BY 1, 2)
+SELECT el.browser_type, el.day_n, el.eligible_users, coalesce(act.retained_users, 0) AS retained_users,
+       coalesce(act.retained_users, 0) / el.eligible_users AS retention
+FROM el LEFT JOIN act USING (browser_type, day_n)
+"""
+
 DAILY_HITS_PER_USER_SQL = f"""
 SELECT user_id, day, count(*) AS hits FROM ({_HITS_SQL})
 WHERE user_id IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2

@@ -315,3 +315,14 @@ def test_shared_group_pairs_do_not_pair_a_large_group_alone(spark):
     df = spark.createDataFrame(rows, "g int, m string, v int")
     got = [tuple(r) for r in shared_group_pairs(df, "g", "m", "v", 2, large_group=10).collect()]
     assert got == [("m00", "m01", 2, 2000, 2001)]
+
+
+def test_day_n_retention_counts_only_users_whose_day_n_is_observed(spark):
+    from dimforge.operators.activity import day_n_retention
+    lists = spark.createDataFrame(
+        [("u1", "b", [D(2023, 1, 1), D(2023, 1, 2)]), ("u2", "b", [D(2023, 1, 1)]),
+         ("u3", "b", [D(2023, 1, 3)]), ("u4", "c", [D(2023, 1, 2), D(2023, 1, 3)])],
+        "user_id string, browser_type string, _days array<date>")
+    got = sorted(tuple(r) for r in day_n_retention(lists, ["browser_type"], D(2023, 1, 3)).collect())
+    assert got == [("b", 0, 3, 3, 1.0), ("b", 1, 2, 1, 0.5), ("b", 2, 2, 0, 0.0),
+                   ("c", 0, 1, 1, 1.0), ("c", 1, 1, 1, 1.0)]
