@@ -83,55 +83,72 @@ def shared_group_pairs(rows: DataFrame, group: str, member: str, value: str,
     ``member_a < member_b``, ``groups`` the distinct shared groups and the
     values the least and greatest ``value`` of ``member_a``'s rows in them.
 
-    Pairs are formed inside a group only when it has at most
+    Rows are first reduced to one per (group, member) holding its least and
+    greatest value, so a pair meets at most once per group and a plain count
+    is exact.  Pairs are formed inside a group only when it has at most
     ``large_group`` members, so no task holds the square of a huge group.
     A pair's shared large groups are counted another way:
 
     * pairs already met in a small group look up the large groups of both
-      members (joins keyed on the member, each member being in few large
-      groups since there are at most ``rows / large_group`` of them);
+      members (joins keyed on the member; there are at most
+      ``rows / large_group`` large groups);
     * pairs that share two or more large groups and no small one are found
       by pairing each member's large groups and joining members on a
       ``(group, group)`` pair; every pair so found shares two groups, so it
       belongs to the result when ``min_groups`` is 2.
 
     Small and large groups are disjoint, so the two counts add up exactly.
+    When no group is large (a one-row check), only the first path runs.
     """
     if min_groups < 2:
         raise ValueError("min_groups must be at least 2")
-    m = rows.where(F.col(member).isNotNull() & F.col(group).isNotNull()).select(group, member, value).distinct()
-    sizes = (m.select(group, member).distinct().groupBy(group)
-             .agg((F.count(F.lit(1)) > large_group).alias("_large")))
-    tagged = m.join(sizes, group)
-    small = tagged.where(~F.col("_large")).drop("_large")
-    large = tagged.where(F.col("_large")).drop("_large")
-
-    def pair_stats(df: DataFrame) -> DataFrame:
-        return df.groupBy("_a", "_b").agg(F.count_distinct(group).alias("_n"),
-                                          F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-
-    a = small.select(group, F.col(member).alias("_a"), F.col(value).alias("_v"))
-    b = small.select(group, F.col(member).alias("_b")).distinct()
+    m = (rows.where(F.col(member).isNotNull() & F.col(group).isNotNull())
+         .groupBy(group, member).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi")))
+    sizes = m.groupBy(group).agg((F.count(F.lit(1)) > large_group).alias("_large"))
+    any_large = bool(sizes.where(F.col("_large")).limit(1).collect())
+
+    def pair_stats(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"), F.min("_lo").alias("_lo"),
+                                             F.max("_hi").alias("_hi"))
+
+    if any_large:
+        tagged = m.join(sizes, group)
+        small = tagged.where(~F.col("_large")).drop("_large")
+        large = tagged.where(F.col("_large")).drop("_large")
+    else:
+        small, large = m, None
+    a = small.select(group, F.col(member).alias("_a"), "_lo", "_hi")
+    b = small.select(group, F.col(member).alias("_b"))
     small_pairs = pair_stats(a.join(b, group).where(F.col("_a") < F.col("_b")))
-
-    held = large.select(member, group).distinct()
-    two_large = (held.select(member, F.col(group).alias("_g1"))
-                 .join(held.select(member, F.col(group).alias("_g2")), member)
-                 .where(F.col("_g1") < F.col("_g2")))
-    large_only = (two_large.select("_g1", "_g2", F.col(member).alias("_a"))
-                  .join(two_large.select("_g1", "_g2", F.col(member).alias("_b")), ["_g1", "_g2"])
-                  .where(F.col("_a") < F.col("_b")).select("_a", "_b").distinct())
-    candidates = small_pairs.select("_a", "_b").unionByName(large_only).distinct()
-    large_a = large.select(F.col(member).alias("_a"), group, F.col(value).alias("_v"))
-    large_b = large.select(F.col(member).alias("_b"), group).distinct()
-    large_pairs = pair_stats(candidates.join(large_a, "_a").join(large_b, ["_b", group]))
-
-    return (small_pairs.unionByName(large_pairs).groupBy("_a", "_b")
-            .agg(F.sum("_n").alias("groups"), F.min("_lo").alias("first_value"),
-                 F.max("_hi").alias("last_value"))
-            .where(F.col("groups") >= min_groups)
+    if large is None:
+        result = small_pairs.withColumnRenamed("_n", "groups")
+    else:
+        held = large.select(member, group)
+        two_large = (held.select(member, F.col(group).alias("_g1"))
+                     .join(held.select(member, F.col(group).alias("_g2")), member)
+                     .where(F.col("_g1") < F.col("_g2")))
+        large_only = (two_large.select("_g1", "_g2", F.col(member).alias("_a"))
+                      .join(two_large.select("_g1", "_g2", F.col(member).alias("_b")), ["_g1", "_g2"])
+                      .where(F.col("_a") < F.col("_b")).select("_a", "_b").distinct())
+        large_a = large.select(F.col(member).alias("_a"), group, "_lo", "_hi")
+        large_b = large.select(F.col(member).alias("_b"), group)
+
+        def large_stats(candidates: DataFrame) -> DataFrame:
+            return pair_stats(candidates.join(large_a, "_a").join(large_b, ["_b", group]))
+
+        # A pair found both ways gets the same exact large-group figures
+        # twice, so they are merged with max / min rather than added.
+        small_rows = small_pairs.withColumn("_small", F.lit(True))
+        large_rows = (large_stats(small_pairs.select("_a", "_b")).unionByName(large_stats(large_only))
+                      .withColumn("_small", F.lit(False)))
+        is_small = F.col("_small")
+        groups_count = (F.coalesce(F.sum(F.when(is_small, F.col("_n"))), F.lit(0))
+                        + F.coalesce(F.max(F.when(~is_small, F.col("_n"))), F.lit(0)))
+        result = (small_rows.unionByName(large_rows).groupBy("_a", "_b")
+                  .agg(groups_count.alias("groups"), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")))
+    return (result.where(F.col("groups") >= min_groups)
             .select(F.col("_a").alias("member_a"), F.col("_b").alias("member_b"),
-                    "groups", "first_value", "last_value"))
+                    "groups", F.col("_lo").alias("first_value"), F.col("_hi").alias("last_value")))
 
 
 def opposing_pairs(df: DataFrame, group: str, side: str, role: str, member: str,
