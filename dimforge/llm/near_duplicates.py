@@ -8,8 +8,8 @@ groups by alternating star steps.
 
 Equal sets are reduced to one representative first.  Then two searches run:
 
-1. Each document of a bucket is compared with the bucket's smallest one, which
-   settles large groups of copies with one comparison per member.
+1. Each document is compared with the smallest one it shares a bucket with,
+   which settles large groups of copies with one comparison per member.
 2. Buckets that still hold more than one group are searched in blocks for
    pairs from different groups.  Pairs inside a group are never formed.
 """
@@ -30,7 +30,7 @@ from dimforge.llm.components import connected_components
 SHINGLE_WORDS = 5
 LIKENESS_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4      # a pair at 75 % shares no band once in 190,000 pairs
-BLOCK = 1024                  # members of a bucket compared at once
+BLOCK = 256                   # members of a bucket compared at once
 SCREEN_SLACK = 0.2            # five standard errors of the signature's estimate
 
 SKETCH = "doc_id long, n_shingles long, set_id binary, bands array<long>, signature binary"
@@ -93,51 +93,66 @@ def sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
         "doc_id is not null").mapInPandas(sketch, SKETCH)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are at least ``percent`` alike."""
+def _shingle_sets(ids: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``node, shingles``: the full shingle sets of the documents in ``ids``."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
+            yield pd.DataFrame({"node": batch["node"],
                                 "shingles": [shingle_set(t, width).tobytes() for t in batch["text"]]})
 
+    wanted = small_side(written(ids.distinct(), "near-duplicate-ids"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
+    return written(texts.join(wanted, "node", "left_semi").mapInPandas(sets, "node long, shingles binary"),
+                   "near-duplicate-sets")
+
+
+def alike(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    """Whether two sorted shingle sets have ``percent`` of their union in common."""
+    if len(one) > len(two):
+        one, two = two, one
+    if 100 * len(one) < percent * len(two):
+        return False
+    both = int((two[np.minimum(np.searchsorted(two, one), len(two) - 1)] == one).sum())
+    return 100 * both >= percent * (len(one) + len(two) - both)
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets are at least ``percent`` alike."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = []
-            for one, two in zip(batch["one"], batch["two"]):
-                x, y = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
-                if len(x) > len(y):
-                    x, y = y, x
-                at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                both = int((y[at] == x).sum())
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+            keep = [alike(np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64), percent)
+                    for one, two in zip(batch["one"], batch["two"])]
             yield batch.loc[keep, ["a", "b"]]
 
-    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-duplicate-ids")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
-        small_side(wanted), "doc_id", "left_semi")
-    table = written(texts.mapInPandas(sets, "doc_id long, shingles binary"), "near-duplicate-sets")
-    one = table.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one"))
-    two = table.select(F.col("doc_id").alias("b"), F.col("shingles").alias("two"))
+    table = _shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs, width)
+    one = table.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
+    two = table.select(F.col("node").alias("b"), F.col("shingles").alias("two"))
     return pairs.join(two, "b").join(one, "a").select("a", "b", "one", "two").mapInPandas(
         compare, "a long, b long")
 
 
-def _across_groups(members: DataFrame, groups: DataFrame, screen: int) -> DataFrame:
-    """Candidate pairs from different groups that share a bucket.
+def _across_groups(members: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame,
+                   width: int, percent: int, screen: int) -> DataFrame:
+    """Links between documents of different groups that share a bucket.
 
     A bucket's rows of its first group are dealt into blocks, and so are the
     others.  Blocks of others meet all blocks; blocks of the first group never
-    meet each other, so a bucket filled by one large group stays linear.
+    meet each other, so a bucket filled by one large group stays linear.  A
+    pair is compared in the first band it shares, and only while nothing found
+    before joins its groups; so few links are returned, but every group that
+    any link would join is joined.
     """
     named = members.join(groups, members["node"] == groups["g_node"], "left").select(
-        "key", "node", "signature", F.coalesce("component", "node").alias("component"))
-    mixed = named.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last"))
-    split = named.groupBy("key", "component").count().join(mixed.where("first != last"), "key")
-    sizes = split.groupBy("key").agg(
+        "key", "node", F.coalesce("component", "node").alias("component"))
+    split = named.groupBy("key", "component").count()
+    sizes = split.join(split.groupBy("key").agg(F.min("component").alias("first"), F.count("*").alias("n"))
+                       .where("n > 1"), "key").groupBy("key").agg(
         F.first("first").alias("first"),
         F.ceil(F.sum(F.expr("if(component = first, count, 0)")) / BLOCK).cast("int").alias("n_first"),
         F.ceil(F.sum(F.expr("if(component = first, 0, count)")) / BLOCK).cast("int").alias("n_rest"))
-    cells = (named.join(sizes, "key")
+    open_rows = written(named.join(sizes, "key"), "near-duplicate-open")
+    sets = _shingle_sets(open_rows.select("node"), docs, width)
+    cells = (open_rows.join(classes.select("node", "bands", "signature").join(sets, "node"), "node")
              .withColumn("lead", F.col("component") == F.col("first"))
              .withColumn("own", F.pmod(F.xxhash64("node"), F.when(F.col("lead"), F.col("n_first"))
                                        .otherwise(F.col("n_rest"))).cast("int"))
@@ -147,30 +162,36 @@ def _across_groups(members: DataFrame, groups: DataFrame, screen: int) -> DataFr
                     array_union(transform(sequence(0, n_first - 1), f -> struct(f as i, own as j)),
                                 transform(sequence(0, n_rest - 1), r ->
                                           struct(-1 - least(own, r) as i, greatest(own, r) as j))))""")))
-             .select("key", "cell.i", "cell.j", "node", "component", "lead", "own", "signature"))
+             .select("key", "cell.i", "cell.j", "node", "component", "lead", "own", "bands", "signature",
+                     "shingles"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for cell in whole_groups(batches, ["key", "i", "j"]):
             if len(cell) < 2:
                 continue
-            nodes, component = cell["node"].to_numpy(), cell["component"].to_numpy()
+            key, i, j = cell["key"].iloc[0], cell["i"].iloc[0], cell["j"].iloc[0]
+            nodes, groups_of = cell["node"].to_numpy(), cell["component"].to_numpy().copy()
+            bands = np.stack(cell["bands"].to_numpy())
             signs = np.frombuffer(b"".join(cell["signature"]), np.uint8).reshape(len(cell), -1)
-            left, i, j = np.arange(len(cell)), cell["i"].iloc[0], cell["j"].iloc[0]
-            right = left
+            sets = [np.frombuffer(x, np.uint64) for x in cell["shingles"]]
+            left = right = np.arange(len(cell))
             if i >= 0:
-                left, right = left[cell["lead"]], left[~cell["lead"]]
+                left, right = left[cell["lead"]], right[~cell["lead"]]
             elif -1 - i != j:
-                left, right = left[cell["own"] == j], left[cell["own"] != j]
+                left, right = left[cell["own"] == j], right[cell["own"] != j]
             found = []
             for x in left:
-                alike = (signs[right] == signs[x]).sum(axis=1) >= screen
-                alike &= component[right] != component[x]
-                found += [(min(nodes[x], n), max(nodes[x], n)) for n in nodes[right[alike]]]
+                likely = right[((signs[right] == signs[x]).sum(axis=1) >= screen) & (groups_of[right] != groups_of[x])]
+                shared = bands[likely] == bands[x]
+                for y in likely[bands[x][shared.argmax(axis=1)] == key]:
+                    if groups_of[x] != groups_of[y] and alike(sets[x], sets[y], percent):
+                        groups_of[groups_of == groups_of[y]] = groups_of[x]
+                        found.append((nodes[x], nodes[y]))
             if found:
                 yield pd.DataFrame(found, columns=["a", "b"])
 
     return (cells.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-            .mapInPandas(compare, "a long, b long").distinct())
+            .mapInPandas(compare, "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = LIKENESS_PERCENT,
@@ -190,20 +211,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     classes = written(full.groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("bands").alias("bands"),
         F.first("signature").alias("signature")), "near-duplicate-classes")
-    bucketed = classes.select(F.explode("bands").alias("key"), "node", "signature")
+    bucketed = classes.select(F.explode("bands").alias("key"), "node")
     leaders = bucketed.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
     # buckets of one document are of no further use
     members = written(bucketed.join(leaders.select("key", "a"), "key"), "near-duplicate-buckets")
 
-    first = written(members.where("a != node").select("a", F.col("node").alias("b")).distinct(),
-                    "near-duplicate-pairs")
+    first = written(members.where("a != node").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a"))
+                    .select("a", "b"), "near-duplicate-pairs")
     links = written(_confirmed(first, docs, width, percent), "near-duplicate-links")
     groups = written(connected_components(links), "near-duplicate-groups").withColumnRenamed("node", "g_node")
 
     screen = int(bands * rows * (percent / 100 - SCREEN_SLACK))
-    rest = written(_across_groups(members, groups, screen).join(first, ["a", "b"], "left_anti"),
-                   "near-duplicate-pairs")
-    more = written(_confirmed(rest, docs, width, percent), "near-duplicate-links")
+    more = written(_across_groups(members, groups, classes, docs, width, percent, screen), "near-duplicate-links")
     groups = connected_components(links.union(more))
 
     # only sets held by several documents or linked to others need a name
