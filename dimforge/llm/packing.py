@@ -145,6 +145,9 @@ def packing_plan(histogram: dict[int, int], size: int = SEQUENCE_TOKENS, classes
         if not left[length]:
             del left[length]
 
+    def longest(room: int, chosen: list[int]) -> int:
+        return next((k for k in range(room, 0, -1) if left.get(k, 0) > chosen.count(k)), 0)
+
     # Patterns: class c holds lengths of up to c / classes of a sequence.
     width = -(-size // classes)
     by_class = defaultdict(list)
@@ -161,13 +164,17 @@ def packing_plan(histogram: dict[int, int], size: int = SEQUENCE_TOKENS, classes
     for column in np.argsort(-repeats, kind="stable"):
         todo, shape = int(repeats[column]), shapes[column]
         while todo:
-            # the longest lengths left in each class, as often as all of them last
-            chosen = []
-            for c in shape:
-                spare = [k for k in by_class[c] if left.get(k, 0) > chosen.count(k)]
+            # the longest lengths left in each class, the last one as long as fits
+            chosen, room = [], size
+            for slot, c in enumerate(shape):
+                if slot == len(shape) - 1 and slot:
+                    spare = longest(room, chosen)
+                else:
+                    spare = next((k for k in by_class[c] if left.get(k, 0) > chosen.count(k)), 0)
                 if not spare:
                     break
-                chosen.append(spare[0])
+                chosen.append(spare)
+                room -= spare
             if len(chosen) < len(shape):
                 break
             count = min([todo, *(left[k] // chosen.count(k) for k in chosen)])
