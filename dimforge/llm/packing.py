@@ -31,6 +31,7 @@ from tokenizers import Tokenizer
 from dimforge.llm.common import read_corpus, written
 
 SEQUENCE_TOKENS = 2048
+VOCABULARY_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 SIZE_CLASSES = 32             # lengths are planned in classes of a 32nd of a sequence
 PATTERN_DOCUMENTS = 4         # most documents in an enumerated pattern
@@ -245,7 +246,7 @@ def packed_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place of every piece of every document, with a checksum of its ids."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     pieces = written(token_pieces(read_corpus(spark, data_dir, "documents"), path, keep_ids=False).drop("ids"),
                      "packing-pieces")
     return packed_pieces(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
