@@ -24,7 +24,7 @@ from dimforge.llm.common import read_corpus
 SAMPLES = 64
 SHINGLE_WORDS = 5
 RUN_DOCUMENTS = 500          # documents in a run of neighbouring ids
-MOST_RUNS = 64               # first-level runs; each is split once more into as many
+MOST_RUNS = 256             # first-level runs; each is split once more into as many
 TOGETHER = 8
 GAMMA_STEPS = 1024           # the gamma distribution in so many equally likely steps
 
@@ -46,22 +46,23 @@ def _numbers(values: list, kind: str) -> Column:
     return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")
 
 
-def _run_of(docs: DataFrame, key: Column) -> Column:
-    """Number of the run of neighbouring ids that a document belongs to.
+def _run_of(docs: DataFrame, key: Column) -> tuple[Column, int]:
+    """Number of the run of neighbouring ids that a document belongs to, and
+    the number of runs.
 
-    The borders are approximate quantiles of all ids, at most 4096 numbers.
-    They are kept in two levels, so finding a run takes 128 comparisons.
+    The borders are approximate quantiles of all ids, at most 65,536 numbers.
+    They are kept in two levels, so few of them are compared with each id.
     """
     runs = min(MOST_RUNS ** 2, max(1, docs.count() // RUN_DOCUMENTS))
     wide = math.ceil(runs ** 0.5)
     shares = [(i + 1) / (wide * wide) for i in range(wide * wide - 1)]
     borders = shares and docs.agg(F.percentile_approx(key, shares, 100_000)).first()[0]
     if not borders:
-        return F.lit(0)
+        return F.lit(0), 1
     tops = borders[wide - 1::wide]
     top = F.size(F.filter(_numbers(tops, "long"), lambda x: x <= key))
     own = F.filter(F.slice(_numbers(borders, "long"), top * wide + 1, F.lit(wide - 1)), lambda x: x <= key)
-    return F.coalesce(top * wide + F.size(own), F.lit(0))
+    return F.coalesce(top * wide + F.size(own), F.lit(0)), wide * wide
 
 
 def with_next_document(docs: DataFrame) -> DataFrame:
@@ -72,7 +73,8 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     is the unit of the only shuffle; ``place`` numbers its rows.
     """
     base = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    runs = base.withColumn("run", _run_of(base, F.col("doc_id")))
+    run, count = _run_of(base, F.col("doc_id"))
+    runs = base.withColumn("run", run)
     firsts = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"))      # one row per run
     order = Window.orderBy("run")
     moved = firsts.select("first_id", F.coalesce(
@@ -81,7 +83,8 @@ def with_next_document(docs: DataFrame) -> DataFrame:
               .groupBy("to_run", "doc_id").agg(F.min("text").alias("text"))
               .select("doc_id", "text", F.col("to_run").alias("run"), F.lit(True).alias("guest")))
     inside = Window.partitionBy("run").orderBy("guest", "doc_id", "text")
-    return runs.withColumn("guest", F.lit(False)).unionByName(guests).select(
+    # about one run a task keeps the counting of terms in memory
+    return runs.withColumn("guest", F.lit(False)).unionByName(guests).repartition(count, "run").select(
         "run", F.row_number().over(inside).alias("place"), "doc_id", "text",
         F.lead("text").over(inside).alias("next_text"), "guest")
 

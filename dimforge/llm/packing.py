@@ -52,11 +52,11 @@ class WordEncoder:
     """Token ids of texts by a tokenizer that drops white space.
 
     No token of such a vocabulary spans a space, so a text's ids are those of
-    its words in turn and each word is encoded once per task.  The memory of
-    words is emptied when it holds ``most`` of them.
+    its words in turn and each word is encoded once.  The memory of words
+    serves all tasks of a Python worker and is emptied when it holds ``most``.
     """
 
-    def __init__(self, path: str, most: int = 500_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         self.path, self.most, self.known = path, most, {}
 
     def encode(self, text: str) -> np.ndarray:
@@ -71,6 +71,11 @@ class WordEncoder:
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS,
                  keep_ids: bool = True) -> DataFrame:
     """Tokenise every text and cut it into pieces of at most ``size`` tokens.
@@ -82,7 +87,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKE
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        encoder, seen, block = WordEncoder(tokenizer_path), Counter(), TaskContext.get().partitionId()
+        encoder, seen, block = _encoder(tokenizer_path), Counter(), TaskContext.get().partitionId()
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

@@ -87,23 +87,26 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     how many contexts an n-gram occurs.  Each order has three discounts, for
     counts of one, two and more, and hands what they free to the order below.
     """
+    width = 1 << BITS
     tables = [counts]
-    while len(tables[0]) > 1 << BITS:
-        tables.insert(0, (tables[0].reshape(1 << BITS, -1) > 0).sum(axis=0))
-    chance = np.full(1, 1 / (1 << BITS))
+    while len(tables[0]) > width:
+        tables.insert(0, (tables[0].reshape(width, -1) > 0).sum(axis=0, dtype=np.int32))
+    chance = np.full(width, 1 / width, np.float32)      # of the order below, here none
     for table in tables:
         ones, twos, threes, fours = (max(1, int((table == k).sum())) for k in (1, 2, 3, 4))
         share = ones / (ones + 2 * twos)
         discounts = np.clip([0, 1 - 2 * share * twos / ones, 2 - 3 * share * threes / twos,
                              3 - 4 * share * fours / threes], 0, [0, 1, 2, 3])
-        by_context = table.reshape(-1, 1 << BITS)
-        taken = np.minimum(discounts[np.minimum(by_context, 3)], by_context)
-        total = by_context.sum(axis=1, keepdims=True)
-        freed = np.where(total > 0, taken.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1.0)
-        lower = np.tile(chance, len(table) // max(len(chance), 1 << BITS)).reshape(-1, 1 << BITS) if len(
-            chance) > 1 else np.full((1, 1 << BITS), chance[0])
-        chance = ((by_context - taken) / np.maximum(total, 1) + freed * lower).ravel()
-    return np.log(np.maximum(chance, 1e-12)).astype(np.float32)
+        contexts, lower = table.reshape(-1, width), chance.reshape(-1, width)
+        chance = np.empty(contexts.shape, np.float32)
+        for start in range(0, len(contexts), 4096):     # in parts, as the highest order is large
+            part = contexts[start:start + 4096]
+            taken = np.minimum(discounts[np.minimum(part, 3)], part)
+            total = part.sum(axis=1, keepdims=True)
+            freed = np.where(total > 0, taken.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1.0)
+            below = lower[np.arange(start, start + len(part)) % len(lower)]
+            chance[start:start + 4096] = (part - taken) / np.maximum(total, 1) + freed * below
+    return np.log(np.maximum(chance.ravel(), 1e-12))
 
 
 def train(texts: DataFrame) -> np.ndarray:
