@@ -75,7 +75,7 @@ def clock_minutes(clock: str | Column) -> Column:
     """
     c = _c(clock)
     minutes = F.split_part(c, F.lit(":"), F.lit(1)).try_cast("double")
-    seconds_text = F.split_part(c, F.lit(":"), F.lit(2))
+    seconds_text = F.regexp_extract(c, "(?s)^[^:]*:(.*)$", 1)   # a second colon is unreadable
     seconds = seconds_text.try_cast("double")
     has_colon = c.contains(":")
     seconds_ok = (~has_colon) | (seconds_text == F.lit("")) | seconds.isNotNull()

@@ -166,24 +166,54 @@ def cumulative_dimension_multi(facts: DataFrame, keys: Sequence[str], period: st
         cur)
 
 
+def _yearly(facts: DataFrame, keys: Sequence[str], period: str, item_fields: Sequence[str], metric: str,
+            static: Sequence[str] = ()) -> DataFrame:
+    """Per entity: its periods in order as ``_periods``, each with the number of
+    distinct items and their mean ``metric`` (double; NULL without any), and
+    the greatest value of each ``static`` column.  An entity has one small
+    struct per period, however many items a period holds."""
+    items = facts.where(F.col(period).isNotNull()).groupBy(*keys, period, *item_fields).agg(
+        *([F.max(a).alias(a) for a in static] or [F.lit(1).alias("_one")]))
+    periods = items.groupBy(*keys, period).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col(metric).cast("double")).alias("mean"),
+        *[F.max(a).alias(a) for a in static])
+    return periods.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct(period, "n", "mean"))).alias("_periods"),
+        *[F.max(a).alias(a) for a in static])
+
+
+def _held_mean(period: str, at: Column) -> Column:
+    """The mean of the latest period up to ``at`` that has one."""
+    return _last(F.filter("_periods", lambda p: (p.getField(period) <= at) & p.getField("mean").isNotNull())
+                 ).getField("mean")
+
+
+def cumulative_states_multi(facts: DataFrame, keys: Sequence[str], period: str, item_fields: Sequence[str],
+                            static: Sequence[str], metric: str, bounds: Sequence[tuple[float, str]],
+                            start: int, end: int, class_col: str, current_col: str,
+                            active_col: str = "is_active") -> DataFrame:
+    """:func:`cumulative_dimension_multi` without its history column."""
+    first = F.col("_periods").getItem(0).getField(period)
+    rows = (_yearly(facts, keys, period, item_fields, metric, static).where(first <= F.lit(end))
+            .withColumn(current_col, F.explode(F.sequence(F.greatest(first, F.lit(start)), F.lit(end)))))
+    cur = F.col(current_col)
+    return rows.select(*keys, *static, classify(_held_mean(period, cur), bounds).alias(class_col),
+                       F.exists("_periods", lambda p: p.getField(period) == cur).alias(active_col), cur)
+
+
 def carry_forward(facts: DataFrame, keys: Sequence[str], period: str, item_fields: Sequence[str],
                   metric: str, end: int, count_col: str, mean_col: str,
                   carried_col: str) -> DataFrame:
     """Per entity and period from its first through ``end``: number of items,
     mean of ``metric`` in the period, and that mean held at the last known
     value through periods without one."""
-    per_key = gather_items(facts.where(F.col(period).isNotNull()), keys, item_fields)
-    items = F.col("_items")
-    per_key = per_key.withColumn("_means", period_means(items, period, metric))
-    first = items.getItem(0).getField(period)
-    rows = (per_key.where(first <= F.lit(end))
-            .withColumn(period, F.explode(F.sequence(first, F.lit(end)))))
-    cur = F.col(period)
-    return rows.select(
-        *keys, cur,
-        F.size(F.filter(items, lambda x: x.getField(period) == cur)).cast("long").alias(count_col),
-        _last(F.filter("_means", lambda m: m.getField(period) == cur)).getField("mean").alias(mean_col),
-        _last(F.filter("_means", lambda m: m.getField(period) <= cur)).getField("mean").alias(carried_col))
+    first = F.col("_periods").getItem(0).getField(period)
+    rows = (_yearly(facts, keys, period, item_fields, metric).where(first <= F.lit(end))
+            .withColumn("_at", F.explode(F.sequence(first, F.lit(end)))))
+    cur = F.col("_at")
+    here = _last(F.filter("_periods", lambda p: p.getField(period) == cur))
+    return rows.select(*keys, cur.alias(period), F.coalesce(here.getField("n"), F.lit(0).cast("long")).alias(count_col),
+                       here.getField("mean").alias(mean_col), _held_mean(period, cur).alias(carried_col))
 
 
 def snapshot_at(df: DataFrame, period: str, at: int) -> DataFrame:

@@ -13,7 +13,7 @@ lineage with ``checkpoint()`` into the session's checkpoint folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +43,10 @@ def edges(df: DataFrame, subject: Column, subject_type: str, obj: Column, object
                      json_object(**props).alias("properties"))
 
 
-def edge_property_max(vertex_df: DataFrame, edge_df: DataFrame, vertex_prop: str,
+def edge_property_agg(vertex_df: DataFrame, edge_df: DataFrame, vertex_prop: str,
                       edge_prop: str, edge_type: str, cast: str | None = "int",
-                      out_name: str = "value") -> DataFrame:
-    """One hop: the greatest ``edge_prop`` of each vertex's outgoing edges of
+                      out_name: str = "value", agg: Callable[[Column], Column] = F.max) -> DataFrame:
+    """One hop: ``agg`` over ``edge_prop`` of each vertex's outgoing edges of
     ``edge_type``, grouped by the vertex property ``vertex_prop``.  With
     ``cast`` the property is compared as that type, otherwise as text."""
     v = vertex_df.select(F.col("identifier").alias("subject_identifier"),
@@ -57,7 +57,7 @@ def edge_property_max(vertex_df: DataFrame, edge_df: DataFrame, vertex_prop: str
                  F.get_json_object("properties", f"$.{edge_prop}").alias("_p")))
     value = F.col("_p").try_cast(cast) if cast else F.col("_p")
     return (v.join(e, ["subject_identifier", "subject_type"])
-            .groupBy(vertex_prop).agg(F.max(value).alias(out_name)))
+            .groupBy(vertex_prop).agg(agg(value).alias(out_name)))
 
 
 def pair_counts(memberships: DataFrame, group: str, member: str, side: str) -> DataFrame:
@@ -77,7 +77,7 @@ def pair_counts(memberships: DataFrame, group: str, member: str, side: str) -> D
 
 
 def shared_group_pairs(rows: DataFrame, group: str, member: str, value: str,
-                       min_groups: int = 2, large_group: int = 1000) -> DataFrame:
+                       min_groups: int = 2, block: int = 256) -> DataFrame:
     """Pairs of members found together in at least ``min_groups`` groups:
     ``(member_a, member_b, groups, first_value, last_value)`` with
     ``member_a < member_b``, ``groups`` the distinct shared groups and the
@@ -85,70 +85,23 @@ def shared_group_pairs(rows: DataFrame, group: str, member: str, value: str,
 
     Rows are first reduced to one per (group, member) holding its least and
     greatest value, so a pair meets at most once per group and a plain count
-    is exact.  Pairs are formed inside a group only when it has at most
-    ``large_group`` members, so no task holds the square of a huge group.
-    A pair's shared large groups are counted another way:
-
-    * pairs already met in a small group look up the large groups of both
-      members (joins keyed on the member; there are at most
-      ``rows / large_group`` large groups);
-    * pairs that share two or more large groups and no small one are found
-      by pairing each member's large groups and joining members on a
-      ``(group, group)`` pair; every pair so found shares two groups, so it
-      belongs to the result when ``min_groups`` is 2.
-
-    Small and large groups are disjoint, so the two counts add up exactly.
-    When no group is large (a one-row check), only the first path runs.
+    is exact.  A group's members are dealt into blocks of about ``block``, and
+    pairs are formed between two blocks at a time, so a task never holds the
+    pairs of a whole group.
     """
-    if min_groups < 2:
-        raise ValueError("min_groups must be at least 2")
     m = (rows.where(F.col(member).isNotNull() & F.col(group).isNotNull())
-         .groupBy(group, member).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi")))
-    sizes = m.groupBy(group).agg((F.count(F.lit(1)) > large_group).alias("_large"))
-    any_large = bool(sizes.where(F.col("_large")).limit(1).collect())
-
-    def pair_stats(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"), F.min("_lo").alias("_lo"),
-                                             F.max("_hi").alias("_hi"))
-
-    if any_large:
-        tagged = m.join(sizes, group)
-        small = tagged.where(~F.col("_large")).drop("_large")
-        large = tagged.where(F.col("_large")).drop("_large")
-    else:
-        small, large = m, None
-    a = small.select(group, F.col(member).alias("_a"), "_lo", "_hi")
-    b = small.select(group, F.col(member).alias("_b"))
-    small_pairs = pair_stats(a.join(b, group).where(F.col("_a") < F.col("_b")))
-    if large is None:
-        result = small_pairs.withColumnRenamed("_n", "groups")
-    else:
-        held = large.select(member, group)
-        two_large = (held.select(member, F.col(group).alias("_g1"))
-                     .join(held.select(member, F.col(group).alias("_g2")), member)
-                     .where(F.col("_g1") < F.col("_g2")))
-        large_only = (two_large.select("_g1", "_g2", F.col(member).alias("_a"))
-                      .join(two_large.select("_g1", "_g2", F.col(member).alias("_b")), ["_g1", "_g2"])
-                      .where(F.col("_a") < F.col("_b")).select("_a", "_b").distinct())
-        large_a = large.select(F.col(member).alias("_a"), group, "_lo", "_hi")
-        large_b = large.select(F.col(member).alias("_b"), group)
-
-        def large_stats(candidates: DataFrame) -> DataFrame:
-            return pair_stats(candidates.join(large_a, "_a").join(large_b, ["_b", group]))
-
-        # A pair found both ways gets the same exact large-group figures
-        # twice, so they are merged with max / min rather than added.
-        small_rows = small_pairs.withColumn("_small", F.lit(True))
-        large_rows = (large_stats(small_pairs.select("_a", "_b")).unionByName(large_stats(large_only))
-                      .withColumn("_small", F.lit(False)))
-        is_small = F.col("_small")
-        groups_count = (F.coalesce(F.sum(F.when(is_small, F.col("_n"))), F.lit(0))
-                        + F.coalesce(F.max(F.when(~is_small, F.col("_n"))), F.lit(0)))
-        result = (small_rows.unionByName(large_rows).groupBy("_a", "_b")
-                  .agg(groups_count.alias("groups"), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")))
-    return (result.where(F.col("groups") >= min_groups)
-            .select(F.col("_a").alias("member_a"), F.col("_b").alias("member_b"),
-                    "groups", F.col("_lo").alias("first_value"), F.col("_hi").alias("last_value")))
+         .groupBy(group, F.col(member).alias("_m")).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi")))
+    blocks = m.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_n"))
+    dealt = m.join(blocks, group).withColumn("_own", F.pmod(F.xxhash64("_m"), F.col("_n")).cast("int"))
+    # every two blocks meet once for each order, the one with the smaller member counts
+    left = dealt.select(group, F.col("_m").alias("_a"), "_lo", "_hi", F.col("_own").alias("_i"),
+                        F.explode(F.expr("sequence(0, _n - 1)")).alias("_j"))
+    right = dealt.select(group, F.col("_m").alias("_b"), F.col("_own").alias("_j"),
+                         F.explode(F.expr("sequence(0, _n - 1)")).alias("_i"))
+    return (left.join(right, [group, "_i", "_j"]).where(F.col("_a") < F.col("_b"))
+            .groupBy(F.col("_a").alias("member_a"), F.col("_b").alias("member_b"))
+            .agg(F.count(F.lit(1)).alias("groups"), F.min("_lo").alias("first_value"), F.max("_hi").alias("last_value"))
+            .where(F.col("groups") >= min_groups))
 
 
 def opposing_pairs(df: DataFrame, group: str, side: str, role: str, member: str,
@@ -177,47 +130,46 @@ def _bipartite(memberships: DataFrame, member: str, groups: Sequence[str]) -> Da
             .distinct())
 
 
-def connected_components(memberships: DataFrame, member: str, groups: Sequence[str],
-                         max_iterations: int = 200) -> DataFrame:
+def connected_components(memberships: DataFrame, member: str, groups: Sequence[str]) -> DataFrame:
     """Members connected through shared groups: one row per member with the
     smallest member reachable from it (``component_id``).
 
     Label propagation on the member <-> group graph: each round, a group
     takes the least label of its members and a member the least label of its
-    groups, until no label changes.  Every round is two aggregations and a
-    checkpoint; a member that belongs to no multi-member group keeps itself.
+    groups.  A member then also takes the label of the member its label names,
+    so labels travel ever farther and long chains need few rounds.  The loop
+    ends when no label changes; a member of no shared group keeps itself.
     """
     links = _bipartite(memberships, member, groups).checkpoint()
     labels = links.select("m").distinct().withColumn("label", F.col("m")).checkpoint()
-    for _ in range(max_iterations):
+    while True:
         group_label = links.join(labels, "m").groupBy("g").agg(F.min("label").alias("gl"))
-        proposed = (links.join(group_label, "g").groupBy("m").agg(F.min("gl").alias("pl")))
-        updated = (labels.join(proposed, "m", "left")
-                   .select("m", F.least("label", F.coalesce("pl", "label")).alias("label"),
-                           (F.coalesce("pl", "label") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint()
+        proposed = links.join(group_label, "g").groupBy("m").agg(F.min("gl").alias("pl")).checkpoint()
+        onward = proposed.select(F.col("m").alias("pl"), F.col("pl").alias("nl"))
+        updated = (labels.join(proposed.join(onward, "pl"), "m")
+                   .select("m", F.col("nl").alias("label"), (F.col("nl") < F.col("label")).alias("_changed"))
+                   .checkpoint())
         if not updated.where("_changed").limit(1).collect():
             return updated.select(F.col("m").alias(member), F.col("label").alias("component_id"))
         labels = updated.drop("_changed")
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
 
 
-def group_distances(memberships: DataFrame, member: str, groups: Sequence[str], source,
-                    max_iterations: int = 200) -> DataFrame:
+def group_distances(memberships: DataFrame, member: str, groups: Sequence[str], source) -> DataFrame:
     """Fewest shared-group hops from ``source`` to every reachable member,
-    by breadth-first search on the member <-> group graph."""
+    by breadth-first search on the member <-> group graph.  Each step writes
+    only the members it reaches first."""
     links = _bipartite(memberships, member, groups).checkpoint()
     spark = memberships.sparkSession
     id_type = memberships.schema[member].dataType.simpleString()
-    seen = spark.createDataFrame([(source, 0)], f"m {id_type}, d int").checkpoint()
-    frontier = seen
-    for step in range(1, max_iterations + 1):
+    frontier = seen = spark.createDataFrame([(source, 0)], f"m {id_type}, d int").checkpoint()
+    step = 0
+    while frontier.limit(1).collect():
+        step += 1
         reached_groups = links.join(frontier.select("m"), "m").select("g").distinct()
-        nxt = (links.join(reached_groups, "g").select("m").distinct()
-               .join(seen.select("m"), "m", "left_anti")
-               .withColumn("d", F.lit(step))).checkpoint()
-        if not nxt.limit(1).collect():
-            return seen.select(F.col("m").alias(member), F.col("d").alias("distance"))
-        seen = seen.unionByName(nxt).checkpoint()
-        frontier = nxt
-    raise RuntimeError(f"search did not finish in {max_iterations} rounds")
+        frontier = (links.join(reached_groups, "g").select("m").distinct()
+                    .join(seen.select("m"), "m", "left_anti")
+                    .withColumn("d", F.lit(step))).checkpoint()
+        seen = seen.unionByName(frontier)
+        if step % 20 == 0:      # keeps the plan of a long search short
+            seen = seen.checkpoint()
+    return seen.select(F.col("m").alias(member), F.col("d").alias("distance"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.columns import QUALITY_BOUNDS
 from dimforge.operators.cumulative import (carry_forward, cumulative_dimension_multi,
-                                           cumulative_multi_step)
+                                           cumulative_multi_step, cumulative_states_multi)
 from dimforge.operators.graph import shared_group_pairs
 from dimforge.operators.ranking import top_k_with_ties
 from dimforge.operators.scd import scd2_build, scd2_expand
@@ -45,6 +45,12 @@ def build_actor_dimension(credits: DataFrame, start: int = FIRST_YEAR,
     ).select(*DIMENSION_COLUMNS)
 
 
+def build_actor_states(credits: DataFrame, start: int = FIRST_YEAR, end: int = LAST_YEAR) -> DataFrame:
+    """The actor dimension without its film list, from yearly mean ratings."""
+    return cumulative_states_multi(credits, KEY, "year", ["filmid", "rating"], ["actor"], "rating", QUALITY_BOUNDS,
+                                   start, end, class_col="quality_class", current_col="current_year")
+
+
 def actor_cumulative_dimension(spark: SparkSession, data_dir: str, start: int = FIRST_YEAR,
                                end: int = LAST_YEAR, root: str | None = None) -> DataFrame:
     """Build the actor dimension and write it as ``actors`` partitioned by
@@ -73,14 +79,14 @@ def actor_cumulative_year_step(spark: SparkSession, data_dir: str, year: int = 2
 
 def actor_rating_carry_forward(spark: SparkSession, data_dir: str, end: int = LAST_YEAR) -> DataFrame:
     """Yearly mean rating per actor, held through years without rated films."""
-    return carry_forward(_credits(spark, data_dir), KEY, "year", ITEM, "rating", end,
+    return carry_forward(_credits(spark, data_dir), KEY, "year", ["filmid", "rating"], "rating", end,
                          count_col="films_this_year", mean_col="year_avg_rating",
                          carried_col="carried_rating")
 
 
 def actor_quality_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actors per quality class and activity state in each year."""
-    dim = build_actor_dimension(_credits(spark, data_dir))
+    dim = build_actor_states(_credits(spark, data_dir))
     return (dim.groupBy("current_year", "quality_class", "is_active")
             .agg(F.count(F.lit(1)).alias("actors")))
 
@@ -93,7 +99,7 @@ def actor_scd2_build(spark: SparkSession, data_dir: str, as_of: int = 2020,
                      root: str | None = None) -> DataFrame:
     """SCD2 history of (actor, quality_class, is_active) through ``as_of``,
     written as a new version of ``actors_history_scd`` (replacing it whole)."""
-    dim = build_actor_dimension(_credits(spark, data_dir), FIRST_YEAR, as_of)
+    dim = build_actor_states(_credits(spark, data_dir), FIRST_YEAR, as_of)
     root = root or work_root(spark, "actors_history_scd")
     entry = commit_scd(spark, f"{root}/actors_history_scd", _scd_frame(dim, as_of), "end_date", as_of,
                        note=f"build as of {as_of}")
@@ -108,7 +114,7 @@ def actor_scd2_merge(spark: SparkSession, data_dir: str, at: int = 2021,
     version, switched to after its write succeeded."""
     root = root or work_root(spark, "actors_history_scd")
     table = f"{root}/actors_history_scd"
-    dim = build_actor_dimension(_credits(spark, data_dir), FIRST_YEAR, at)
+    dim = build_actor_states(_credits(spark, data_dir), FIRST_YEAR, at)
     if current_version(spark, table) is None:
         commit_scd(spark, table, _scd_frame(dim, at - 1), "end_date", at - 1, note=f"build as of {at - 1}")
     entry = merge_scd(spark, table, dim.where(F.col("current_year") == at), KEY, SCD_ATTRS, at,
@@ -118,25 +124,22 @@ def actor_scd2_merge(spark: SparkSession, data_dir: str, at: int = 2021,
 
 def actor_scd2_expand(spark: SparkSession, data_dir: str, as_of: int = 2020) -> DataFrame:
     """Point-in-time actor state per year, expanded from the SCD2 history."""
-    dim = build_actor_dimension(_credits(spark, data_dir), FIRST_YEAR, as_of)
+    dim = build_actor_states(_credits(spark, data_dir), FIRST_YEAR, as_of)
     return scd2_expand(_scd_frame(dim, as_of), KEY, SCD_ATTRS, "start_date", "end_date",
                        as_of, "year")
 
 
-def actor_costar_pairs(spark: SparkSession, data_dir: str, min_films: int = 2,
-                       large_film: int = 1000) -> DataFrame:
+def actor_costar_pairs(spark: SparkSession, data_dir: str, min_films: int = 2) -> DataFrame:
     """Pairs of actors credited together on at least ``min_films`` films.
 
     Actors with fewer credits than ``min_films`` can never qualify, so they
-    are dropped first.  Pairs are formed within films of at most
-    ``large_film`` credited actors; shared larger films are counted without
-    pairing their whole cast (see :func:`shared_group_pairs`).
+    are dropped first.
     """
     credits = _credits(spark, data_dir).select("actorid", "filmid", "year").distinct()
     busy = (credits.groupBy("actorid").agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") >= min_films).select("actorid"))
     kept = credits.join(busy, "actorid", "left_semi")
-    pairs = shared_group_pairs(kept, "filmid", "actorid", "year", min_films, large_film)
+    pairs = shared_group_pairs(kept, "filmid", "actorid", "year", min_films)
     return pairs.select(F.col("member_a").alias("actor_a"), F.col("member_b").alias("actor_b"),
                         F.col("groups").alias("films"), F.col("first_value").alias("first_year"),
                         F.col("last_value").alias("last_year"))
@@ -156,7 +159,7 @@ def actor_credits_with_quality_asof(spark: SparkSession, data_dir: str, as_of: i
     version's inclusive range; versions of an actor never overlap)."""
     credits = (_credits(spark, data_dir).where(F.col("year") <= as_of)
                .select("actorid", "filmid", "film", "year", "votes", "rating").distinct())
-    dim = build_actor_dimension(_credits(spark, data_dir), FIRST_YEAR, as_of)
+    dim = build_actor_states(_credits(spark, data_dir), FIRST_YEAR, as_of)
     scd = _scd_frame(dim, as_of).select("actorid", "quality_class", "is_active", "start_date", "end_date")
     joined = credits.join(scd, (credits.actorid == scd.actorid)
                           & credits.year.between(scd.start_date, scd.end_date), "left")

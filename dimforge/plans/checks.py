@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dimforge.functions.columns import TIER_LABELS
 from dimforge.operators.checks import (domain_violations, key_violations, label_violation_count,
                                        repeated_key_count)
-from dimforge.plans.actors import ACTOR_CUMULATIVE_DIMENSION_SQL, build_actor_dimension
+from dimforge.plans.actors import ACTOR_CUMULATIVE_DIMENSION_SQL, build_actor_states
 from dimforge.plans.common import raw
 from dimforge.plans.players import PLAYER_CUMULATIVE_DIMENSION_SQL, build_player_dimension
 
@@ -48,7 +48,7 @@ def dimension_label_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with a label outside the tier set and repeated keys, for the
     player and actor dimensions; one row per check, 0 when clean."""
     players = build_player_dimension(raw(spark, data_dir, "player_seasons"))
-    actors = build_actor_dimension(raw(spark, data_dir, "actor_films"))
+    actors = build_actor_states(raw(spark, data_dir, "actor_films"))
     checks = [
         ("players.scoring_class", label_violation_count(players, "scoring_class", TIER_LABELS)),
         ("actors.quality_class", label_violation_count(actors, "quality_class", TIER_LABELS)),

@@ -8,25 +8,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.functions.columns import event_day, event_instant
+from dimforge.functions.columns import event_instant
 from dimforge.operators.checks import repeated_key_count
-from dimforge.plans.common import raw
-from dimforge.plans.web import (STEP_DAY, array_metrics_step, user_devices_cumulated_step,
+from dimforge.plans.web import (STEP_DAY, array_metrics_step, hits, user_devices_cumulated_step,
                                 users_cumulated_step)
 from dimforge.session import work_root
-from dimforge.sources.storage import overwrite_partitions
+from dimforge.sources.storage import overwrite_partition
 
 
 def load_day(spark: SparkSession, data_dir: str, day: dt.date, root: str) -> DataFrame:
     """Write the day's hits with readable times to ``web_events`` (partition
     event_day = day only) and return that partition.  Rows with unreadable
     times belong to no day; the full load job quarantines them."""
-    events = raw(spark, data_dir, "web_events")
-    parsed = (events.withColumn("event_ts", event_instant("event_time"))
-              .withColumn("event_day", event_day("event_time")))
+    parsed = (hits(spark, data_dir, day, day).withColumn("event_ts", event_instant("event_time"))
+              .withColumnRenamed("day", "event_day"))
     clean = parsed.where(F.col("event_day") == F.lit(day)).select(
         "url", "referrer", "user_id", "device_id", "host", "event_ts", "event_day")
-    overwrite_partitions(clean, f"{root}/web_events", "event_day")
+    overwrite_partition(clean, f"{root}/web_events", "event_day", day)
     return spark.read.parquet(f"{root}/web_events").where(F.col("event_day") == F.lit(day))
 
 

@@ -19,7 +19,7 @@ from dimforge.operators.facts import dedup_by_key, dedup_exact
 from dimforge.operators.ranking import longest_run, top_k_with_ties
 from dimforge.plans.common import raw
 from dimforge.session import work_root
-from dimforge.sources.storage import overwrite_partitions
+from dimforge.sources.storage import overwrite_partition
 
 BOX_KEY = ["game_id", "team_id", "player_id"]
 FACT_KEY = ["dim_game_date", "dim_team_id", "dim_player_id"]
@@ -56,8 +56,9 @@ def build_fact(box: DataFrame, games: DataFrame, dedup: bool = True) -> DataFram
     Box rows of unknown games drop out.  Columns are bound by name.  With
     ``dedup`` off the box rows must already be one per key.
     """
-    deduped = dedup_by_key(box, BOX_KEY) if dedup else box
-    joined = deduped.join(games, "game_id")
+    # Joining first leaves only the wanted games' rows to deduplicate.
+    joined = box.join(games, "game_id")
+    joined = dedup_by_key(joined, BOX_KEY) if dedup else joined
     flags = [contains_token("comment", t) for t in ABSENCE_TOKENS]
     return joined.select(
         F.col("game_date_est").alias("dim_game_date"), F.col("season").alias("dim_season"),
@@ -94,7 +95,7 @@ def fct_game_details_season_load(spark: SparkSession, data_dir: str, season: int
     games = (raw(spark, data_dir, "games").where(F.col("season") == season)
              .select("game_id", "game_date_est", "season", "home_team_id").distinct())
     fact = build_fact(_box(spark, data_dir), games)
-    overwrite_partitions(fact, path, "dim_season")
+    overwrite_partition(fact, path, "dim_season", season)
     loaded = spark.read.parquet(path).where(F.col("dim_season") == season)
     return loaded.select("dim_game_date", "dim_season", "dim_team_id", "dim_player_id",
                          "dim_did_not_play", "m_minutes", "m_pts", "m_plus_minus")
@@ -197,8 +198,8 @@ def top_single_game_scores(spark: SparkSession, data_dir: str, k: int = 10) -> D
     single-partition ranking, so the ranking never sees more than k rows plus
     ties per task.
     """
-    rows = (_box(spark, data_dir).where(F.col("pts").isNotNull())
-            .select("game_id", "player_id", "player_name", "team_id", "pts").distinct())
+    rows = (game_details_key_dedup(spark, data_dir).where(F.col("pts").isNotNull())
+            .select("game_id", "player_id", "player_name", "team_id", "pts"))
     top = top_k_with_ties(rows, [], [F.col("pts").desc()], k)
     return top.select("game_id", "player_id", "player_name", "team_id", "pts",
                       F.col("rank").cast("int"))
@@ -229,7 +230,7 @@ def box_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     that lack box rows or a game record."""
     games = unique_games(spark, data_dir, ["game_id", "home_team_id", "visitor_team_id",
                                            "pts_home", "pts_away"]).withColumn("_game", F.lit(True))
-    box = (_box(spark, data_dir).select(*BOX_KEY, "pts").distinct()
+    box = (game_details_key_dedup(spark, data_dir)
            .groupBy("game_id", "team_id").agg(F.sum("pts").alias("_pts")))
     per_game = (box.groupBy("game_id")
                 .agg(F.map_from_entries(F.collect_list(F.struct("team_id", "_pts"))).alias("_teams")))
@@ -393,8 +394,8 @@ SELECT season, count(*) AS games, CAST(count(*) FILTER (WHERE home_team_wins = 1
 FROM g GROUP BY season
 """
 
-TOP_SINGLE_GAME_SCORES_SQL = """
-WITH r AS (SELECT DISTINCT game_id, player_id, player_name, team_id, pts FROM game_details
+TOP_SINGLE_GAME_SCORES_SQL = f"""
+WITH r AS (SELECT game_id, player_id, player_name, team_id, pts FROM ({_KEY_DEDUP_SQL})
            WHERE pts IS NOT NULL),
 k AS (SELECT *, rank() OVER (ORDER BY pts DESC) AS rk FROM r)
 SELECT game_id, player_id, player_name, team_id, pts, CAST(rk AS INTEGER) AS rank FROM k WHERE rk <= 10
@@ -426,9 +427,9 @@ SELECT p.dim_player_id, count(*) AS games_played, count(*) FILTER (WHERE hot) AS
 FROM n p GROUP BY p.dim_player_id
 """
 
-BOX_SCORE_RECONCILIATION_SQL = """
+BOX_SCORE_RECONCILIATION_SQL = f"""
 WITH g AS (SELECT DISTINCT game_id, home_team_id, visitor_team_id, pts_home, pts_away FROM games),
-b AS (SELECT DISTINCT game_id, team_id, player_id, pts FROM game_details),
+b AS (SELECT game_id, team_id, player_id, pts FROM ({_KEY_DEDUP_SQL})),
 ids AS (SELECT game_id FROM g UNION SELECT game_id FROM b),
 x AS (
   SELECT i.game_id, g.game_id IS NOT NULL AS has_game,

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.operators.graph import (EDGE_COLUMNS, VERTEX_COLUMNS, connected_components,
-                                      edge_property_max, edges, group_distances, membership_counts,
+                                      edge_property_agg, edges, group_distances, membership_counts,
                                       opposing_pairs, pair_counts, vertices)
 from dimforge.operators.checks import record_key_check
+from dimforge.plans.games import GAME_DETAILS_KEY_DEDUP_SQL, game_details_key_dedup
 from dimforge.plans.common import raw
 from dimforge.session import work_root
 from dimforge.sources.storage import overwrite_partitions
@@ -43,7 +44,7 @@ def game_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    per_key = _box(spark, data_dir).select("game_id", "team_id", "player_id", "player_name", "pts").distinct()
+    per_key = game_details_key_dedup(spark, data_dir)
     players = per_key.groupBy("player_id").agg(
         F.max("player_name").alias("player_name"), F.count(F.lit(1)).alias("number_of_games"),
         F.coalesce(F.sum("pts"), F.lit(0)).alias("total_points"),
@@ -142,7 +143,7 @@ def graph_plays_on_edges(spark: SparkSession, data_dir: str, root: str | None =
 
 def best_points_by_player_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest single-game points on each player's plays_in edges, by name."""
-    best = edge_property_max(player_vertices(spark, data_dir), plays_in_edges(spark, data_dir),
+    best = edge_property_agg(player_vertices(spark, data_dir), plays_in_edges(spark, data_dir),
                              "player_name", "pts", "plays_in", cast="int", out_name="max_points")
     return best.select("player_name", "max_points")
 
@@ -182,8 +183,8 @@ SELECT CAST(game_id AS VARCHAR) AS identifier, 'game' AS type,
 FROM (SELECT DISTINCT game_id, pts_home, pts_away, home_team_id, visitor_team_id, home_team_wins FROM games)
 """
 
-GRAPH_PLAYER_VERTICES_SQL = """
-WITH k AS (SELECT DISTINCT game_id, team_id, player_id, player_name, pts FROM game_details)
+GRAPH_PLAYER_VERTICES_SQL = f"""
+WITH k AS ({GAME_DETAILS_KEY_DEDUP_SQL})
 SELECT CAST(player_id AS VARCHAR) AS identifier, 'player' AS type,
        CAST(json_object('player_name', max(player_name), 'number_of_games', count(*),
             'total_points', coalesce(sum(pts), 0),

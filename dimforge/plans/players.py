@@ -137,7 +137,7 @@ def player_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_null_predecessor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player seasons whose preceding row has NULL points, numbered per player."""
-    rows = _seasons(spark, data_dir).select("player_name", *STATS).distinct()
+    rows = _seasons(spark, data_dir).distinct().select("player_name", *STATS)
     out = missing_predecessors(rows, KEY, STATS, "pts")
     return out.select("player_name", "season", F.col("rn").cast("int"))
 
@@ -233,13 +233,13 @@ def player_scd2_rolling_merge(spark: SparkSession, data_dir: str, first: int = 2
                            note=f"build as of {first}")
     for season in range(entry["period"] + 1, last + 1):
         entry = merge_scd(spark, table, snapshot_at(dim, "current_season", season), KEY, SCD_ATTRS,
-                          season, "start_season", "end_season")
+                          season, "start_season", "end_season", entry)
     return read_scd(spark, entry, "current_season").select(*SCD_COLUMNS)
 
 
 def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Career span, gaps and per-game scoring per player."""
-    rows = _seasons(spark, data_dir).select("player_name", *STATS).distinct()
+    rows = _seasons(spark, data_dir).distinct().select("player_name", *STATS)
     rated = F.col("pts").isNotNull()
     weighted_gp = F.sum(F.when(rated, F.col("gp"))).cast("double")
     return (rows.groupBy("player_name")
@@ -258,7 +258,7 @@ def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_scoring_leaders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` rows per season by points per game, ties at the cut kept."""
-    rows = (_seasons(spark, data_dir).select("player_name", *STATS).distinct()
+    rows = (_seasons(spark, data_dir).distinct().select("player_name", *STATS)
             .where(F.col("pts").isNotNull()))
     top = top_k_with_ties(rows, ["season"], [F.col("pts").desc()], k)
     return top.select("season", "player_name", "pts", "gp", F.col("rank").cast("int"))
@@ -267,7 +267,7 @@ def season_scoring_leaders(spark: SparkSession, data_dir: str, k: int = 10) -> D
 def approx_median_points_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of points per season
     (relative rank error at most 1%, from a mergeable sketch)."""
-    rows = (_seasons(spark, data_dir).select("player_name", *STATS).distinct()
+    rows = (_seasons(spark, data_dir).distinct().select("player_name", *STATS)
             .where(F.col("pts").isNotNull()))
     return (rows.groupBy("season")
             .agg(F.count(F.lit(1)).alias("n"),
@@ -364,7 +364,7 @@ GROUP BY ALL
 """
 
 PLAYER_NULL_PREDECESSOR_AUDIT_SQL = """
-WITH r AS (SELECT DISTINCT player_name, season, gp, pts, reb, ast FROM player_seasons),
+WITH r AS (SELECT player_name, season, gp, pts, reb, ast FROM (SELECT DISTINCT * FROM player_seasons)),
 o AS (
   SELECT *, row_number() OVER w AS rn_all, lag(pts) OVER w AS prev_pts
   FROM r WINDOW w AS (PARTITION BY player_name ORDER BY season, gp NULLS FIRST, pts NULLS FIRST,
@@ -414,7 +414,7 @@ FROM snap n WHERE NOT EXISTS (SELECT 1 FROM scd s WHERE s.player_name = n.player
 """
 
 PLAYER_CAREER_SUMMARY_SQL = """
-WITH r AS (SELECT DISTINCT player_name, season, gp, pts, reb, ast FROM player_seasons)
+WITH r AS (SELECT player_name, season, gp, pts, reb, ast FROM (SELECT DISTINCT * FROM player_seasons))
 SELECT player_name, min(season) AS first_season, max(season) AS last_season,
        CAST(count(DISTINCT season) AS INTEGER) AS seasons,
        CAST(max(season) - min(season) + 1 - count(DISTINCT season) AS INTEGER) AS gaps,

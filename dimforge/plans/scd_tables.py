@@ -33,7 +33,7 @@ def commit_scd(spark: SparkSession, table: str, versions: DataFrame, end_col: st
     earlier history parts that stay in the table."""
     tagged = versions.withColumn(
         "_part", F.when(F.col(end_col) >= F.lit(period), F.lit(OPEN)).otherwise(F.lit(HISTORY)))
-    return commit_parts(spark, table, tagged, kind_col="_part", keep=list(keep), period=period, note=note)
+    return commit_parts(spark, table, tagged, kind_col="_part", kinds=[OPEN, HISTORY], keep=list(keep), period=period, note=note)
 
 
 def read_scd(spark: SparkSession, version: dict, stamp_col: str | None = None) -> DataFrame:
@@ -43,12 +43,16 @@ def read_scd(spark: SparkSession, version: dict, stamp_col: str | None = None) -
 
 
 def merge_scd(spark: SparkSession, table: str, snapshot: DataFrame, keys: Sequence[str],
-              attrs: Sequence[str], at: int, start_col: str, end_col: str) -> dict:
-    """Merge period ``at``'s snapshot into the table's current version (which
-    must be as of ``at - 1``) and commit the result."""
-    prev = current_version(spark, table)
+              attrs: Sequence[str], at: int, start_col: str, end_col: str, prev: dict | None = None) -> dict:
+    """Merge period ``at``'s snapshot into the table as of ``at - 1`` and commit
+    the result.
+
+    The version as of ``at - 1`` comes from the version log, so a merge can be
+    repeated; ``prev`` gives it when the caller has just committed it.
+    """
+    prev = prev or current_version(spark, table, at - 1)
     if prev is None or prev["period"] != at - 1:
-        raise ValueError(f"{table} is not as of {at - 1}")
+        raise ValueError(f"{table} has no version as of {at - 1}")
     open_rows = read_version(spark, prev, [OPEN])
     merged = scd2_merge(open_rows, snapshot, keys, attrs, at, start_col, end_col)
     keep = [p for p in prev["parts"] if p["kind"] == HISTORY]

@@ -28,7 +28,7 @@ from dimforge.operators.metrics import (daily_counts, metric_array_step, metric_
                                         metric_array_to_daily, metric_arrays)
 from dimforge.plans.common import raw, write_partitioned
 from dimforge.session import work_root
-from dimforge.sources.storage import commit_version, has_partition, overwrite_partitions, read_current
+from dimforge.sources.storage import commit_version, has_partition, overwrite_partition, overwrite_partitions, read_current
 
 MONTH_START = dt.date(2023, 1, 1)
 MONTH_END = dt.date(2023, 1, 31)
@@ -39,23 +39,32 @@ SITE_HITS, API_HITS = "site_hits", "api_hits"
 METRIC_COLUMNS = ["user_id", "month_start", "metric_name", "metric_array"]
 
 
-def hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw hits with their UTC day (NULL when the time is unreadable)."""
-    return raw(spark, data_dir, "web_events").withColumn("day", event_day("event_time"))
+def hits(spark: SparkSession, data_dir: str, first: dt.date | None = None,
+         last: dt.date | None = None) -> DataFrame:
+    """Raw hits with their UTC day (NULL when the time is unreadable), of all
+    days or of ``first`` to ``last``.  Times are ISO text, so the range is also
+    a text range, which the file scan applies before any parsing."""
+    events = raw(spark, data_dir, "web_events")
+    if first and last:
+        events = events.where((F.col("event_time") >= first.isoformat())
+                              & (F.col("event_time") < (last + dt.timedelta(days=1)).isoformat()))
+    return events.withColumn("day", event_day("event_time"))
 
 
-def user_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_days(spark: SparkSession, data_dir: str, first: dt.date | None = None,
+              last: dt.date | None = None) -> DataFrame:
     """Hits reduced to (user_id, day) columns for signed-in activity."""
-    return hits(spark, data_dir).select("user_id", "day")
+    return hits(spark, data_dir, first, last).select("user_id", "day")
 
 
-def browser_days(spark: SparkSession, data_dir: str, day_hits: DataFrame | None = None) -> DataFrame:
+def browser_days(spark: SparkSession, data_dir: str, day_hits: DataFrame | None = None,
+                 first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Distinct (user_id, browser_type, day) of signed-in hits on known devices.
 
     ``day_hits`` (columns user_id, device_id, day) replaces the raw hits, for
     callers that already hold a parsed day of hits.
     """
-    h = day_hits if day_hits is not None else hits(spark, data_dir)
+    h = day_hits if day_hits is not None else hits(spark, data_dir, first, last)
     visits = (h.where(F.col("user_id").isNotNull() & F.col("day").isNotNull()
                       & F.col("device_id").isNotNull())
               .select("user_id", "device_id", "day").distinct())
@@ -65,11 +74,11 @@ def browser_days(spark: SparkSession, data_dir: str, day_hits: DataFrame | None
 
 
 def _user_lists(spark, data_dir, start=MONTH_START, end=MONTH_END):
-    return activity_lists(user_days(spark, data_dir), USER, "day", start, end)
+    return activity_lists(user_days(spark, data_dir, start, end), USER, "day", start, end)
 
 
 def _browser_lists(spark, data_dir, start=MONTH_START, end=MONTH_END):
-    return activity_lists(browser_days(spark, data_dir), USER_BROWSER, "day", start, end)
+    return activity_lists(browser_days(spark, data_dir, None, start, end), USER_BROWSER, "day", start, end)
 
 
 # Activity date lists ---------------------------------------------------------
@@ -105,10 +114,10 @@ def _datelist_step_job(spark, path, lists_fn, active_today: DataFrame, keys, lis
     prior = None
     if prev_day >= MONTH_START:
         if not has_partition(spark, path, "date", prev_day):
-            overwrite_partitions(datelist_snapshot(lists_fn(), keys, prev_day, list_col), path, "date")
+            overwrite_partition(datelist_snapshot(lists_fn(), keys, prev_day, list_col), path, "date", prev_day)
         prior = spark.read.parquet(path).where(F.col("date") == F.lit(prev_day))
     step = datelist_step(prior, active_today, keys, day, list_col)
-    overwrite_partitions(step, path, "date")
+    overwrite_partition(step, path, "date", day)
     return spark.read.parquet(path).where(F.col("date") == F.lit(day)).select(*keys, list_col, "date")
 
 
@@ -120,7 +129,7 @@ def users_cumulated_step(spark: SparkSession, data_dir: str, day: dt.date = STEP
     parsed hits, e.g. a pruned read of the loaded day partition.
     """
     path = f"{root or work_root(spark, 'users_cumulated')}/users_cumulated"
-    source = day_hits if day_hits is not None else user_days(spark, data_dir)
+    source = day_hits if day_hits is not None else user_days(spark, data_dir, day, day)
     today = source.where(F.col("user_id").isNotNull() & (F.col("day") == F.lit(day))).select(*USER)
     return _datelist_step_job(spark, path, lambda: _user_lists(spark, data_dir, MONTH_START, day),
                               today, USER, "dates_active", day)
@@ -131,7 +140,7 @@ def user_devices_cumulated_step(spark: SparkSession, data_dir: str, day: dt.date
     """Advance ``user_devices_cumulated`` by one day (``day_hits`` as in
     :func:`users_cumulated_step`)."""
     path = f"{root or work_root(spark, 'user_devices_cumulated')}/user_devices_cumulated"
-    today = (browser_days(spark, data_dir, day_hits).where(F.col("day") == F.lit(day))
+    today = (browser_days(spark, data_dir, day_hits, day, day).where(F.col("day") == F.lit(day))
              .select(*USER_BROWSER))
     return _datelist_step_job(spark, path, lambda: _browser_lists(spark, data_dir, MONTH_START, day),
                               today, USER_BROWSER, "device_activity_datelist", day)
@@ -194,7 +203,7 @@ def dau_wau_mau(spark: SparkSession, data_dir: str, start: dt.date = MONTH_START
     """Daily, 7-day and 30-day distinct active users for each day of the
     range; earlier activity counts toward the trailing windows."""
     history_start = start - dt.timedelta(days=29)  # the longest window reaches back 29 days
-    lists = activity_lists(user_days(spark, data_dir), USER, "day", history_start, end)
+    lists = activity_lists(user_days(spark, data_dir, start, end), USER, "day", history_start, end)
     return rolling_active_counts(lists, spark, start, end, {"dau": 1, "wau": 7, "mau": 30})
 
 
@@ -238,8 +247,8 @@ def approx_monthly_users_by_browser(spark: SparkSession, data_dir: str) -> DataF
 
 # Monthly metric arrays ---------------------------------------------------------
 
-def _site_daily(spark, data_dir):
-    return daily_counts(user_days(spark, data_dir), USER, "day")
+def _site_daily(spark, data_dir, first=MONTH_START, last=MONTH_END):
+    return daily_counts(user_days(spark, data_dir, first, last), USER, "day")
 
 
 def build_metric_arrays(spark: SparkSession, data_dir: str, through: dt.date = MONTH_END) -> DataFrame:
@@ -269,10 +278,10 @@ def array_metrics_step(spark: SparkSession, data_dir: str, day: dt.date = STEP_D
     table = f"{root or work_root(spark, 'array_metrics')}/array_metrics/month_start={month.isoformat()}"
     prior = read_current(spark, table)
     if prior is None and day > month:
-        seed = metric_arrays(_site_daily(spark, data_dir), USER, "day", "hits", month,
+        seed = metric_arrays(_site_daily(spark, data_dir, month, day), USER, "day", "hits", month,
                              day - dt.timedelta(days=1), SITE_HITS).select(*METRIC_COLUMNS)
         prior = commit_version(spark, table, seed, note=f"seed through {day - dt.timedelta(days=1)}")
-    source = day_hits.select("user_id", "day") if day_hits is not None else user_days(spark, data_dir)
+    source = day_hits.select("user_id", "day") if day_hits is not None else user_days(spark, data_dir, day, day)
     today = daily_counts(source.where(F.col("day") == F.lit(day)), USER, "day")
     merged = metric_array_step(prior, today, USER, "hits", day, month, SITE_HITS)
     out = commit_version(spark, table, merged.select(*METRIC_COLUMNS), note=f"day {day}")
@@ -315,7 +324,8 @@ def web_events_load(spark: SparkSession, data_dir: str, root: str | None = None)
     written = spark.read.parquet(f"{root}/web_events")
     n_written = written.count()
     n_quarantined = spark.read.parquet(f"{root}/quarantine").count()
-    spark.createDataFrame([(n_written + n_quarantined, n_written, n_quarantined)],
+    # the input's own count, from its file footers, shows a lost row
+    spark.createDataFrame([(events.count(), n_written, n_quarantined)],
                           "read long, written long, quarantined long") \
         .write.mode("overwrite").json(f"{root}/_report")
     return written.select(*columns)

@@ -24,7 +24,8 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +39,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str | list[str]
        .parquet(path))
 
 
+def overwrite_partition(df: DataFrame, path: str, column: str, value) -> None:
+    """Write ``df`` as the whole partition ``column = value`` of the table at
+    ``path``.  Unlike :func:`overwrite_partitions` it also replaces the
+    partition when ``df`` is empty, so a rerun without rows keeps no old ones."""
+    (df.where(F.col(column) == F.lit(value)).drop(column)
+       .write.mode("overwrite").parquet(f"{path}/{column}={value}"))
+
+
 def read_partition(spark: SparkSession, path: str, column: str, value) -> DataFrame:
     """Read one partition of a table written by :func:`overwrite_partitions`.
 
@@ -55,11 +64,15 @@ def has_partition(spark: SparkSession, path: str, column: str, value) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there are data files at ``path``.  Any other read error is raised:
+    a damaged table is not a missing one."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def _log_path(root: str) -> str:
@@ -70,15 +83,17 @@ LOG_SCHEMA = ("version long, parts array<struct<path:string,kind:string>>, schem
               "period int, note string")
 
 
-def current_version(spark: SparkSession, root: str) -> dict | None:
-    """The latest committed version of a versioned table, or None.
+def current_version(spark: SparkSession, root: str, period: int | None = None) -> dict | None:
+    """The latest committed version of a versioned table (with ``period``, the
+    latest one built for it), or None.
 
     A version lists the folders (parts) that make up the table, each with a
     kind, plus the table's schema and the period it was built for.
     """
     if not table_exists(spark, _log_path(root)):
         return None
-    row = (spark.read.schema(LOG_SCHEMA).parquet(_log_path(root))
+    log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(root))
+    row = ((log if period is None else log.where(F.col("period") == period))
            .orderBy(F.col("version").desc()).limit(1).collect())
     if not row:
         return None
@@ -101,13 +116,13 @@ def read_current(spark: SparkSession, root: str, kinds: list[str] | None = None)
     return None if latest is None else read_version(spark, latest, kinds)
 
 
-def commit_parts(spark: SparkSession, root: str, df: DataFrame, kind_col: str | None = None,
+def commit_parts(spark: SparkSession, root: str, df: DataFrame, kind_col: str | None = None, kinds: list[str] = (),
                  keep: list[dict] = (), period: int | None = None, note: str = "") -> dict:
     """Write ``df`` as new parts of the table at ``root`` and switch to a
     version made of those parts plus the ``keep`` parts of earlier versions.
 
-    With ``kind_col`` the rows are split by that column into one part per
-    value (one write); without it ``df`` is a single part of kind ``all``.
+    With ``kind_col`` the rows are split by that column into one part for each
+    of ``kinds`` that has rows (one write); without it ``df`` is a single part of kind ``all``.
     The data is written first; the version-log row that makes it current is
     appended only after the write succeeded, so readers never see a partial
     version and parts that are kept are never rewritten.
@@ -116,9 +131,10 @@ def commit_parts(spark: SparkSession, root: str, df: DataFrame, kind_col: str |
     path = f"{root.rstrip('/')}/v_{version}_{uuid.uuid4().hex[:8]}"
     data_cols = [c for c in df.columns if c != kind_col]
     if kind_col:
-        df.write.mode("overwrite").partitionBy(kind_col).parquet(path)
-        kinds = [r[0] for r in spark.read.parquet(path).select(kind_col).distinct().collect()]
-        new_parts = [{"path": f"{path}/{kind_col}={k}", "kind": k} for k in kinds]
+        seen = Observation()
+        df.observe(seen, *[F.count_if(F.col(kind_col) == k).alias(k) for k in kinds]) \
+            .write.mode("overwrite").partitionBy(kind_col).parquet(path)
+        new_parts = [{"path": f"{path}/{kind_col}={k}", "kind": k} for k in kinds if seen.get[k]]
     else:
         df.write.mode("overwrite").parquet(path)
         new_parts = [{"path": path, "kind": "all"}]

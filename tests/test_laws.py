@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import shutil
 from collections import defaultdict, deque
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -288,3 +289,71 @@ def test_streams_over_two_arrivals_equal_batch(spark, tmp_path):
     assert ok, (list(a)[:3], list(b)[:3])
     ok, a, b = rows_equal(arrays.collect(), duck_rows(web.ARRAY_METRICS_BACKFILL_SQL, d))
     assert ok, (list(a)[:3], list(b)[:3])
+
+
+def _land(rows, folder, name):
+    """Add ``rows`` to a table stored as a folder of files."""
+    rows.coalesce(1).write.mode("append").parquet(str(folder / name))
+
+
+def test_hit_streams_keep_hits_after_a_far_future_one(spark, tmp_path):
+    """The hits, made up for this test, arrive in a folder table: one dated 2099
+    first, then ordinary ones, then one ten days late after a restart."""
+    schema = "url string, referrer string, user_id decimal(20,0), device_id decimal(20,0), host string, event_time string"
+
+    def hit(user, time):
+        return ("/", None, user, 1, "a.example", time)
+
+    landing = tmp_path / "landing"
+    _land(spark.createDataFrame([("1", "Firefox")], "device_id string, browser_type string").selectExpr(
+        "cast(device_id as decimal(20,0)) device_id", "browser_type", "1 browser_version_major",
+        "1 browser_version_minor", "1 browser_version_patch", "'d' device_type", "'1' device_version_major",
+        "'o' os_type", "'1' os_version_major"), landing, "devices.parquet")
+    arrivals = [[hit(1, "2099-01-01 00:00:00")], [hit(1, "2023-01-20 10:00:00"), hit(2, "2023-01-20 10:30:00")],
+                [hit(3, "2023-01-10 09:00:00"), hit(1, "2023-01-20 10:59:59")]]
+    jobs = [streams.stream_daily_active_users, streams.stream_hourly_hits_by_host,
+            streams.stream_user_devices_datelist, streams.stream_array_metrics]
+    for rows in arrivals:
+        _land(spark.createDataFrame([(*r[:2], Decimal(r[2]), Decimal(r[3]), *r[4:]) for r in rows], schema),
+              landing, "web_events.parquet")
+        got = [job(spark, str(landing), root=str(tmp_path / job.__name__)).collect() for job in jobs]
+    days, hours, lists, arrays = got
+    assert sorted((str(r["day"]), r["users"]) for r in days) == [
+        ("2023-01-10", 1), ("2023-01-20", 2), ("2099-01-01", 1)]
+    assert sorted((str(r["window_start"]), r["hits"]) for r in hours)[:2] == [
+        ("2023-01-10 09:00:00", 1), ("2023-01-20 10:00:00", 3)]
+    assert {int(r["user_id"]): len(r["device_activity_datelist"]) for r in lists} == {1: 1, 2: 1, 3: 1}
+    assert {int(r["user_id"]): sum(r["metric_array"]) for r in arrays} == {1: 2.0, 2: 1.0, 3: 1.0}
+
+
+def test_merges_and_empty_periods_can_be_repeated(spark, tmp_path):
+    d = data_dir("sf0.01")
+    for job in (players.player_scd2_merge, actors.actor_scd2_merge):
+        root = str(tmp_path / job.__name__)
+        assert _rows(job(spark, d, root=root)) == _rows(job(spark, d, root=root))
+    for _ in range(2):
+        assert games.fct_game_details_season_load(spark, d, 1950, root=str(tmp_path / "fact")).count() == 0
+        report = daily.daily_events_refresh(spark, d, dt.date(2024, 5, 1), root=str(tmp_path / "daily")).collect()
+        assert {r["table_name"]: r["rows"] for r in report}["web_events"] == 0
+
+
+def test_a_damaged_version_log_is_an_error_and_not_a_missing_table(spark, tmp_path):
+    from dimforge.sources.storage import commit_version, current_version
+    table = str(tmp_path / "table")
+    commit_version(spark, table, spark.range(3))
+    for file in (tmp_path / "table" / "_versions").glob("*.parquet"):
+        file.write_bytes(b"damaged on purpose by this test")
+    with pytest.raises(Exception, match="(?i)parquet|file"):
+        current_version(spark, table)
+
+
+def test_long_chains_form_one_component(spark):
+    from dimforge.operators.graph import connected_components
+    chain = spark.range(250).selectExpr("id as g", "explode(array(id, id + 1)) as m")
+    got = connected_components(chain, "m", ["g"])
+    assert got.count() == 251 and got.where("component_id <> 0").count() == 0
+
+
+def test_one_day_of_hits_is_filtered_by_the_file_scan(spark):
+    text = web.user_days(spark, data_dir("sf0.01"), web.STEP_DAY, web.STEP_DAY)._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(event_time,2023-01-10)" in text and "LessThan(event_time,2023-01-11)" in text

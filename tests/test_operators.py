@@ -293,8 +293,8 @@ def _brute_shared_pairs(rows, min_groups):
                   for (a, b), (gs, vs) in stats.items() if len(gs) >= min_groups)
 
 
-@pytest.mark.parametrize("large_group", [1, 2, 3, 1000])
-def test_shared_group_pairs_match_brute_force_for_any_large_group_cut(spark, large_group):
+@pytest.mark.parametrize("block", [1, 3, 256])
+def test_shared_group_pairs_match_brute_force_for_any_block_size(spark, block):
     import random
     from dimforge.operators.graph import shared_group_pairs
     rnd = random.Random(7)
@@ -304,16 +304,16 @@ def test_shared_group_pairs_match_brute_force_for_any_large_group_cut(spark, lar
     rows += rows[:10] + [(1, "m01", 1990), (1, "m01", 2030), (None, "m02", 2000), (2, None, 2000)]
     df = spark.createDataFrame(rows, "g int, m string, v int")
     for min_groups in (2, 3):
-        got = sorted(tuple(r) for r in shared_group_pairs(df, "g", "m", "v", min_groups, large_group).collect())
+        got = sorted(tuple(r) for r in shared_group_pairs(df, "g", "m", "v", min_groups, block).collect())
         assert got == _brute_shared_pairs(rows, min_groups)
 
 
-def test_shared_group_pairs_do_not_pair_a_large_group_alone(spark):
+def test_members_of_one_shared_group_are_no_pair(spark):
     from dimforge.operators.graph import shared_group_pairs
     # one group of 50 members and nothing else shared: no pair qualifies
     rows = [(0, f"m{i:02d}", 2000) for i in range(50)] + [(1, "m00", 2001), (1, "m01", 2001)]
     df = spark.createDataFrame(rows, "g int, m string, v int")
-    got = [tuple(r) for r in shared_group_pairs(df, "g", "m", "v", 2, large_group=10).collect()]
+    got = [tuple(r) for r in shared_group_pairs(df, "g", "m", "v", 2, block=10).collect()]
     assert got == [("m00", "m01", 2, 2000, 2001)]
 
 

@@ -41,7 +41,6 @@ BUILDERS = {
     "actor_credits_with_quality_asof": actors.actor_credits_with_quality_asof,
     "player_scd2_change_labels": players.player_scd2_change_labels,
     "actor_scd2_expand": actors.actor_scd2_expand,
-    "actor_costar_pairs_large_films": lambda spark, d: actors.actor_costar_pairs(spark, d, large_film=3),
     "actor_film_quality_transitions": actors.actor_film_quality_transitions,
     "user_devices_cumulated_retention": web.user_devices_cumulated_retention,
 }
