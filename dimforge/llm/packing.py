@@ -56,7 +56,7 @@ class WordEncoder:
     serves all tasks of a Python worker and is emptied when it holds ``most``.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 600_000):
         self.path, self.most, self.known = path, most, {}
 
     def encode(self, text: str) -> np.ndarray:
