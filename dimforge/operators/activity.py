@@ -97,13 +97,13 @@ def datelist_bits(dates: str | Column, as_of: dt.date | Column, days: int = WIND
     """Pack active days into a bigint: bit (31 - age) for ages 0 .. days - 1,
     so the snapshot day is the leftmost of 32 bits.  A fold over the array,
     with no calendar cross join.  Without ``include_today`` the snapshot day,
-    which may be unfinished, has no bit."""
+    which may be unfinished, has no bit and the day before it is leftmost."""
     ref = as_of if isinstance(as_of, Column) else _d(as_of)
     arr = F.col(dates) if isinstance(dates, str) else dates
 
     def add(acc, x):
         age = F.datediff(ref, x)
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.lit(31) - age).cast("int"))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.lit(31 if include_today else 32) - age).cast("int"))
         return F.when((age >= (0 if include_today else 1)) & (age < days), acc.bitwiseOR(bit)).otherwise(acc)
 
     return F.aggregate(arr, F.lit(0).cast("long"), add)

@@ -159,6 +159,16 @@ def user_activity_bits(spark: SparkSession, data_dir: str, as_of: dt.date = MONT
     return _bits(snap, USER, "dates_active", as_of)
 
 
+def user_activity_bits_before_today(spark: SparkSession, data_dir: str, as_of: dt.date = MONTH_END) -> DataFrame:
+    """Activity of the 30 days before ``as_of`` per user as a text of 32 bits,
+    yesterday first, with flags; the unfinished day ``as_of`` does not count."""
+    snap = datelist_snapshot(_user_lists(spark, data_dir), USER, as_of, "dates_active")
+    bits = datelist_bits("dates_active", as_of, include_today=False)
+    text = F.lpad(F.bin(bits), 32, "0")
+    return snap.select("user_id", text.alias("datelist_bits"), text.contains("1").alias("monthly_active"),
+                       F.substring(text, 1, 7).contains("1").alias("weekly_active"))
+
+
 def user_browser_activity_bits(spark: SparkSession, data_dir: str,
                                as_of: dt.date = MONTH_END) -> DataFrame:
     """Activity bitmap and flags per user and browser as of ``as_of``."""
@@ -393,6 +403,16 @@ FROM u LEFT JOIN b USING ({keys})
 USER_ACTIVITY_BITS_SQL = _bits_sql(_ACTIVE_SQL, "user_id")
 USER_BROWSER_ACTIVITY_BITS_SQL = _bits_sql(_BROWSER_ACTIVE_SQL, "user_id, browser_type")
 
+USER_ACTIVITY_BITS_BEFORE_TODAY_SQL = f"""
+WITH a AS (SELECT DISTINCT user_id, date_diff('day', day, DATE '2023-01-31') AS age FROM ({_HITS_SQL})
+           WHERE user_id IS NOT NULL AND day BETWEEN DATE '2023-01-01' AND DATE '2023-01-31'),
+b AS (SELECT user_id, string_agg(CASE WHEN k IN (SELECT age FROM a x WHERE x.user_id = u.user_id)
+                                      AND k <= 30 THEN '1' ELSE '0' END, '' ORDER BY k) AS bits
+      FROM (SELECT DISTINCT user_id FROM a) u, range(1, 33) r(k) GROUP BY user_id)
+SELECT user_id, bits AS datelist_bits, contains(bits, '1') AS monthly_active,
+       contains(left(bits, 7), '1') AS weekly_active FROM b
+"""
+
 DAILY_ACTIVE_USERS_SQL = f"""
 SELECT day, count(DISTINCT user_id) AS users FROM ({_HITS_SQL})
 WHERE user_id IS NOT NULL AND day IS NOT NULL GROUP BY day
