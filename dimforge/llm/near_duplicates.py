@@ -17,6 +17,7 @@ Equal sets are reduced to one representative first.  Then two searches run:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -54,6 +55,7 @@ def shingle_set(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(mixed)
 
 
+@lru_cache(maxsize=2)
 def _hash_family(count: int) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(20)
     return (rng.integers(1, 2**31, count, np.uint32) * np.uint32(2) + np.uint32(1),
@@ -131,67 +133,100 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
         compare, "a long, b long")
 
 
-def _across_groups(members: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame,
-                   width: int, percent: int, screen: int) -> DataFrame:
-    """Links between documents of different groups that share a bucket.
+def _cells(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Deal the buckets in ``rows`` (``key, node, component``) that hold several
+    groups into cells, and add the columns of ``facts`` to each ``node``.
 
     A bucket's rows of its first group are dealt into blocks, and so are the
     others.  Blocks of others meet all blocks; blocks of the first group never
-    meet each other, so a bucket filled by one large group stays linear.  A
-    pair is compared in the first band it shares, and only while nothing found
-    before joins its groups; so few links are returned, but every group that
-    any link would join is joined.
+    meet each other, so a bucket filled by one large group stays linear.
     """
-    named = members.join(groups, members["node"] == groups["g_node"], "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"))
-    split = named.groupBy("key", "component").count()
+    split = rows.groupBy("key", "component").count()
     sizes = split.join(split.groupBy("key").agg(F.min("component").alias("first"), F.count("*").alias("n"))
                        .where("n > 1"), "key").groupBy("key").agg(
         F.first("first").alias("first"),
         F.ceil(F.sum(F.expr("if(component = first, count, 0)")) / BLOCK).cast("int").alias("n_first"),
         F.ceil(F.sum(F.expr("if(component = first, 0, count)")) / BLOCK).cast("int").alias("n_rest"))
-    open_rows = written(named.join(sizes, "key"), "near-duplicate-open")
-    sets = _shingle_sets(open_rows.select("node"), docs, width)
-    cells = (open_rows.join(classes.select("node", "bands", "signature").join(sets, "node"), "node")
-             .withColumn("lead", F.col("component") == F.col("first"))
-             .withColumn("own", F.pmod(F.xxhash64("node"), F.when(F.col("lead"), F.col("n_first"))
-                                       .otherwise(F.col("n_rest"))).cast("int"))
-             # a cell is (i, j): i a block of the first group or -1 - a block of the rest
-             .withColumn("cell", F.explode(F.expr("""
-                 if(lead, transform(sequence(0, n_rest - 1), r -> struct(own as i, r as j)),
-                    array_union(transform(sequence(0, n_first - 1), f -> struct(f as i, own as j)),
-                                transform(sequence(0, n_rest - 1), r ->
-                                          struct(-1 - least(own, r) as i, greatest(own, r) as j))))""")))
-             .select("key", "cell.i", "cell.j", "node", "component", "lead", "own", "bands", "signature",
-                     "shingles"))
+    return (rows.join(sizes, "key").join(facts, "node")
+            .withColumn("lead", F.col("component") == F.col("first"))
+            .withColumn("own", F.pmod(F.xxhash64("node"), F.when(F.col("lead"), F.col("n_first"))
+                                      .otherwise(F.col("n_rest"))).cast("int"))
+            # a cell is (i, j): i a block of the first group or -1 - a block of the rest
+            .withColumn("cell", F.explode(F.expr("""
+                if(lead, transform(sequence(0, n_rest - 1), r -> struct(own as i, r as j)),
+                   array_union(transform(sequence(0, n_first - 1), f -> struct(f as i, own as j)),
+                               transform(sequence(0, n_rest - 1), r ->
+                                         struct(-1 - least(own, r) as i, greatest(own, r) as j))))""")))
+            .select("key", "cell.i", "cell.j", "node", "component", "lead", "own",
+                    *[c for c in facts.columns if c != "node"])
+            .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j"))
+
+
+def _likely_links(cell: pd.DataFrame, groups_of: np.ndarray, screen: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of a cell, each with the rows of other groups whose signatures are
+    near its own.  A pair turns up only in the first band it shares."""
+    key, i, j = cell["key"].iloc[0], cell["i"].iloc[0], cell["j"].iloc[0]
+    bands = np.stack(cell["bands"].to_numpy())
+    signs = np.frombuffer(b"".join(cell["signature"]), np.uint8).reshape(len(cell), -1)
+    left = right = np.arange(len(cell))
+    if i >= 0:
+        left, right = left[cell["lead"]], right[~cell["lead"]]
+    elif -1 - i != j:
+        left, right = left[cell["own"] == j], right[cell["own"] != j]
+    for x in left:
+        likely = right[((signs[right] == signs[x]).sum(axis=1) >= screen) & (groups_of[right] != groups_of[x])]
+        yield x, likely[bands[x][(bands[likely] == bands[x]).argmax(axis=1)] == key]
+
+
+def _across_groups(members: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame,
+                   width: int, percent: int, screen: int) -> DataFrame:
+    """Links between documents of different groups that share a bucket.
+
+    Cells are searched twice.  The first search has signatures only and names
+    the documents that may have a link; the full shingle sets travel for those
+    alone.  The second one compares pairs only while nothing found before joins
+    their groups; so few links are returned, but every group that any link
+    would join is joined.
+    """
+    def screened(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        named, waiting = ["key", "node", "component"], []
+        for cell in whole_groups(batches, ["key", "i", "j"]):
+            if len(cell) < 2:
+                continue
+            likely = np.zeros(len(cell), bool)
+            for x, partners in _likely_links(cell, cell["component"].to_numpy(), screen):
+                if len(partners):
+                    likely[x] = likely[partners] = True
+            if likely.any():
+                waiting.append(cell[named].to_numpy()[likely])
+            if len(waiting) >= 1000:    # most cells are small: one frame for many
+                yield pd.DataFrame(np.concatenate(waiting), columns=named)
+                waiting = []
+        if waiting:
+            yield pd.DataFrame(np.concatenate(waiting), columns=named)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for cell in whole_groups(batches, ["key", "i", "j"]):
             if len(cell) < 2:
                 continue
-            key, i, j = cell["key"].iloc[0], cell["i"].iloc[0], cell["j"].iloc[0]
             nodes, groups_of = cell["node"].to_numpy(), cell["component"].to_numpy().copy()
-            bands = np.stack(cell["bands"].to_numpy())
-            signs = np.frombuffer(b"".join(cell["signature"]), np.uint8).reshape(len(cell), -1)
             sets = [np.frombuffer(x, np.uint64) for x in cell["shingles"]]
-            left = right = np.arange(len(cell))
-            if i >= 0:
-                left, right = left[cell["lead"]], right[~cell["lead"]]
-            elif -1 - i != j:
-                left, right = left[cell["own"] == j], right[cell["own"] != j]
             found = []
-            for x in left:
-                likely = right[((signs[right] == signs[x]).sum(axis=1) >= screen) & (groups_of[right] != groups_of[x])]
-                shared = bands[likely] == bands[x]
-                for y in likely[bands[x][shared.argmax(axis=1)] == key]:
+            for x, partners in _likely_links(cell, groups_of, screen):
+                for y in partners:
                     if groups_of[x] != groups_of[y] and alike(sets[x], sets[y], percent):
                         groups_of[groups_of == groups_of[y]] = groups_of[x]
                         found.append((nodes[x], nodes[y]))
             if found:
                 yield pd.DataFrame(found, columns=["a", "b"])
 
-    return (cells.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-            .mapInPandas(compare, "a long, b long"))
+    named = members.join(groups, members["node"] == groups["g_node"], "left").select(
+        "key", "node", F.coalesce("component", "node").alias("component"))
+    signatures = classes.select("node", "bands", "signature")
+    likely = written(_cells(named, signatures).mapInPandas(screened, "key long, node long, component long").distinct(),
+                     "near-duplicate-likely")
+    sets = _shingle_sets(likely.select("node"), docs, width)
+    return _cells(likely, signatures.join(sets, "node")).mapInPandas(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = LIKENESS_PERCENT,
