@@ -46,13 +46,15 @@ def shingle_set(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     words = (text or "").encode("utf-8", "replace").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), ">u8").astype(np.uint64)
     width = min(width, len(words))
     mixed = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
-        mixed = (mixed ^ hashes[i:len(hashes) - width + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= hashes[i:len(hashes) - width + 1 + i]
+        mixed *= np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    mixed.sort()
+    return mixed[np.concatenate([[True], mixed[1:] != mixed[:-1]])]
 
 
 @lru_cache(maxsize=2)
