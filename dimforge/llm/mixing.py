@@ -9,6 +9,9 @@ share of used tokens.  All work is on DataFrames.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +24,19 @@ SHARE = 0.6                                            # of all tokens that the
 TOLERANCE = 0.001                                      # largest change of a round that ends the fit
 
 # Words that give a text's topic away, in the corpus's four languages.
-LEGAL = "licen[cs]e|copyright|warranty|lizenz|licencia|droits|garantie"
+LEGAL_WORDS = ("licence", "license", "copyright", "warranty", "lizenz", "licencia", "droits", "garantie")
+TECHNICAL_SIGNS = ("http://", "https://", "{", "}", "<", ">", "=", "##")
+
+
+def _holds_any(text: Column, parts: tuple[str, ...]) -> Column:
+    # plain searches read a long text several times faster than one pattern of alternatives
+    return reduce(or_, [text.contains(part) for part in parts])
 
 
 def topic_of(text: Column) -> Column:
     """A coarse topic from the wording: legal, technical, reference or prose."""
-    return (F.when(text.rlike(f"(?i)({LEGAL})"), "legal")
-            .when(text.rlike("https?://|[{}<>=]|#{2}"), "technical")
+    return (F.when(_holds_any(F.lower(text), LEGAL_WORDS), "legal")
+            .when(_holds_any(text, TECHNICAL_SIGNS), "technical")
             .when(text.rlike("[0-9]{4}"), "reference")
             .otherwise("prose"))
 
@@ -90,9 +99,10 @@ def sampling_decisions(docs: DataFrame, powers: dict[str, float] = POWERS, share
     """``doc_id, source, lang, topic, tokens, probability, sampled`` per document.
 
     Null sources and languages form a value of their own.  Equal rows get equal
-    decisions, and a rerun repeats them.
+    decisions, and a rerun repeats them.  Texts are read once.
     """
-    return with_probability(cell_columns(docs, topic), powers, share).select(
+    rows = written(cell_columns(docs, topic), "mixing-rows")
+    return with_probability(rows, powers, share).select(
         "doc_id", *COLUMNS, "tokens", "probability", (F.col("draw") < F.col("probability")).alias("sampled"))
 
 
