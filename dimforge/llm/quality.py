@@ -1,158 +1,286 @@
 """Quality filter: perplexity under a language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over character 4-grams.
-Characters are mapped to 64 symbols, so there are at most 64^4 n-grams: the
-counts are summed over all trusted text in shards, and the finished table of
-log probabilities has one fixed size (64 MB) whatever the corpus.  It goes to
-every task, which scores its own documents without a shuffle.
-
-A document is rejected when its perplexity is above what trusted documents of
-its language reach, or below it, as endlessly repeated text is.
+The model is an interpolated modified Kneser-Ney model over word 3-grams.  The
+n-grams of all trusted text are counted in shards, so the model grows with the
+text and is never in one place.  Texts are scored in pieces of many documents:
+each piece asks every shard once for the counts of its distinct n-grams.
+
+A document is rejected when its perplexity is above or below what trusted
+documents of its language reach.  Runs of one word can have the perplexity of
+normal text, so a document that repeats its own n-grams more than trusted ones
+do is rejected too.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.common import read_corpus, small_side, written
 
-ORDER, BITS = 4, 6
-GRAMS = 1 << (ORDER * BITS)
-PRIOR_CHARACTERS = 100        # short texts are drawn to their language's mean by so many characters
+ORDER = 3
+PIECE_WORDS = 500_000         # words scored together, besides the last text's
+SHARD_ROWS, LEAST_SHARDS = 500_000, 256
+KNOWN_WORDS = 200_000         # hashes a task remembers
+PRIOR_WORDS = 20              # short texts are drawn to their language's mean by so many words
 QUANTILES = (0.001, 0.999)    # of trusted documents, per language
-SLACK = 0.02                  # in nats a character, beyond the quantiles
-
-
-def _symbol_table() -> np.ndarray:
-    """Symbol of each of the first 1024 code points; 0 marks the start of a text."""
-    table = np.empty(1024, np.uint32)
-    for point in range(1024):
-        char = chr(point)
-        if "a" <= char <= "z":
-            table[point] = 1 + point - ord("a")
-        elif char.isupper():
-            table[point] = 27
-        elif char.isdigit():
-            table[point] = 28
-        elif char == " ":
-            table[point] = 29
-        elif char.isspace():
-            table[point] = 30
-        elif char in ".,;:'\"-()!?":
-            table[point] = 31 + ".,;:'\"-()!?".index(char)
-        elif char.isalpha():
-            table[point] = 42 + point % 16
-        else:
-            table[point] = 58
-    return table
-
-
-SYMBOLS = _symbol_table()
-
-
-def grams(text: str | None) -> np.ndarray:
-    """The 4-gram that ends at each character, as a number."""
-    points = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
-    symbols = np.where(points < 1024, SYMBOLS[np.minimum(points, 1023)], 59 + points % 5)
-    padded = np.concatenate([np.zeros(ORDER - 1, np.uint32), symbols])
-    out = np.zeros(len(symbols), np.uint32)
-    for i in range(ORDER):
-        out = (out << BITS) | padded[i:i + len(symbols)]
-    return out
+SLACK = 0.1                   # in nats a word, and as a share of repeated n-grams, beyond the quantiles
+
+# Scripts written without spaces count each character as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+|[^\w\s]")
+START = np.uint64(0x9E3779B97F4A7C15)      # stands before each text, ORDER - 1 times
+NAMES = [f"w{i}" for i in range(ORDER)]
+
+
+class _Hashes(dict):
+    """Hashes of words; numbers of equal length are one word."""
+
+    def __missing__(self, word: str) -> int:
+        shape = "0" * len(word) if word.isdigit() else word
+        self[word] = value = xxhash.xxh3_64_intdigest(shape.encode("utf-8", "replace"))
+        return value
+
+
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Rows of ``batches``, the word hashes of their texts in one stream, and
+    the number of words of each text."""
+    known, before = _Hashes(), np.full(ORDER - 1, START)
+    for batch in batches:
+        first, parts, sizes = 0, [], []
+        for at, text in enumerate(batch["text"], 1):
+            found = np.fromiter(map(known.__getitem__, WORD.findall(text or "")), np.uint64)
+            parts += [before, found]
+            sizes.append(len(found))
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            if at == len(batch) or sum(sizes) >= PIECE_WORDS:
+                yield batch.iloc[first:at], np.concatenate(parts), np.array(sizes)
+                first, parts, sizes = at, [], []
+
+
+def _owners(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place of a stream the number of its text, and whether a word is there."""
+    lengths = sizes + ORDER - 1
+    owner = np.repeat(np.arange(len(sizes)), lengths)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths) >= ORDER - 1
+
+
+def gram_keys(stream: np.ndarray) -> np.ndarray:
+    """Row ``k`` has the key of the ``k + 1``-gram that ends at each place."""
+    keys = [stream]
+    for _ in range(ORDER - 1):
+        turned = keys[-1] << np.uint64(21) | keys[-1] >> np.uint64(43)
+        keys.append(np.concatenate([stream[:1], turned[:-1] ^ stream[1:]]))
+    return np.stack(keys)
+
+
+def _key(names: list[str]):
+    """The key of ``gram_keys`` from columns of word hashes."""
+    key = F.col(names[0])
+    for name in names[1:]:
+        key = F.shiftleft(key, 21).bitwiseOR(F.shiftrightunsigned(key, 43)).bitwiseXOR(F.col(name))
+    return key
 
 
 def gram_counts(texts: DataFrame) -> DataFrame:
-    """``gram, n`` over the ``text`` column; each task sums its own texts first."""
+    """``w0, w1, w2, n`` over the ``text`` column: word hashes and how often they follow each other."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(GRAMS, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                np.add.at(total, grams(text), 1)
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": seen, "n": total[seen]})
+        for _, stream, sizes in _pieces(batches):
+            places = np.flatnonzero(_owners(sizes)[1])
+            _, first, n = np.unique(gram_keys(stream)[-1][places], return_index=True, return_counts=True)
+            yield pd.DataFrame({name: stream[places[first] - ORDER + 1 + i].view(np.int64)
+                                for i, name in enumerate(NAMES)} | {"n": n})
+
+    return texts.select(F.col("text").cast("string")).mapInPandas(
+        count, ", ".join(f"{name} long" for name in [*NAMES, "n"])).groupBy(*NAMES).agg(F.sum("n").alias("n"))
 
-    return texts.select(F.col("text").cast("string")).mapInPandas(count, "gram long, n long").groupBy(
-        "gram").agg(F.sum("n").alias("n"))
 
+def discounts(having: dict[int, int]) -> list[float]:
+    """What is taken from counts of 0, 1, 2 and more; ``having`` tells how many
+    n-grams have a count of 1, 2, 3 and 4."""
+    ones, twos, threes, fours = (max(1, having.get(k, 0)) for k in (1, 2, 3, 4))
+    share = ones / (ones + 2 * twos)
+    return [0.0, *np.clip([1 - 2 * share * twos / ones, 2 - 3 * share * threes / twos,
+                           3 - 4 * share * fours / threes], 0, [1, 2, 3]).tolist()]
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log probability of each n-gram's last symbol given the ones before.
 
-    ``counts`` is a dense table of ``2^(6 k)`` counts.  Lower orders count in
-    how many contexts an n-gram occurs.  Each order has three discounts, for
-    counts of one, two and more, and hands what they free to the order below.
+class Model:
+    """Counts of n-grams in shards, and the few numbers that hold for all.
+
+    ``counts`` has ``key, context, n, freed, seen``.  A row with ``context``
+    tells how often anything follows the n-gram and how much the discounts free
+    there; another one how often the n-gram occurs or, below the highest order,
+    after how many words.  ``seen`` is its plain number of occurrences.
     """
-    width = 1 << BITS
-    tables = [counts]
-    while len(tables[0]) > width:
-        tables.insert(0, (tables[0].reshape(width, -1) > 0).sum(axis=0, dtype=np.int32))
-    chance = np.full(width, 1 / width, np.float32)      # of the order below, here none
-    for table in tables:
-        ones, twos, threes, fours = (max(1, int((table == k).sum())) for k in (1, 2, 3, 4))
-        share = ones / (ones + 2 * twos)
-        discounts = np.clip([0, 1 - 2 * share * twos / ones, 2 - 3 * share * threes / twos,
-                             3 - 4 * share * fours / threes], 0, [0, 1, 2, 3])
-        contexts, lower = table.reshape(-1, width), chance.reshape(-1, width)
-        chance = np.empty(contexts.shape, np.float32)
-        for start in range(0, len(contexts), 4096):     # in parts, as the highest order is large
-            part = contexts[start:start + 4096]
-            taken = np.minimum(discounts[np.minimum(part, 3)], part)
-            total = part.sum(axis=1, keepdims=True)
-            freed = np.where(total > 0, taken.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1.0)
-            below = lower[np.arange(start, start + len(part)) % len(lower)]
-            chance[start:start + 4096] = (part - taken) / np.maximum(total, 1) + freed * below
-    return np.log(np.maximum(chance.ravel(), 1e-12))
-
-
-def train(texts: DataFrame) -> np.ndarray:
-    """Log probabilities from all of ``texts``; at most 64^4 counts are collected."""
-    found = written(gram_counts(texts), "quality-counts").toPandas()
-    counts = np.zeros(GRAMS, np.int64)
-    counts[found["gram"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return kneser_ney(counts)
-
-
-def perplexities(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """``doc_id, lang, n_chars, nats``: mean negative log probability a character."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = shared.value
-        for batch in batches:
-            found = [grams(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"], "n_chars": [len(g) for g in found],
-                                "nats": [-float(table[g].mean(dtype=np.float64)) if len(g) else 0.0 for g in found]})
 
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("lang").cast("string"), F.lit("(none)"))
-                       .alias("lang"), F.col("text").cast("string")).mapInPandas(
-        score, "doc_id long, lang string, n_chars long, nats double")
+    def __init__(self, texts: DataFrame):
+        level = written(gram_counts(texts).withColumn("seen", F.col("n")), "quality-counts")
+        self.taken: list[list[float]] = []
+        parts = []
+        for names in (NAMES[i:] for i in range(ORDER)):
+            having = level.where("n <= 4").groupBy("n").count().collect()       # four rows at most
+            taken = discounts({r["n"]: r["count"] for r in having})
+            self.taken.insert(0, taken)
+            freed = F.when(F.col("n") == 1, taken[1]).when(F.col("n") == 2, taken[2]).otherwise(taken[3])
+            sums = [F.sum("n").alias("n"), F.sum(freed).alias("freed"), F.sum("seen").alias("seen")]
+            parts.append(level.select(_key(names).alias("key"), F.lit(False).alias("context"), "n",
+                                      F.lit(0.0).alias("freed"), "seen"))
+            if len(names) > 1:
+                parts.append(level.groupBy(*names[:-1]).agg(*sums).select(
+                    _key(names[:-1]).alias("key"), F.lit(True).alias("context"), "n", "freed", "seen"))
+                level = written(level.groupBy(*names[1:]).agg(F.count("*").alias("n"), F.sum("seen").alias("seen")),
+                                "quality-counts")
+        total = level.agg(*sums, F.count("*").alias("words")).first()
+        self.total, self.freed, self.words = total["n"] or 1, total["freed"] or 1.0, total["words"] + 1
+        self.counts = parts[0]
+        for part in parts[1:]:
+            self.counts = self.counts.unionByName(part)
+        self.counts = written(self.counts, "quality-model")
+
+
+def _asked(stream: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys of a stream by shard, where each shard starts, and the
+    place among them of each n-gram."""
+    keys, where = np.unique(gram_keys(stream).view(np.int64), return_inverse=True)
+    order = np.argsort(keys % shards, kind="stable")
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.arange(len(keys))
+    return keys[order], np.searchsorted((keys % shards)[order], np.arange(shards + 1)), place[
+        where.reshape(ORDER, -1)]
+
+
+def _look_up(counts: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+    """For each row of ``asked``: occurrences of its keys, what follows them,
+    what is freed there, and plain occurrences; 0 where there are none."""
+    tables = []
+    for context in (False, True):
+        part = counts[counts["context"] == context].sort_values("key")
+        tables.append((part["key"].to_numpy(np.int64), part[["n", "freed", "seen"]].to_numpy(np.float32)))
+    out = []
+    for data in asked["keys"]:
+        keys = np.frombuffer(data, np.int64)
+        found = np.zeros((4, len(keys)), np.float32)
+        for (known, values), rows in zip(tables, ([0], [1, 2])):
+            if len(known):
+                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                hit = known[at] == keys
+                for i, row in enumerate(rows):
+                    found[row, hit] = values[at[hit], i]
+                found[3, hit] = np.maximum(found[3, hit], values[at[hit], 2])
+        out.append(found.tobytes())
+    return pd.DataFrame({"piece": asked["piece"], "shard": asked["shard"], "found": out})
+
+
+def log_chances(found: np.ndarray, place: np.ndarray, owner: np.ndarray, held_out: np.ndarray,
+                taken: list[list[float]], total: float, freed: float, words: int) -> np.ndarray:
+    """Log probability of each word of a stream given those before it.
+
+    Texts in ``held_out`` are part of the model.  N-grams that no other text
+    has count as unseen there, so that these texts compare with new ones.
+    """
+    n, follow, free, seen = (row[place] for row in found)
+    mine = held_out[owner]
+    if mine.any():
+        pairs = (owner * found.shape[1] + place)[:, mine]
+        _, where, own = np.unique(pairs, return_inverse=True, return_counts=True)
+        alone = np.zeros(n.shape, bool)
+        alone[:, mine] = own[where.reshape(pairs.shape)] >= seen[:, mine]
+        n[alone] = follow[alone] = 0
+    left = [np.maximum(row - np.array(t)[np.minimum(row, 3).astype(int)], 0) for row, t in zip(n, taken)]
+    chance = (left[0] + freed / words) / total
+    for k in range(1, ORDER):
+        after, handed = np.roll(follow[k - 1], 1), np.roll(free[k - 1], 1)
+        chance = np.where(after > 0, (left[k] + handed * chance) / np.maximum(after, 1), chance)
+    return np.log(np.maximum(chance, 1e-30))
+
+
+def perplexities(docs: DataFrame, model: Model) -> DataFrame:
+    """``doc_id, lang, trusted, n_chars, n_words, nats, n_repeated``: mean
+    negative log probability a word, and how many words end an n-gram that the
+    text had before.  ``docs`` has ``doc_id, lang, text, trusted``."""
+    shards = max(LEAST_SHARDS, model.counts.count() // SHARD_ROWS)
+    taken, total, freed, words = model.taken, model.total, model.freed, model.words
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for number, (rows, stream, sizes) in enumerate(_pieces(batches)):
+            distinct, numbers = np.unique(stream, return_inverse=True)
+            yield pd.DataFrame({
+                "piece": [TaskContext.get().partitionId() << 32 | number], "doc_id": [rows["doc_id"].tolist()],
+                "lang": [rows["lang"].tolist()], "trusted": [rows["trusted"].tolist()],
+                "n_chars": [[len(t or "") for t in rows["text"]]], "n_words": [sizes.tolist()],
+                "words": [distinct.tobytes()], "stream": [numbers.astype(np.int32).tobytes()]})
+
+    def stream_of(row) -> np.ndarray:
+        return np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["stream"], np.int32)]
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, row in batch.iterrows():
+                keys, starts, _ = _asked(stream_of(row), shards)
+                some = np.flatnonzero(np.diff(starts))
+                yield pd.DataFrame({"shard": some, "piece": row["piece"],
+                                    "keys": [keys[starts[s]:starts[s + 1]].tobytes() for s in some]})
+
+    def score(piece: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        row = piece.iloc[0]
+        keys, starts, place = _asked(stream_of(row), shards)
+        found = np.zeros((4, len(keys)), np.float32)
+        for shard, data in zip(answers["shard"], answers["found"]):
+            found[:, starts[shard]:starts[shard + 1]] = np.frombuffer(data, np.float32).reshape(4, -1)
+        sizes = np.array(row["n_words"])
+        owner, is_word = _owners(sizes)
+        logs = log_chances(found, place, owner, np.array(row["trusted"], bool), taken, total, freed, words)
+        sums = np.bincount(owner[is_word], logs[is_word], len(sizes))
+        distinct = np.unique((owner * len(keys) + place[-1])[is_word]) // max(1, len(keys))
+        return pd.DataFrame({"doc_id": row["doc_id"], "lang": row["lang"], "trusted": row["trusted"],
+                             "n_chars": row["n_chars"], "n_words": sizes, "nats": -sums / np.maximum(sizes, 1),
+                             "n_repeated": sizes - np.bincount(distinct, minlength=len(sizes))})
+
+    # ids travel as text, since pandas would turn those beside a null into floating-point numbers
+    pieces = written(docs.select(
+        F.col("doc_id").cast("string"), F.coalesce(F.col("lang").cast("string"), F.lit("(none)")).alias("lang"),
+        F.col("text").cast("string"), "trusted").mapInPandas(
+        cut, "piece long, doc_id array<string>, lang array<string>, trusted array<boolean>, n_chars array<long>, "
+             "n_words array<long>, words binary, stream binary"), "quality-pieces")
+    asked = pieces.select("piece", "words", "stream").mapInPandas(ask, "shard long, piece long, keys binary")
+    answers = model.counts.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard").cogroup(
+        asked.groupBy("shard")).applyInPandas(_look_up, "piece long, shard long, found binary")
+    return pieces.groupBy("piece").cogroup(answers.groupBy("piece")).applyInPandas(
+        score, "doc_id string, lang string, trusted boolean, n_chars long, n_words long, nats double, n_repeated long"
+    ).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def quality_decisions(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, lang, n_chars, perplexity, adjusted, low, high, accepted`` per row.
+    """``doc_id, lang, n_chars, perplexity, adjusted, low, high, repeated, accepted`` per row.
 
     Documents with ``quality = 1`` in ``labels`` are trusted: all of them train
     the model and set the limits.  ``adjusted`` is the log perplexity drawn to
     the language's mean for short texts, so an empty text is never rejected.
+    ``repeated`` is the share of repeated n-grams, drawn to 0 for short texts.
     Languages without trusted text use the limits of all languages together;
     without any trusted text everything is accepted.
     """
     trusted = small_side(written(labels.where("quality = 1").select("doc_id").distinct(), "quality-trusted"))
-    model = train(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"))
-    scored = written(perplexities(docs, model), "quality-scores")
-    examples = scored.join(trusted, "doc_id", "left_semi")
+    marked = docs.select("doc_id", "lang", "text").join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left"
+                                                        ).withColumn("trusted", F.coalesce("trusted", F.lit(False)))
+    model = Model(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"))
+    scored = written(perplexities(marked, model), "quality-scores")
+    examples = scored.where("trusted")
     means = {r["lang"]: r["mean"] for r in examples.rollup("lang").agg(
         F.avg("nats").alias("mean")).collect()}       # one row per language, and one for all
     mean = F.lit(means.pop(None, None) or 0.0)
     for lang, value in means.items():
         mean = F.when(F.col("lang") == lang, value).otherwise(mean)
-    n = F.col("n_chars")
-    adjusted = (F.col("nats") * n + mean * PRIOR_CHARACTERS) / (n + PRIOR_CHARACTERS)
+    n = F.col("n_words")
+    adjusted = (F.col("nats") * n + mean * PRIOR_WORDS) / (n + PRIOR_WORDS)
     limits = examples.withColumn("adjusted", adjusted).rollup("lang").agg(
         F.percentile_approx("adjusted", list(QUANTILES), 10_000).alias("q")).collect()
     low, high = F.lit(float("-inf")), F.lit(float("inf"))
@@ -161,9 +289,13 @@ def quality_decisions(docs: DataFrame, labels: DataFrame) -> DataFrame:
             here = F.lit(True) if r["lang"] is None else F.col("lang") == r["lang"]
             low = F.when(here, r["q"][0] - SLACK).otherwise(low)
             high = F.when(here, r["q"][1] + SLACK).otherwise(high)
+    repeated = F.col("n_repeated") / (n + PRIOR_WORDS)
+    most = examples.agg(F.percentile_approx(repeated, QUANTILES[1], 10_000)).first()[0]
+    most = float("inf") if most is None else most + SLACK
     return scored.withColumn("adjusted", adjusted).select(
         "doc_id", "lang", "n_chars", F.exp("nats").alias("perplexity"), "adjusted", low.alias("low"),
-        high.alias("high"), F.col("adjusted").between(low, high).alias("accepted"))
+        high.alias("high"), repeated.alias("repeated"),
+        (F.col("adjusted").between(low, high) & (repeated <= most)).alias("accepted"))
 
 
 def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -260,9 +260,15 @@ def test_toxicity_on_held_out_documents(spark, nothing):
 
 
 def test_language_model_and_filter(spark, nothing):
-    counts = np.random.default_rng(0).poisson(0.02, quality.GRAMS)
-    chance = np.exp(quality.kneser_ney(counts).astype(float)).reshape(-1, 64)
-    assert chance.sum(axis=1) == pytest.approx(np.ones(len(chance)), abs=1e-3)
+    # after any two words, the chances of all known words and an unknown one add up to 1
+    vocabulary = [f"w{i}" for i in range(30)]
+    model = quality.Model(spark.createDataFrame([(words(40, i, 30),) for i in range(20)], "text string"))
+    for start in ("", "w1 w2", "w3 never", "never never"):
+        ends = spark.createDataFrame([(i, "en", f"{start} {w}".strip(), False) for i, w in enumerate(
+            [*vocabulary, "unknown"])] + [(99, "en", start, False)],
+            "doc_id long, lang string, text string, trusted boolean")
+        nats = {i: r["nats"] * r["n_words"] for i, r in by_id(quality.perplexities(ends, model)).items()}
+        assert sum(np.exp(nats[99] - nats[i]) for i in range(31)) == pytest.approx(1, abs=1e-3)
     good = [(i, words(80, i), "en") for i in range(200)]
     bad = [(500, "#%&$ " * 60, "en"), (501, "ZQX!! " * 60, "xx")]
     odd = [(600, None, None), (601, "", "en")]
@@ -272,3 +278,18 @@ def test_language_model_and_filter(spark, nothing):
     assert not kept & {500, 501} and {600, 601} <= kept and len(kept) >= 198
     assert quality.accepted_documents(docs, labels.where(F.lit(False))).count() == docs.count()
     assert quality.accepted_documents(nothing, labels).count() == 0
+
+
+def test_language_model_knows_word_order_and_all_scripts(spark):
+    def text(seed, letters):
+        rnd = random.Random(seed)
+        return " ".join(f"{letters[rnd.randrange(8)]} {letters[8]} {letters[9]}" for _ in range(30))
+
+    latin, cyrillic = "the of and was his one men sea old it".split(), "и на он она мы вы кот дом был сад".split()
+    good = [(i, text(i, (latin, cyrillic)[i % 2]), ("en", "ru")[i % 2]) for i in range(200)]
+    # made-up poor texts: one common word again and again, and known letters in no known word
+    bad = [(500, "it " * 90, "en"), (501, "old it " * 45, "en"), (502, "сад " * 90, "ru"), (503, "дасы лыбн " * 45, "ru")]
+    docs = spark.createDataFrame([*good, *bad], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(100)], "doc_id long, quality int")
+    kept = {r["doc_id"] for r in quality.accepted_documents(docs, labels).collect()}
+    assert not kept & {500, 501, 502, 503} and len(kept) >= 198
