@@ -32,6 +32,7 @@ KNOWN_WORDS = 200_000         # hashes a task remembers
 PRIOR_WORDS = 20              # short texts are drawn to their language's mean by so many words
 QUANTILES = (0.001, 0.999)    # of trusted documents, per language
 SLACK = 0.1                   # in nats a word, and as a share of repeated n-grams, beyond the quantiles
+FEW = 10                      # trusted documents at which half the spread of all languages is added to the limits
 
 # Scripts written without spaces count each character as a word.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
@@ -265,7 +266,8 @@ def quality_decisions(docs: DataFrame, labels: DataFrame) -> DataFrame:
     the model and set the limits.  ``adjusted`` is the log perplexity drawn to
     the language's mean for short texts, so an empty text is never rejected.
     ``repeated`` is the share of repeated n-grams, drawn to 0 for short texts.
-    Languages without trusted text use the limits of all languages together;
+    The fewer trusted documents a language has, the less their range tells, and
+    the wider its limits are.  Languages without trusted text use the limits of all languages together;
     without any trusted text everything is accepted.
     """
     trusted = small_side(written(labels.where("quality = 1").select("doc_id").distinct(), "quality-trusted"))
@@ -282,13 +284,16 @@ def quality_decisions(docs: DataFrame, labels: DataFrame) -> DataFrame:
     n = F.col("n_words")
     adjusted = (F.col("nats") * n + mean * PRIOR_WORDS) / (n + PRIOR_WORDS)
     limits = examples.withColumn("adjusted", adjusted).rollup("lang").agg(
-        F.percentile_approx("adjusted", list(QUANTILES), 10_000).alias("q")).collect()
-    low, high = F.lit(float("-inf")), F.lit(float("inf"))
+        F.percentile_approx("adjusted", list(QUANTILES), 10_000).alias("q"), F.count("*").alias("n")).collect()
+    low, high, spread = F.lit(float("-inf")), F.lit(float("inf")), 0.0
     for r in sorted(limits, key=lambda r: r["lang"] is not None):   # all languages first
         if r["q"]:
-            here = F.lit(True) if r["lang"] is None else F.col("lang") == r["lang"]
-            low = F.when(here, r["q"][0] - SLACK).otherwise(low)
-            high = F.when(here, r["q"][1] + SLACK).otherwise(high)
+            if r["lang"] is None:
+                here, slack, spread = F.lit(True), SLACK, r["q"][1] - r["q"][0]
+            else:
+                here, slack = F.col("lang") == r["lang"], SLACK + spread * FEW / (FEW + r["n"])
+            low = F.when(here, r["q"][0] - slack).otherwise(low)
+            high = F.when(here, r["q"][1] + slack).otherwise(high)
     repeated = F.col("n_repeated") / (n + PRIOR_WORDS)
     most = examples.agg(F.percentile_approx(repeated, QUANTILES[1], 10_000)).first()[0]
     most = float("inf") if most is None else most + SLACK

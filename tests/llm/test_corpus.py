@@ -293,3 +293,13 @@ def test_language_model_knows_word_order_and_all_scripts(spark):
     labels = spark.createDataFrame([(i, 1) for i in range(100)], "doc_id long, quality int")
     kept = {r["doc_id"] for r in quality.accepted_documents(docs, labels).collect()}
     assert not kept & {500, 501, 502, 503} and len(kept) >= 198
+
+
+def test_languages_with_few_trusted_documents_keep_clean_ones(spark):
+    rnd = random.Random(8)
+    sizes = [rnd.choice((20, 60, 200, 400)) for _ in range(260)]    # small and large vocabularies
+    docs = spark.createDataFrame([(i, words(80, i, size), "en" if i < 200 else None if i < 230 else "fr")
+                                  for i, size in enumerate(sizes)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in [*range(150), 200, *range(230, 235)]], "doc_id long, quality int")
+    kept = {r["doc_id"] for r in quality.accepted_documents(docs, labels).collect()}
+    assert len(kept & set(range(200, 230))) >= 29 and len(kept & set(range(230, 260))) >= 29
