@@ -38,12 +38,18 @@ STOP_WORDS = frozenset(
     "al como con del el ella en entre era es esta este fue ha las lo los más no o para pero por se ser si sin "
     "su sus también una y ya".split())
 
-# Elements whose whole content is dropped unread, and elements that hold no article text.
-UNREAD = "script|style|noscript|template|svg|math|iframe|object|textarea|select|head|canvas|audio|video"
+# Elements whose whole content is dropped unread; without an end tag, those of
+# plain text run to the page's end and the others are empty.
+PLAIN = frozenset("script style textarea iframe".split())
+UNREAD = PLAIN | frozenset("title noscript template svg math object select canvas audio video".split())
+# Drawings and formulas end where one of these begins, unless an element that may hold them is open.
+LEAVES = re.compile(r"<(?:(body|div|p|h[1-6]|ul|ol|dl|table|blockquote|pre|img|br|hr)|foreignobject|desc|title|"
+                    r"annotation-xml|m[inost]|mtext)\b", re.IGNORECASE)
+# Elements that hold no article text.
 OUTSIDE = frozenset("nav footer aside form menu dialog button".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section summary table tbody td "
+    "footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section summary table tbody td "
     "tfoot th thead title tr ul".split())
 CONTAINERS = frozenset(
     "article aside blockquote body button details dialog div dl fieldset figure footer form header li main menu nav "
@@ -55,10 +61,12 @@ MARKS = frozenset(
     "reply replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNREAD})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>?"
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>?"
     r"|<[!?/][^>]*>?", re.IGNORECASE | re.DOTALL)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
+SELF_CLOSED = re.compile(r"(?:^|[\s\"'])/\s*\Z")
+END_TAGS = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in UNREAD}
 
 
 @dataclass
@@ -78,12 +86,27 @@ def _is_outside(tag: str, attributes: str, in_part: bool) -> bool:
         word.lower() in MARKS for value in ATTRIBUTE.findall(attributes) for word in NAME.findall(value))
 
 
+def _unread_end(html: str, tag: str, start: int, unclosed: set[str]) -> int:
+    """Where the content of an ``UNREAD`` element ends that begins at ``start``.
+    ``unclosed`` collects elements without a further end tag, to search once."""
+    closing = None if tag in unclosed else END_TAGS[tag].search(html, start)
+    if not closing:
+        unclosed.add(tag)
+        return len(html) if tag in PLAIN else start
+    if tag in ("svg", "math"):
+        leaves = LEAVES.search(html, start, closing.start())
+        if leaves and leaves[1]:
+            return leaves.start()
+    return closing.end()
+
+
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order; white space inside a block is one space."""
     found: list[Block] = []
     pieces: list[str] = []
     inside: list[tuple[str, bool, int]] = []    # open containers: tag, outside, part
     links, in_link, heading, parts, end = 0, False, False, 0, 0
+    unclosed: set[str] = set()
 
     def close() -> None:
         nonlocal links, pieces
@@ -99,16 +122,19 @@ def blocks(html: str) -> list[Block]:
         if in_link:
             links += len(text.strip())
 
-    for token in TOKEN.finditer(html):
+    while token := TOKEN.search(html, end):
         if token.start() > end:
             read(html[end:token.start()])
         end = token.end()
-        closing, tag, attributes = token[2], (token[3] or "").lower(), token[4] or ""
-        if tag == "a":
+        closing, tag, attributes = token[1], (token[2] or "").lower(), token[3] or ""
+        if tag in UNREAD and not closing:
+            if not SELF_CLOSED.search(attributes):
+                end = _unread_end(html, tag, end, unclosed)
+        elif tag == "a":
             in_link = not closing
         elif tag == "br":
             pieces.append(" ")
-        elif tag in BLOCKS or token[1] and token[1].lower() == "head":
+        elif tag in BLOCKS:
             close()
             in_link = False
             heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6") and not closing

@@ -303,3 +303,15 @@ def test_languages_with_few_trusted_documents_keep_clean_ones(spark):
     labels = spark.createDataFrame([(i, 1) for i in [*range(150), 200, *range(230, 235)]], "doc_id long, quality int")
     kept = {r["doc_id"] for r in quality.accepted_documents(docs, labels).collect()}
     assert len(kept & set(range(200, 230))) >= 29 and len(kept & set(range(230, 260))) >= 29
+
+
+def test_page_text_after_elements_without_end_tags():
+    line = "It was in the year of the flood that they came to the town by the sea."
+    for start in ("<html><head><title>T</title><meta charset=utf-8><body>", "<head><title>T</title>",
+                  "<head><script>var a = '<p>';</script><style>p {}</style><body>", "<head/><body>",
+                  "<body><svg viewBox='0 0 1 1'/>", "<body><svg><path d='M0'/>", "<body><math/>",
+                  "<body><iframe src=/a></iframe><video src=/b>", "<body><svg a='>'/><canvas>",
+                  "<head><noscript><link href=/a></noscript><title>T</title></head>"):
+        assert extraction.main_text(f"{start}<p>{line}</p>") == line, start
+    assert extraction.main_text(f"<p>{line}</p><script>{line}") == line
+    assert extraction.main_text(f"<p>{line}</p><svg><text>{line}</text></svg><p>{line}</p>") == f"{line}\n{line}"
