@@ -34,6 +34,8 @@ BANDS, BAND_ROWS = 32, 4      # a pair at 75 % shares no band once in 190,000 pa
 BLOCK = 256                   # members of a bucket compared at once
 SCREEN_SLACK = 0.2            # five standard errors of the signature's estimate
 
+ROW_KEY = "near_duplicate_key"
+
 SKETCH = "doc_id long, n_shingles long, set_id binary, bands array<long>, signature binary"
 
 
@@ -277,7 +279,24 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, all columns
-    kept.  Rows that repeat the id of a kept document count as copies too."""
-    groups = near_duplicate_groups(docs)
-    dropped = written(groups.where("not kept").select("doc_id").distinct(), "near-duplicate-dropped")
-    return docs.join(small_side(dropped), "doc_id", "left_anti").select(*docs.columns)
+    kept.  Rows that repeat the id of a kept document count as copies too.
+
+    Rows without an id are compared under a hash of their text, above all usual
+    ids, so that a copy with an id is kept before them.  Those without words
+    all stay.
+    """
+    text = F.col("text").cast("string")
+    own = F.xxhash64(text).bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    keyed = docs.withColumn(ROW_KEY, F.coalesce(F.col("doc_id").cast("long"), F.when(
+        text.rlike(r"[^ \t\n\x0B\f\r]"), own)))
+    groups = written(near_duplicate_groups(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(ROW_KEY), "kept"), "near-duplicate-rows")
+    dropped = written(groups.where("not kept").select(ROW_KEY).distinct(), "near-duplicate-dropped")
+    left = keyed.join(small_side(dropped), ROW_KEY, "left_anti")
+    repeated = written(groups.where("kept").groupBy(ROW_KEY).count().where("count > 1").select(ROW_KEY),
+                       "near-duplicate-repeated")
+    if not repeated.isEmpty():      # only these rows are shuffled
+        repeated = small_side(repeated)
+        left = left.join(repeated, ROW_KEY, "left_anti").unionByName(
+            left.join(repeated, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]))
+    return left.select(*docs.columns)

@@ -305,6 +305,16 @@ def test_languages_with_few_trusted_documents_keep_clean_ones(spark):
     assert len(kept & set(range(200, 230))) >= 29 and len(kept & set(range(230, 260))) >= 29
 
 
+def test_one_row_is_kept_of_repeated_and_missing_ids(spark):
+    one, two, three = (words(50, i, 10_000) for i in range(3))
+    rows = [(1, one, "a"), (1, one, "a"), (2, two, "b"), (None, two, "c"), (None, three, "d"), (None, three, "e"),
+            (3, one, "f"), (4, None, "g"), (None, None, "h"), (None, "", "i")]
+    got = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, node string"))
+    assert got.columns == ["doc_id", "text", "node"]
+    kept = sorted((r["node"] for r in got.collect()))
+    assert kept in (["a", "b", x, "g", "h", "i"] for x in "de")
+
+
 def test_page_text_after_elements_without_end_tags():
     line = "It was in the year of the flood that they came to the town by the sea."
     for start in ("<html><head><title>T</title><meta charset=utf-8><body>", "<head><title>T</title>",
