@@ -1,8 +1,8 @@
 """Find and redact personal data: e-mail and IP addresses, cards, phones.
 
 Exact rules find the usual forms.  A character tagger finds forms that no rule
-lists, such as addresses written with words for their signs and phone numbers
-without a country code.  It is trained on labelled spans, reads overlapping
+lists, such as addresses written with words for their signs, phone numbers
+without a country code and cards of fewer than 16 digits.  It is trained on labelled spans, reads overlapping
 windows and its tags are joined over the whole text: each character takes its
 tag from the window in which it stands most centrally.
 """
@@ -38,6 +38,14 @@ WINDOW, STRIDE = 64, 32
 CUE = re.compile(r"[0-9@]|[\[(]at[\])]", re.IGNORECASE)   # every kind holds one of these
 TAGS = 1 + 2 * len(KINDS)        # outside; first and further characters of each kind
 
+# What spans of the tagger must look like: short cards by their issuers' first
+# digits, and phones with an area code, a leading 0 or nine digits in groups.
+SHORT_CARD = re.compile(r"4[0-9]{12}|3(?:0[0-5]|[689][0-9])[0-9]{11}|3[47][0-9]{13}")
+NATIONAL = re.compile(
+    r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}"
+    r"|(?![0-9]{2}([./-])[0-9]{2}\1[0-9]{4})(?:\(0[0-9]{1,4}\) ?|0[0-9]{1,4}(?: ?[/-] ?|[ .]))[0-9]{2,8}(?:[ .-][0-9]{2,5}){0,3}"
+    r"|[6-9][0-9]{2} [0-9]{3} [0-9]{3}|[6-9][0-9]{2}(?: [0-9]{2}){3}|[89][0-9] [0-9]{3} [0-9]{2} [0-9]{2}")
+
 
 def luhn(digits: str) -> bool:
     """Whether a card number's check digit is right."""
@@ -80,10 +88,10 @@ def rule_spans(text: str) -> list[Span]:
 
 def symbols(text: str) -> np.ndarray:
     """Small numbers for characters: ASCII signs, and one for everything else.
-    All digits but none of the signs share a number; 0 is padding."""
+    The digits 1 to 9 but none of the signs share a number; 0 is padding."""
     points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     out = np.where(points < 127, np.maximum(points, 31) - 30, 97).astype(np.int64)
-    out[(points >= 48) & (points <= 57)] = 18
+    out[(points >= 49) & (points <= 57)] = 19
     return out
 
 
@@ -111,15 +119,27 @@ def labelled_windows(count: int, seed: int = 11) -> tuple[np.ndarray, np.ndarray
                 "com", "org", "example", "net")
         if kind == 1:
             return ".".join(str(x) for x in rng.integers(0, 256, 4))
+        if kind == 2 and rng.integers(2):
+            gap = pick("", " ", "-")
+            return pick(number(13), gap.join((number(4), number(6), number(4))),
+                        gap.join((number(4), number(6), number(5))))
         if kind == 2:
             return pick("", " ", "-").join(number(4) for _ in range(4))
+        if rng.integers(2):
+            gap, area = pick(" ", " ", ".", "-"), "0" + number(rng.integers(1, 5))
+            return pick(pick(area + pick(" ", "/", "-", " / "), f"({area}) ") + number(rng.integers(6, 9)),
+                        pick(area + pick(" ", "/"), f"({area}) ") + number(3) + " " + number(rng.integers(3, 6)),
+                        gap.join(("0" + number(1), *(number(2) for _ in range(4)))),
+                        pick(*"6789") + " ".join((number(2), number(3), number(3))),
+                        pick(*"6789") + " ".join((number(2), number(2), number(2), number(2))),
+                        pick(*"89") + " ".join((number(1), number(3), number(2), number(2))))
         area, gap = number(3), pick("-", " ", ".")
         return pick("+" + number(rng.integers(1, 3)) + " ", "", "") + pick(f"({area}) ", area + gap) + number(
             3) + gap + number(4)
 
     def look_alike() -> str:
         return pick(f"{rng.integers(1900, 2100)}-{number(2)}-{number(2)}", f"{number(2)}.{number(2)}.{number(4)}",
-                    number(rng.integers(1, 15)), f"{number(2)},{number(3)}.{number(2)}", f"v{number(1)}.{number(2)}",
+                    number(rng.integers(1, 13)), f"{number(2)},{number(3)}.{number(2)}", f"v{number(1)}.{number(2)}",
                     "".join(pick(*"0123456789ABCDEF") for _ in range(32)), f"@{name()}", f"{number(1)} at {number(2)}")
 
     windows, tags = np.zeros((count, WINDOW), np.int64), np.zeros((count, WINDOW), np.int64)
@@ -149,9 +169,11 @@ def _plausible(kind: int, text: str) -> bool:
     digits = len(_digits(text))
     if kind == 0:
         return bool(re.fullmatch(r"[\w.%+-]+ ?(?:@|[\[(]at[\])]) ?[\w-]+(?: ?(?:\.|[\[(]dot[\])]) ?[\w-]+)+", text, re.I))
+    if kind == 2:
+        return bool(SHORT_CARD.fullmatch(_digits(text))) and luhn(_digits(text))
     if kind == 3:
-        return bool(re.fullmatch(r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}", text)) and digits == 10
-    return False     # the rules define addresses and cards completely
+        return bool(NATIONAL.fullmatch(text)) and 8 <= digits <= 12
+    return False     # the rule for IP addresses leaves none out
 
 
 def tagged_spans(texts: list[str], model: sequence_tagger.Model) -> list[list[Span]]:
@@ -184,7 +206,8 @@ def tagged_spans(texts: list[str], model: sequence_tagger.Model) -> list[list[Sp
         for at in [*sorted(here), len(texts[row]) + 2]:
             tag = here.get(at, 0)
             if open_kind >= 0 and (at != last + 1 or tag != 2 + 2 * open_kind):
-                if _plausible(open_kind, texts[row][first:last + 1]):
+                around = texts[row][max(0, first - 1):first] + texts[row][last + 1:last + 2]
+                if _plausible(open_kind, texts[row][first:last + 1]) and not (open_kind > 1 and re.search("[0-9]", around)):
                     found[row].append((open_kind, first, last + 1))
                 open_kind = -1
             if tag % 2:

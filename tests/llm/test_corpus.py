@@ -325,3 +325,26 @@ def test_page_text_after_elements_without_end_tags():
         assert extraction.main_text(f"{start}<p>{line}</p>") == line, start
     assert extraction.main_text(f"<p>{line}</p><script>{line}") == line
     assert extraction.main_text(f"<p>{line}</p><svg><text>{line}</text></svg><p>{line}</p>") == f"{line}\n{line}"
+
+
+def test_tagger_finds_national_phones_and_short_cards():
+    # made-up numbers; the cards are the usual ones for trying out payments
+    model, rnd = personal_data.trained_tagger(), random.Random(12)
+
+    def digits(form):
+        return "".join(str(rnd.randrange(10)) if c == "#" else c for c in form)
+
+    def found(inner):
+        texts = [f"der Text nennt {x} und sagt mehr dazu" for x in inner]
+        return [[(personal_data.KINDS[k], t[a:b]) for k, a, b in spans]
+                for t, (_, spans) in zip(texts, personal_data.all_spans(texts, model))]
+
+    phones = [digits(f) for f in ("030 #######", "01 ## ## ## ##", "0171/#######", "(089) ######", "6## ### ###",
+                                  "91 ### ## ##") for _ in range(20)]
+    cards = ["378282246310005", "3782 822463 10005", "30569309025904", "4222222222222"] * 5
+    others = [digits(f) for f in ("2#.0#.20##", "20##-0#-1#", "17###########", "##,###.##", "v#.##.#", "#### ####",
+                                  "0#.0#.20##", "############", "378282246310006") for _ in range(20)]
+    hits = sum(got == [("phone", x)] for got, x in zip(found(phones), phones))
+    hits += sum(got == [("card", x)] for got, x in zip(found(cards), cards))
+    wrong = sum(map(len, found(others)))
+    assert hits >= 0.9 * len(phones + cards) and wrong <= 0.02 * len(others)
