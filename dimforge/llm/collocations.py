@@ -27,7 +27,7 @@ LONGEST = 4                  # words of a phrase
 MARKS = 28                   # the bit table has 2 ** MARKS bits: 32 MB
 SHARD_BYTES = 16_000_000     # text whose n-grams one shard counts
 PARTS = 500_000              # phrases that may be sent to every task
-BLOCK = 2_000_000            # characters that are hashed at once
+BLOCK = 1_000_000            # characters that are hashed at once
 BASE = 0x9E3779B97F4A7C15    # odd, so it has an inverse modulo 2 ** 64
 INVERSE = pow(BASE, -1, 1 << 64)
 BLANKS, BREAKS = b" \t", b".,;:!?\n\v\f\r"
