@@ -213,7 +213,7 @@ def dau_wau_mau(spark: SparkSession, data_dir: str, start: dt.date = MONTH_START
     """Daily, 7-day and 30-day distinct active users for each day of the
     range; earlier activity counts toward the trailing windows."""
     history_start = start - dt.timedelta(days=29)  # the longest window reaches back 29 days
-    lists = activity_lists(user_days(spark, data_dir, start, end), USER, "day", history_start, end)
+    lists = activity_lists(user_days(spark, data_dir, history_start, end), USER, "day", history_start, end)
     return rolling_active_counts(lists, spark, start, end, {"dau": 1, "wau": 7, "mau": 30})
 
 

@@ -1,6 +1,8 @@
 """The work folder falls back to a registered local checkpoint folder only
 when the session names none."""
 
+import pytest
+
 from dimforge.session import checkpoint_root, work_root
 
 
@@ -13,8 +15,8 @@ class _Conf:
 
 
 class _Context:
-    def __init__(self):
-        self.dir = None
+    def __init__(self, master):
+        self.dir, self.master = None, master
 
     def getCheckpointDir(self):
         return self.dir
@@ -24,9 +26,9 @@ class _Context:
 
 
 class _Session:
-    def __init__(self, value):
+    def __init__(self, value, master="local[2]"):
         self.conf = _Conf(value)
-        self.sparkContext = _Context()
+        self.sparkContext = _Context(master)
 
 
 def test_named_folder_is_used_and_registered():
@@ -41,3 +43,8 @@ def test_unnamed_folder_falls_back_without_changing_the_setting():
     root = checkpoint_root(s)
     assert root and s.sparkContext.dir == root
     assert s.conf.value is None
+
+
+def test_cluster_without_a_shared_folder_is_refused():
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(_Session(None, "spark://cluster:7077"))
