@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from dimforge.functions.columns import ABSENCE_TOKENS, clock_minutes, contains_token
 from dimforge.operators.checks import record_key_check
 from dimforge.operators.facts import dedup_by_key, dedup_exact
+from dimforge.operators.network import passed_strength
 from dimforge.operators.ranking import longest_run, top_k_with_ties
 from dimforge.plans.common import raw
-from dimforge.session import work_root
+from dimforge.session import checkpoint_root, work_root
 from dimforge.sources.storage import overwrite_partition
 
 BOX_KEY = ["game_id", "team_id", "player_id"]
@@ -159,6 +160,27 @@ def team_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("wins") / (F.col("wins") + F.col("losses"))).alias("win_pct")))
 
 
+def team_strength_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams rated by whom they beat: a team passes 85 % of its strength to the
+    winners of the games it lost, in equal parts a game, and a team that never
+    lost to all teams of the season.  Within 0.01 % of the exact solution."""
+    checkpoint_root(spark)
+    games = unique_games(spark, data_dir, ["game_id", "season", "home_team_id", "visitor_team_id", "home_team_wins"])
+    home_won = F.col("home_team_wins") == 1
+    results = games.where(F.col("home_team_wins").isNotNull()).select(
+        "season", F.when(home_won, F.col("home_team_id")).otherwise(F.col("visitor_team_id")).alias("winner"),
+        F.when(home_won, F.col("visitor_team_id")).otherwise(F.col("home_team_id")).alias("loser"))
+    pairs = results.groupBy("season", "winner", "loser").agg(F.count(F.lit(1)).alias("games")).checkpoint()
+    teams = pairs.select("season", "games", F.explode(F.array(
+        F.struct(F.col("winner").alias("team_id"), F.col("games").alias("wins"), F.lit(0).alias("losses")),
+        F.struct(F.col("loser").alias("team_id"), F.lit(0).alias("wins"), F.col("games").alias("losses")))).alias("t")).groupBy(
+        "season", "t.team_id").agg(F.sum("t.wins").alias("wins"), F.sum("t.losses").alias("losses")).checkpoint()
+    shares = pairs.join(teams.withColumnRenamed("team_id", "loser"), ["season", "loser"]).select(
+        "season", F.col("loser").alias("source"), F.col("winner").alias("target"), (F.col("games") / F.col("losses")).alias("weight"))
+    strength = passed_strength(teams, shares, "season", "team_id")
+    return strength.join(teams, ["season", "team_id"]).select("season", "team_id", "wins", "strength")
+
+
 def team_season_point_differential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points scored and allowed per team and season from final scores, with
     the differential per game.  Each game counts once; games without both

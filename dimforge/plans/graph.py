@@ -16,10 +16,15 @@ from dimforge.operators.graph import (EDGE_COLUMNS, VERTEX_COLUMNS, connected_co
                                       edge_property_agg, edges, group_distances, membership_counts,
                                       opposing_pairs, pair_counts, vertices)
 from dimforge.operators.checks import record_key_check
+from dimforge.operators.network import triangle_counts
 from dimforge.plans.games import GAME_DETAILS_KEY_DEDUP_SQL, game_details_key_dedup
 from dimforge.plans.common import raw
-from dimforge.session import work_root
-from dimforge.sources.storage import overwrite_partitions
+from dimforge.session import checkpoint_root, work_root
+from dimforge.sources.storage import overwrite_partition, overwrite_partitions
+
+EDGE_KEY = [c for c in EDGE_COLUMNS if c != "properties"]
+VERTEX_KINDS = ("game", "player", "team")
+EDGE_KINDS = ("plays_in", "plays_on", "shares_team", "plays_against")
 
 
 def _box(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +125,16 @@ def dangling_endpoints(vertex_df: DataFrame, edge_df: DataFrame) -> DataFrame:
 def graph_plays_in_edges(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Player-to-game edges, written to ``edges``.  Endpoints without a
     vertex (box rows of games missing from ``games``) are written to a
-    ``dangling_endpoints`` report beside the table."""
+    ``dangling_endpoints`` report beside the table, and keys held by more than
+    one edge to ``edges_key_violations``."""
     root = root or work_root(spark, "graph")
     out = _write(spark, plays_in_edges(spark, data_dir), root, "edges", "edge_type", ["plays_in"],
                  EDGE_COLUMNS)
-    verts = game_vertices(spark, data_dir).unionByName(player_vertices(spark, data_dir))
-    dangling_endpoints(verts, out).write.mode("overwrite").parquet(f"{root}/dangling_endpoints")
+    # every player of the box scores has a vertex, so their ids stand for these
+    known = [raw(spark, data_dir, "games").select(F.col("game_id").alias("identifier"), F.lit("game").alias("type")),
+             _box(spark, data_dir).select(F.col("player_id").alias("identifier"), F.lit("player").alias("type"))]
+    dangling_endpoints(known[0].union(known[1]).distinct(), out).write.mode("overwrite").parquet(f"{root}/dangling_endpoints")
+    record_key_check(out, EDGE_KEY, "edges", f"{root}/edges_key_violations")
     return out
 
 
@@ -141,6 +150,83 @@ def graph_plays_on_edges(spark: SparkSession, data_dir: str, root: str | None =
                   EDGE_COLUMNS)
 
 
+def _replace_kinds(df: DataFrame, path: str, part: str, kinds: tuple[str, ...]) -> DataFrame:
+    """Write ``df`` as the only rows of all ``kinds`` and return them; a kind
+    without rows loses those of an earlier run."""
+    overwrite_partitions(df, path, part)
+    empty = set(kinds) - {r[0] for r in df.select(part).distinct().collect()}
+    for kind in sorted(empty):
+        overwrite_partition(df.limit(0), path, part, kind)
+    return df.sparkSession.read.schema(df.schema).parquet(path).where(F.col(part).isin(*kinds))
+
+
+def graph_report(vertex_df: DataFrame, edge_df: DataFrame) -> DataFrame:
+    """Rows, repeated keys and dangling edges of each kind of vertex and edge.
+
+    Rows are counted per key first.  Only endpoints without a vertex are joined
+    back to the edges; they are few, so a vertex with very many edges never
+    meets all of them in one task.
+    """
+    def summary(keyed: DataFrame, table: str, part: str, kinds: tuple[str, ...], dangling) -> DataFrame:
+        counted = keyed.groupBy(F.col(part).alias("kind")).agg(
+            F.sum("rows").alias("row_count"), F.count_if(F.col("rows") > 1).alias("repeated_keys"), dangling.alias("dangling_edges"))
+        all_kinds = keyed.sparkSession.createDataFrame([(k,) for k in kinds], "kind string")
+        return all_kinds.join(counted, "kind", "left").select(F.lit(table).alias("table_name"), "kind", *[
+            F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("row_count", "repeated_keys", "dangling_edges")])
+
+    vertex_keys = vertex_df.groupBy("identifier", "type").agg(F.count(F.lit(1)).alias("rows"))
+    edge_keys = edge_df.groupBy(*EDGE_KEY).agg(F.count(F.lit(1)).alias("rows"))
+    missing = dangling_endpoints(vertex_keys, edge_df).select("identifier", "type").distinct()
+    for role in ("subject", "object"):
+        edge_keys = edge_keys.join(missing.select(F.col("identifier").alias(f"{role}_identifier"), F.col("type").alias(f"{role}_type"),
+                                                  F.lit(True).alias(f"no_{role}")), [f"{role}_identifier", f"{role}_type"], "left")
+    loose = F.sum(F.when(F.col("no_subject") | F.col("no_object"), F.col("rows")))
+    return summary(vertex_keys, "vertices", "type", VERTEX_KINDS, F.lit(0)).union(
+        summary(edge_keys, "edges", "edge_type", EDGE_KINDS, loose))
+
+
+def property_graph_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build all vertices and edges into ``vertices`` and ``edges``, replacing
+    the graph of an earlier run, and report each kind's rows, repeated keys and
+    edges with a missing endpoint.  Such edges stay in the table."""
+    root = root or work_root(spark, "graph")
+    vertex_df = game_vertices(spark, data_dir).union(player_vertices(spark, data_dir)).union(team_vertices(spark, data_dir))
+    edge_df = plays_in_edges(spark, data_dir).union(plays_on_edges(spark, data_dir)).union(player_pair_edges(spark, data_dir))
+    return graph_report(_replace_kinds(vertex_df, f"{root}/vertices", "type", VERTEX_KINDS),
+                        _replace_kinds(edge_df, f"{root}/edges", "edge_type", EDGE_KINDS))
+
+
+def team_scoring_from_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points on the plays_in edges of each team vertex: how many edges have
+    points, their total, mean, least and greatest, and the team's players.
+    Edges are added up per team before they meet the vertices."""
+    points = F.get_json_object("properties", "$.pts").cast("int")
+    scored = (plays_in_edges(spark, data_dir).groupBy(F.get_json_object("properties", "$.team_id").alias("team_identifier"))
+              .agg(F.count_distinct("subject_identifier").alias("players"), F.count(points).alias("scored_edges"),
+                   F.sum(points).alias("total_points"), F.min(points).alias("min_points"), F.max(points).alias("max_points")))
+    teams = team_vertices(spark, data_dir).select(
+        F.col("identifier").alias("team_identifier"), F.get_json_object("properties", "$.nickname").alias("nickname"))
+    count = {c: F.coalesce(c, F.lit(0)).alias(c) for c in ("players", "scored_edges", "total_points")}
+    return teams.join(scored, "team_identifier", "left").select(
+        "team_identifier", "nickname", *count.values(),
+        F.when(F.col("scored_edges") > 0, F.col("total_points") / F.col("scored_edges")).alias("mean_points"), "min_points", "max_points")
+
+
+def teammate_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teammates of each player and how many pairs of them are teammates too:
+    near 1 for players of one fixed circle, low for those who link several."""
+    checkpoint_root(spark)
+    members = _teams_in_games(spark, data_dir).distinct()
+    pairs = (members.select("game_id", "team_id", F.col("player_id").alias("a"))
+             .join(members.select("game_id", "team_id", F.col("player_id").alias("b")), ["game_id", "team_id"])
+             .where("a < b").select("a", "b").distinct().checkpoint())
+    counts = triangle_counts(pairs, "a", "b", "player_id")
+    n = F.coalesce("neighbours", F.lit(0))
+    return members.select("player_id").distinct().join(counts, "player_id", "left").select(
+        "player_id", n.alias("teammates"), F.coalesce("triangles", F.lit(0)).alias("triangles"),
+        F.when(n > 1, F.col("triangles") / (n * (n - 1) / 2)).alias("closed_share"))
+
+
 def best_points_by_player_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest single-game points on each player's plays_in edges, by name."""
     best = edge_property_agg(player_vertices(spark, data_dir), plays_in_edges(spark, data_dir),
@@ -238,3 +324,41 @@ SELECT DISTINCT a.game_id, a.player_id, b.player_id AS opponent_id, a.start_posi
 FROM m a JOIN m b ON a.game_id = b.game_id AND a.start_position = b.start_position
                  AND a.team_id <> b.team_id
 """
+
+TEAM_SCORING_FROM_GRAPH_SQL = """
+WITH e AS (SELECT DISTINCT player_id, game_id, start_position, pts, team_id, team_abbreviation FROM game_details),
+v AS (SELECT DISTINCT team_id, abbreviation, nickname, city, arena, yearfounded FROM teams)
+SELECT CAST(v.team_id AS VARCHAR) AS team_identifier, any_value(nickname) AS nickname, count(DISTINCT player_id) AS players,
+       count(pts) AS scored_edges, coalesce(sum(pts), 0) AS total_points, avg(pts) AS mean_points,
+       min(pts) AS min_points, max(pts) AS max_points
+FROM v LEFT JOIN e ON e.team_id = v.team_id GROUP BY v.team_id
+"""
+
+TEAMMATE_TRIANGLES_SQL = """
+WITH m AS (SELECT DISTINCT game_id, team_id, player_id FROM game_details),
+e AS (SELECT DISTINCT a.player_id AS a, b.player_id AS b
+      FROM m a JOIN m b ON a.game_id = b.game_id AND a.team_id = b.team_id AND a.player_id <> b.player_id),
+d AS (SELECT a, count(*) AS n FROM e GROUP BY a),
+t AS (SELECT x.a, count(*) AS n FROM e x JOIN e y ON x.a = y.a AND x.b < y.b JOIN e z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT p.player_id, coalesce(d.n, 0) AS teammates, coalesce(t.n, 0) AS triangles,
+       CASE WHEN d.n > 1 THEN coalesce(t.n, 0) / (d.n * (d.n - 1) / 2) END AS closed_share
+FROM (SELECT DISTINCT player_id FROM m) p LEFT JOIN d ON d.a = p.player_id LEFT JOIN t ON t.a = p.player_id
+"""
+
+PROPERTY_GRAPH_REFRESH_SQL = f"""
+WITH v AS ({GRAPH_GAME_VERTICES_SQL} UNION ALL {GRAPH_PLAYER_VERTICES_SQL.replace("WITH k AS (", "SELECT * FROM (WITH k AS (")})
+           UNION ALL {GRAPH_TEAM_VERTICES_SQL}),
+e AS ({GRAPH_PLAYS_IN_EDGES_SQL} UNION ALL {GRAPH_PLAYS_ON_EDGES_SQL}
+      UNION ALL SELECT * FROM ({GRAPH_PLAYER_PAIR_EDGES_SQL})),
+kinds(table_name, kind) AS (VALUES ('vertices', 'game'), ('vertices', 'player'), ('vertices', 'team'), ('edges', 'plays_in'),
+                            ('edges', 'plays_on'), ('edges', 'shares_team'), ('edges', 'plays_against')),
+k AS (
+  SELECT 'vertices' AS table_name, type AS kind, count(*) AS n, 0 AS loose FROM v GROUP BY identifier, type
+  UNION ALL
+  SELECT 'edges', edge_type, count(*), count(*) FILTER (WHERE (subject_identifier, subject_type) NOT IN (SELECT (identifier, type) FROM v)
+                                                           OR (object_identifier, object_type) NOT IN (SELECT (identifier, type) FROM v))
+  FROM e GROUP BY subject_identifier, subject_type, object_identifier, object_type, edge_type)
+SELECT table_name, kind, coalesce(sum(n), 0) AS row_count, count(*) FILTER (WHERE n > 1) AS repeated_keys,
+       coalesce(sum(loose), 0) AS dangling_edges
+FROM kinds LEFT JOIN k USING (table_name, kind) GROUP BY table_name, kind
+"""
