@@ -13,10 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.sources.storage import upsert
-
-METRIC_KEYS = ("month_start", "metric_name")
-
 
 def _d(value: dt.date | str) -> Column:
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
@@ -50,7 +46,7 @@ def metric_arrays(daily: DataFrame, keys: Sequence[str], day: str, value: str,
 def metric_array_step(prior: DataFrame | None, daily_today: DataFrame, keys: Sequence[str],
                       value: str, day: dt.date, month_start: dt.date, metric_name: str,
                       array_col: str = "metric_array") -> DataFrame:
-    """Write one day's values into the month's arrays and upsert the rows.
+    """Write one day's values into the month's arrays: the month is joined to the day once.
 
     ``daily_today`` holds one row per entity for ``day`` (a repeated key is
     rejected).  Each touched array gets slot ``day - month_start + 1`` set,
@@ -78,7 +74,7 @@ def metric_array_step(prior: DataFrame | None, daily_today: DataFrame, keys: Seq
                             F.lit(metric_name).alias("metric_name"), new.alias(array_col))
     if others is None:
         return updated
-    return upsert(prior, updated, [*keys, *METRIC_KEYS], [array_col], check_unique=False)
+    return others.select(*updated.columns).unionByName(updated)
 
 
 def metric_array_sum(arrays: DataFrame, group: Sequence[str] = ("metric_name", "month_start"),

@@ -114,11 +114,11 @@ def actor_scd2_merge(spark: SparkSession, data_dir: str, at: int = 2021,
     version, switched to after its write succeeded."""
     root = root or work_root(spark, "actors_history_scd")
     table = f"{root}/actors_history_scd"
-    dim = build_actor_states(_credits(spark, data_dir), FIRST_YEAR, at)
+    credits = _credits(spark, data_dir)
     if current_version(spark, table) is None:
-        commit_scd(spark, table, _scd_frame(dim, at - 1), "end_date", at - 1, note=f"build as of {at - 1}")
-    entry = merge_scd(spark, table, dim.where(F.col("current_year") == at), KEY, SCD_ATTRS, at,
-                      "start_date", "end_date")
+        history = _scd_frame(build_actor_states(credits, FIRST_YEAR, at - 1), at - 1)
+        commit_scd(spark, table, history, "end_date", at - 1, note=f"build as of {at - 1}")
+    entry = merge_scd(spark, table, build_actor_states(credits, at, at), KEY, SCD_ATTRS, at, "start_date", "end_date")
     return read_scd(spark, entry).select(*SCD_COLUMNS)
 
 

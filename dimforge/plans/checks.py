@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimforge.functions.columns import TIER_LABELS
 from dimforge.operators.checks import (domain_violations, key_violations, label_violation_count,
@@ -14,6 +15,7 @@ from dimforge.operators.checks import (domain_violations, key_violations, label_
 from dimforge.plans.actors import ACTOR_CUMULATIVE_DIMENSION_SQL, build_actor_states
 from dimforge.plans.common import raw
 from dimforge.plans.players import PLAYER_CUMULATIVE_DIMENSION_SQL, build_player_dimension
+from dimforge.sources.tables import DECLARED
 
 # The key each raw table is expected to have.
 RAW_KEYS = {
@@ -44,6 +46,36 @@ def raw_domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Rows, NULLs, exact number of distinct values and range of every column.
+
+    Each column's values are counted first, so a value held by very many rows is
+    one row per task before the shuffle.  Numbers have their range as numbers,
+    text (by bytes) and dates as text.
+    """
+    def entry(field: T.StructField):
+        value, name = F.col(f"`{field.name}`"), F.lit(field.name).alias("column_name")
+        if isinstance(field.dataType, T.NumericType):       # adding 0 makes one value of both zeros
+            return F.struct(name, (value + 0).cast("string").alias("value"), value.cast("double").alias("number"))
+        return F.struct(name, value.cast("string").alias("value"), F.lit(None).cast("double").alias("number"))
+
+    number = [f.name for f in df.schema if isinstance(f.dataType, T.NumericType)]
+    text = F.when(~F.col("column_name").isin(*number), F.col("value"))
+    values = df.select(F.inline(F.array(*[entry(f) for f in df.schema]))).groupBy("column_name", "value", "number").count()
+    found = values.groupBy("column_name").agg(
+        F.sum("count").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("nulls"),
+        F.count("value").alias("distinct_values"), F.min("number").alias("min_number"), F.max("number").alias("max_number"),
+        F.min(text).alias("min_text"), F.max(text).alias("max_text"))
+    columns = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")     # also of an empty table
+    return columns.join(found, "column_name", "left").na.fill(0, ["row_count", "nulls", "distinct_values"]).select(
+        F.lit(table_name).alias("table_name"), *found.columns)
+
+
+def raw_tables_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile of every column of a delivery of the raw tables."""
+    return reduce(DataFrame.union, [profile(raw(spark, data_dir, t), t) for t in DECLARED])
+
+
 def dimension_label_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with a label outside the tier set and repeated keys, for the
     player and actor dimensions; one row per check, 0 when clean."""
@@ -96,3 +128,14 @@ UNION ALL
 SELECT 'actors.key', count(*) FROM (SELECT actorid, current_year FROM actors
                                     GROUP BY ALL HAVING count(*) > 1)
 """
+
+
+def _profile_sql(table: str, field: T.StructField) -> str:
+    c, number = f'"{field.name}"', isinstance(field.dataType, T.NumericType)
+    ends = [f"CAST({f}({c}) AS {'DOUBLE' if number else 'VARCHAR'})" for f in ("min", "max")]
+    none = ["NULL", "NULL"]
+    return (f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS nulls, "
+            f"count(DISTINCT {c}) AS distinct_values, {', '.join(ends + none if number else none + ends)} FROM {table}")
+
+
+RAW_TABLES_PROFILE_SQL = " UNION ALL ".join(_profile_sql(t, f) for t, schema in DECLARED.items() for f in schema)

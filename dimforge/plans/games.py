@@ -10,7 +10,9 @@ keeps a sort-merge join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import ABSENCE_TOKENS, clock_minutes, contains_token
@@ -102,6 +104,45 @@ def fct_game_details_season_load(spark: SparkSession, data_dir: str, season: int
                          "dim_did_not_play", "m_minutes", "m_pts", "m_plus_minus")
 
 
+def fact_by_player(spark: SparkSession, data_dir: str, root: str | None = None, buckets: int = 32) -> DataFrame:
+    """Build the fact table stored by player and return it.
+
+    Rows of a player lie in one of ``buckets`` files in order of the date, so
+    reports per player read the table as it is and need no shuffle.  The table
+    is registered in the session's catalog, which knows how it is stored, under
+    a name made from its folder.
+    """
+    path = f"{root or work_root(spark, 'fct_game_details_by_player')}/fct_game_details_by_player"
+    name = f"fct_by_player_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    (_fact(spark, data_dir).repartition(buckets, "dim_player_id").write.mode("overwrite").option("path", path)
+     .bucketBy(buckets, "dim_player_id").sortBy("dim_game_date").saveAsTable(name))
+    return spark.table(name)
+
+
+def player_form(fact: DataFrame) -> DataFrame:
+    """Each player's form on every date played: days of rest, games and mean
+    points of the last 30 days, and mean points of the season so far."""
+    played = fact.where(F.col("m_pts").isNotNull()).groupBy("dim_player_id", "dim_game_date", "dim_season").agg(
+        F.count(F.lit(1)).alias("games"), F.sum("m_pts").alias("points"))
+    season = Window.partitionBy("dim_player_id", "dim_season").orderBy("dim_game_date")
+    so_far = F.sum("points").over(season) / F.sum("games").over(season)
+    # games of one date may belong to two seasons: the later one is the date's
+    dates = played.withColumn("so_far", so_far).groupBy("dim_player_id", "dim_game_date").agg(
+        F.sum("games").alias("games"), F.sum("points").alias("points"), F.max(F.struct("dim_season", "so_far")).alias("season"))
+    player = Window.partitionBy("dim_player_id").orderBy("dim_game_date")
+    recent = Window.partitionBy("dim_player_id").orderBy(F.unix_date("dim_game_date")).rangeBetween(-29, 0)
+    games = F.sum("games").over(recent)
+    return dates.select(
+        "dim_player_id", "dim_game_date", F.datediff("dim_game_date", F.lag("dim_game_date").over(player)).alias("rest_days"),
+        games.alias("games_30_days"), (F.sum("points").over(recent) / games).alias("mean_points_30_days"),
+        F.col("season.so_far").alias("season_mean_points"))
+
+
+def player_form_by_date(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the fact table by player and report each player's form from it."""
+    return player_form(fact_by_player(spark, data_dir, root))
+
+
 def player_season_box_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season totals per player from the fact table."""
     fact = _fact(spark, data_dir)
@@ -512,3 +553,13 @@ SELECT dim_player_id, dim_season, count(*) AS games,
        avg(m_minutes) FILTER (WHERE dim_start_position IS NULL) AS avg_minutes_bench
 FROM f GROUP BY 1, 2
 """
+
+PLAYER_FORM_BY_DATE_SQL = f"""
+WITH f AS (SELECT * FROM ({FCT_GAME_DETAILS_BUILD_SQL}) WHERE m_pts IS NOT NULL),
+d AS (SELECT dim_player_id AS p, dim_game_date AS d, max(dim_season) AS s FROM f GROUP BY 1, 2)
+SELECT p AS dim_player_id, d AS dim_game_date, d - lag(d) OVER (PARTITION BY p ORDER BY d) AS rest_days,
+       (SELECT count(*) FROM f WHERE dim_player_id = p AND dim_game_date BETWEEN d - 29 AND d) AS games_30_days,
+       (SELECT avg(m_pts) FROM f WHERE dim_player_id = p AND dim_game_date BETWEEN d - 29 AND d) AS mean_points_30_days,
+       (SELECT avg(m_pts) FROM f WHERE dim_player_id = p AND dim_season = s AND dim_game_date <= d) AS season_mean_points
+FROM d
+"""

@@ -19,7 +19,7 @@ from dimforge.operators.ranking import top_k_with_ties
 from dimforge.operators.checks import record_key_check
 from dimforge.plans.common import raw, write_partitioned
 from dimforge.session import work_root
-from dimforge.plans.scd_tables import commit_scd, merge_scd, read_scd
+from dimforge.plans.scd_tables import commit_scd, merge_scd, read_scd, replace_entities
 from dimforge.sources.storage import current_version, has_partition, overwrite_partitions
 
 KEY = ["player_name"]
@@ -160,8 +160,12 @@ def player_scd2_build(spark: SparkSession, data_dir: str, as_of: int = 2021,
     """SCD2 versions of (scoring_class, is_active) through ``as_of``, written
     as a new version of ``players_scd`` (replacing it whole) and key-checked
     on (player_name, start_season)."""
-    dim = build_player_dimension(_seasons(spark, data_dir), FIRST_SEASON, as_of)
-    root = root or work_root(spark, "players_scd")
+    return write_player_history(spark, _seasons(spark, data_dir), as_of, root or work_root(spark, "players_scd"))
+
+
+def write_player_history(spark: SparkSession, seasons: DataFrame, as_of: int, root: str) -> DataFrame:
+    """:func:`player_scd2_build` from given player seasons."""
+    dim = build_player_dimension(seasons, FIRST_SEASON, as_of)
     entry = commit_scd(spark, f"{root}/players_scd", _scd_build_frame(dim, as_of), "end_season", as_of,
                        note=f"build as of {as_of}")
     out = read_scd(spark, entry, "current_season").select(*SCD_COLUMNS)
@@ -237,6 +241,29 @@ def player_scd2_rolling_merge(spark: SparkSession, data_dir: str, first: int = 2
     return read_scd(spark, entry, "current_season").select(*SCD_COLUMNS)
 
 
+def correct_player_history(spark: SparkSession, seasons: DataFrame, late: DataFrame, root: str) -> DataFrame:
+    """Bring ``players_scd`` up to date with rows of past seasons that arrived
+    ``late``; ``seasons`` holds all rows, the late ones included.
+
+    Only players with late rows are computed again, and only files with their
+    versions are rewritten.  The table then equals a rebuild from all rows.
+    Returns the versions that are gone ('removed') or new ('added'); applying
+    the same rows again changes nothing.
+    """
+    table = f"{root}/players_scd"
+    prev = current_version(spark, table)
+    players = late.select(*KEY).distinct()
+    fresh = _scd_build_frame(build_player_dimension(seasons.join(players, KEY, "left_semi"), FIRST_SEASON, prev["period"]),
+                             prev["period"])
+    entry = replace_entities(spark, table, prev, KEY, fresh, players, "end_season", note="late rows")
+    sides = [read_scd(spark, v).join(players, KEY, "left_semi").select(*SCD_VERSION_COLUMNS) for v in (prev, entry)]
+    change = F.when(F.col("_in_new"), "added").otherwise("removed")
+    both = sides[0].withColumn("_in_new", F.lit(False)).union(sides[1].withColumn("_in_new", F.lit(True)))
+    return (both.groupBy(*SCD_VERSION_COLUMNS).agg(F.count(F.lit(1)).alias("_n"), F.max("_in_new").alias("_in_new"))
+            .where(F.col("_n") == 1)
+            .select("player_name", change.alias("change"), "scoring_class", "is_active", "start_season", "end_season"))
+
+
 def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Career span, gaps and per-game scoring per player."""
     rows = _seasons(spark, data_dir).distinct().select("player_name", *STATS)

@@ -58,3 +58,21 @@ def merge_scd(spark: SparkSession, table: str, snapshot: DataFrame, keys: Sequen
     keep = [p for p in prev["parts"] if p["kind"] == HISTORY]
     return commit_scd(spark, table, merged.select(*keys, *attrs, start_col, end_col), end_col, at,
                       keep, note=f"merge {at}")
+
+
+def replace_entities(spark: SparkSession, table: str, prev: dict, keys: Sequence[str], fresh: DataFrame,
+                     changed: DataFrame, end_col: str, note: str = "") -> dict:
+    """Commit a version in which the entities of ``changed`` (distinct ``keys``)
+    have the versions of ``fresh`` and all others keep theirs.
+
+    Only files that hold a version of a changed entity are read and written
+    anew; the new table version lists all other files as they are.
+    """
+    found = [(kind, r.file, r.hit) for kind in (OPEN, HISTORY) for r in
+             read_version(spark, prev, [kind]).select(*keys, F.col("_metadata.file_path").alias("file"))
+             .join(changed.select(*keys).withColumn("_hit", F.lit(True)), list(keys), "left")
+             .groupBy("file").agg(F.max(F.coalesce("_hit", F.lit(False))).alias("hit")).collect()
+             if any(p["kind"] == kind for p in prev["parts"])]
+    touched, kept = ([{"path": file, "kind": kind} for kind, file, hit in found if hit == wanted] for wanted in (True, False))
+    carried = read_version(spark, {**prev, "parts": touched}).join(changed, list(keys), "left_anti")
+    return commit_scd(spark, table, carried.unionByName(fresh.select(*carried.columns)), end_col, prev["period"], kept, note)

@@ -83,6 +83,11 @@ def test_keyed_dedup_is_partially_aggregated(spark):
     assert "partial_min" in text
 
 
+def test_player_reports_read_the_stored_fact_table_without_a_shuffle(spark, tmp_path):
+    stored = games.fact_by_player(spark, data_dir("sf0.001"), str(tmp_path))
+    assert "Exchange" not in plan_text(games.player_form(stored))
+
+
 def test_streams_use_no_python_in_their_queries(spark):
     stream = streams.table_stream(spark, data_dir("sf0.01"), "game_details").dropDuplicates(games.BOX_KEY)
     assert stream.isStreaming
