@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimforge.llm.common import read_corpus, written
+from dimforge.llm.common import written
 from dimforge.session import work_root
 
 LEAF, TILE = 32, 4096        # vectors of a leaf and of a tile
@@ -206,17 +206,3 @@ def hard_negatives(rows: DataFrame, is_anchor, positives: int = 5, negatives: in
             "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), F.col("asked").alias("positive_score"),
             F.col("score").alias("negative_score")).write.mode("append").parquet(out)
     return spark.read.parquet(out)
-
-
-def hard_negatives_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard negatives of every hundredth embedding.
-
-    Components become whole numbers of 1/256, so scores are exact, and a seventh
-    of the rows changes its label, which gives near copies with another one.
-    """
-    rows = read_corpus(spark, data_dir, "embeddings")
-    finite = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    return hard_negatives(rows.where(finite).select("vec_id", label.alias("label"), scaled.alias("vector")),
-                          F.col("vec_id") % 100 == 0)
