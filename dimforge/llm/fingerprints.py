@@ -78,7 +78,8 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     firsts = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"))      # one row per run
     order = Window.orderBy("run")
     moved = firsts.select("first_id", F.coalesce(
-        F.lag("run").over(order), F.max("run").over(Window.partitionBy())).alias("to_run"))
+        F.lag("run").over(order), F.max("run").over(Window.partitionBy())).alias("to_run")).where(
+        F.col("to_run").isNotNull())     # always true; both uses of the runs then have one plan and share the shuffle
     guests = (base.join(F.broadcast(moved), base["doc_id"].eqNullSafe(F.col("first_id")))
               .groupBy("to_run", "doc_id").agg(F.min("text").alias("text"))
               .select("doc_id", "text", F.col("to_run").alias("run"), F.lit(True).alias("guest")))
