@@ -4,7 +4,8 @@ A page is cut into blocks of text at block-level tags.  The first pass decides
 blocks by their share of links, length and density of stop words; blocks in
 elements that never hold article text (menus, footers, forms, adverts, reader
 comments ...) are decided by that.  The second pass gives each block that was
-too short to decide the label of its nearest decided neighbour.
+too short to decide the label of its nearest decided neighbour.  On a page in a
+language without known stop words, length and the end of a sentence decide.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from dimforge.llm.common import read_corpus
 MOST_LINKS = 0.35       # share of a block's characters inside links
 SHORT, LONG = 60, 180   # characters: below, a block is not decided; above, few stop words are enough
 STOP_SHARE, FEW_STOPS = 0.2, 0.08
+SENTENCE_ENDS = tuple(".!?…。！？।؟۔")
 
 STOP_WORDS = frozenset(
     # English
@@ -63,6 +65,8 @@ MARKS = frozenset(
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>?"
     r"|<[!?/][^>]*>?", re.IGNORECASE | re.DOTALL)
+# Names such as with-sidebar or noComments say what stands beside or inside an element.
+BESIDE = re.compile(r"(?<![\w-])(?:with|without|has|no|hide|show)[-_A-Z][\w-]*")
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
 SELF_CLOSED = re.compile(r"(?:^|[\s\"'])/\s*\Z")
@@ -83,7 +87,7 @@ def _is_outside(tag: str, attributes: str, in_part: bool) -> bool:
     if tag in OUTSIDE or tag == "header" and not in_part:
         return True
     return tag not in ("body", "html", "article", "main") and any(
-        word.lower() in MARKS for value in ATTRIBUTE.findall(attributes) for word in NAME.findall(value))
+        word.lower() in MARKS for value in ATTRIBUTE.findall(attributes) for word in NAME.findall(BESIDE.sub("", value)))
 
 
 def _unread_end(html: str, tag: str, start: int, unclosed: set[str]) -> int:
@@ -100,8 +104,9 @@ def _unread_end(html: str, tag: str, start: int, unclosed: set[str]) -> int:
     return closing.end()
 
 
-def blocks(html: str) -> list[Block]:
-    """The text blocks of a page in order; white space inside a block is one space."""
+def blocks(html: str, named: bool = True) -> list[Block]:
+    """The text blocks of a page in order; white space inside a block is one space.
+    Unless ``named``, class, id and role say nothing about an element."""
     found: list[Block] = []
     pieces: list[str] = []
     inside: list[tuple[str, bool, int]] = []    # open containers: tag, outside, part
@@ -147,24 +152,51 @@ def blocks(html: str) -> list[Block]:
                 if tag in ("article", "main"):
                     parts += 1
                     part = parts
-                inside.append((tag, outside or _is_outside(tag, attributes, part > 0), part))
+                inside.append((tag, outside or _is_outside(tag, attributes if named else "", part > 0), part))
     read(html[end:])
     close()
     return found
 
 
-def first_pass(block: Block) -> bool | None:
-    """True for article text, False for the rest, None if too short to tell."""
-    size = len(block.text)
-    if block.outside or block.links > MOST_LINKS * size:
-        return False
-    if size < SHORT:
-        return None
-    words = [w.strip(".,;:!?\"'()*#%&$").lower() for w in block.text.split()]
-    share = sum(w in STOP_WORDS for w in words) / len(words)
-    if share >= STOP_SHARE or size >= LONG and share >= FEW_STOPS:
-        return True
-    return None
+def stop_share(text: str) -> float:
+    """Share of stop words among the words of a text."""
+    words = [w.strip(".,;:!?\"'()*#%&$").lower() for w in text.split()]
+    return sum(w in STOP_WORDS for w in words) / len(words)
+
+
+def first_pass(page: list[Block]) -> None:
+    """Label article text True, the rest False, and leave None what is too short
+    to tell.  Links count against a block only outside article elements."""
+    shares = {}
+    for i, block in enumerate(page):
+        linked = block.links > MOST_LINKS * len(block.text)
+        block.good = False if block.outside or linked and not block.part else None
+        if block.good is None and not linked and len(block.text) >= SHORT:
+            shares[i] = stop_share(block.text)
+    known = max(shares.values(), default=0) >= FEW_STOPS       # whether the language has stop words here
+    for i, share in shares.items():
+        size = len(page[i].text)
+        if share >= STOP_SHARE or size >= LONG and share >= FEW_STOPS or not known and (
+                size >= LONG or page[i].text.endswith(SENTENCE_ENDS)):
+            page[i].good = True
+
+
+def _decided_before(page: list[Block], order: range) -> dict[int, int]:
+    """For each undecided block the nearest decided one that comes before it in
+    ``order``; for a block of an article element, one of the same element."""
+    found, latest, inner, part = {}, None, None, 0
+    for i in order:
+        block = page[i]
+        if block.part != part:
+            inner, part = None, block.part
+        if block.good is None:
+            near = inner if part else latest
+            if near is not None:
+                found[i] = near
+        else:
+            latest = i
+            inner = inner if block.outside else i
+    return found
 
 
 def second_pass(page: list[Block]) -> None:
@@ -172,37 +204,33 @@ def second_pass(page: list[Block]) -> None:
 
     Neighbours in the same article or main element come first, and an element
     without any decided block is article text.  Elsewhere a tie between two
-    sides is not article text, except for a heading that stands before some.
+    sides is article text only for a sentence, or a heading that stands before some.
     """
+    before, after = (_decided_before(page, order) for order in (range(len(page)), range(len(page) - 1, -1, -1)))
     first = [b.good for b in page]
-
-    def nearest(steps: range, part: int) -> tuple[int, bool | None]:
-        for far, at in enumerate(steps, 1):
-            if part and page[at].part != part:
-                break
-            if first[at] is not None and not (part and page[at].outside):
-                return far, first[at]
-        return len(page) + 1, None
-
     for i, block in enumerate(page):
-        if first[i] is None:
-            before, left = nearest(range(i - 1, -1, -1), block.part)
-            after, right = nearest(range(i + 1, len(page)), block.part)
-            if block.part and left is None and right is None:
-                block.good = True
-            elif block.heading and right is not None or left is None:
-                block.good = bool(right)
-            elif before == after:
-                block.good = left and right if not block.part else left or right
-            else:
-                block.good = left if before < after else right
+        if first[i] is not None:
+            continue
+        left, right = (first[side[i]] if i in side else None for side in (before, after))
+        gap = i - before[i] - (after[i] - i) if i in before and i in after else 0
+        if left is None and right is None:
+            block.good = block.part > 0
+        elif left is None or block.heading and right is not None:
+            block.good = bool(right)
+        elif right is None or gap:
+            block.good = left if right is None or gap < 0 else right
+        else:
+            block.good = left or right if block.part or block.text.endswith(SENTENCE_ENDS) else left and right
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
     page = blocks(html or "")
-    for block in page:
-        block.good = first_pass(block)
+    if page and all(b.outside for b in page):
+        # a name on the frame of the whole page says nothing about the article in it
+        page = blocks(html, named=False)
+        page = page if any(b.part and not b.outside for b in page) else []
+    first_pass(page)
     second_pass(page)
     has_part = any(b.good and b.part for b in page)
     return "\n".join(b.text for b in page if b.good and (b.part or not has_part))
