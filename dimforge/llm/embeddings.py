@@ -14,6 +14,7 @@ as many as join its vectors into groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -83,27 +84,23 @@ class Index:
         return np.sqrt(total)
 
 
-def fit_index(vectors: DataFrame) -> Index | None:
+def fit_index(vectors: DataFrame) -> Index:
     """An index fitted on at most ``SAMPLE`` rows of ``node, vector``, chosen by a hash."""
     sample = vectors.orderBy(F.xxhash64("node")).limit(SAMPLE).toPandas()
-    if not len(sample):
-        return None
     return Index(np.stack(sample["vector"].to_numpy()), min(MOST_LISTS, max(1, vectors.count() // LIST_VECTORS)))
 
 
 def unit_vectors(table: DataFrame) -> DataFrame:
     """``node, copies, embedding, vector``: distinct usable embeddings scaled to
     length one, each under its smallest id.  Null, zero and non-finite vectors
-    and those of another length than most rows are left out."""
+    are left out."""
     wide = F.col("embedding").cast("array<double>")
     rows = table.select(F.col("vec_id").cast("long"), wide.alias("embedding")).where(
         "vec_id is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) "
         "and abs(x) < double('infinity')) and exists(embedding, x -> x != 0)")
-    length = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    same = rows.where(F.size("embedding") == (length["n"] if length else 0))
     # dividing by the largest component first keeps squares finite
     top = F.expr("array_max(transform(embedding, x -> abs(x)))")
-    return (same.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    return (rows.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
             .withColumn("vector", F.transform("embedding", lambda x: x / top))
             .withColumn("norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)))
             .withColumn("vector", F.transform("vector", lambda x: x / F.col("norm"))).drop("norm"))
@@ -189,14 +186,16 @@ def near_duplicate_vectors(table: DataFrame, least: float = LIKENESS) -> DataFra
     other vectors linked to it, the smallest id it reaches, and whether that
     is its own.  Equal vectors are compared once and counted each.  Vectors
     that are null, zero or hold null or non-finite numbers link with nothing.
+    Only vectors with as many components have a cosine, so each number of
+    components, mostly one, is searched with an index of its own.
     """
-    vectors = written(unit_vectors(table), "embedding-vectors")
-    index = fit_index(vectors)
+    vectors = written(unit_vectors(table).withColumn("size", F.size("vector")), "embedding-vectors")
+    alike = [vectors.where(F.col("size") == r["size"]) for r in vectors.select("size").distinct().collect()]
     everything = table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
-    if index is None:
+    if not alike:
         return everything.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                  F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    found = links_found(vectors, index, least)
+    found = reduce(DataFrame.union, [links_found(same, fit_index(same), least) for same in alike])
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     named = vectors.select("node", "copies", "embedding").join(
         found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(groups, "node", "left").select(
