@@ -17,7 +17,8 @@ from dimforge.operators.graph import (EDGE_COLUMNS, VERTEX_COLUMNS, connected_co
                                       opposing_pairs, pair_counts, vertices)
 from dimforge.operators.checks import record_key_check
 from dimforge.operators.network import triangle_counts
-from dimforge.plans.games import GAME_DETAILS_KEY_DEDUP_SQL, game_details_key_dedup
+from dimforge.operators.facts import dedup_by_key
+from dimforge.plans.games import BOX_KEY
 from dimforge.plans.common import raw
 from dimforge.session import checkpoint_root, work_root
 from dimforge.sources.storage import overwrite_partition, overwrite_partitions
@@ -49,7 +50,8 @@ def game_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    per_key = game_details_key_dedup(spark, data_dir)
+    # only the columns of a vertex are read and shuffled
+    per_key = dedup_by_key(_box(spark, data_dir).select(*BOX_KEY, "player_name", "pts"), BOX_KEY)
     players = per_key.groupBy("player_id").agg(
         F.max("player_name").alias("player_name"), F.count(F.lit(1)).alias("number_of_games"),
         F.coalesce(F.sum("pts"), F.lit(0)).alias("total_points"),
@@ -269,8 +271,9 @@ SELECT CAST(game_id AS VARCHAR) AS identifier, 'game' AS type,
 FROM (SELECT DISTINCT game_id, pts_home, pts_away, home_team_id, visitor_team_id, home_team_wins FROM games)
 """
 
-GRAPH_PLAYER_VERTICES_SQL = f"""
-WITH k AS ({GAME_DETAILS_KEY_DEDUP_SQL})
+GRAPH_PLAYER_VERTICES_SQL = """
+WITH k AS (SELECT DISTINCT ON (game_id, team_id, player_id) game_id, team_id, player_id, player_name, pts FROM game_details
+           ORDER BY game_id, team_id, player_id, player_name NULLS FIRST, pts NULLS FIRST)
 SELECT CAST(player_id AS VARCHAR) AS identifier, 'player' AS type,
        CAST(json_object('player_name', max(player_name), 'number_of_games', count(*),
             'total_points', coalesce(sum(pts), 0),

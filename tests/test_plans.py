@@ -83,6 +83,12 @@ def test_keyed_dedup_is_partially_aggregated(spark):
     assert "partial_min" in text
 
 
+def test_player_vertices_read_only_their_columns(spark):
+    text = plan_text(graph.player_vertices(spark, data_dir("sf0.01")))
+    schema = text.split("ReadSchema: ")[1].split("\n")[0]
+    assert schema.count(":") == 5 and "plus_minus" not in text      # struct<name:type,...>
+
+
 def test_player_reports_read_the_stored_fact_table_without_a_shuffle(spark, tmp_path):
     stored = games.fact_by_player(spark, data_dir("sf0.001"), str(tmp_path))
     assert "Exchange" not in plan_text(games.player_form(stored))
