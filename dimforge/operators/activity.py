@@ -24,19 +24,6 @@ def _d(value: dt.date | str) -> Column:
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
 
 
-def active_pairs(events: DataFrame, keys: Sequence[str], day: str,
-                 start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """Distinct (keys, day) with no NULL key part and a day inside [start, end]."""
-    cond = F.col(day).isNotNull()
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    if start is not None:
-        cond = cond & (F.col(day) >= _d(start))
-    if end is not None:
-        cond = cond & (F.col(day) <= _d(end))
-    return events.where(cond).select(*keys, day).distinct()
-
-
 def activity_lists(events: DataFrame, keys: Sequence[str], day: str,
                    start: dt.date | None = None, end: dt.date | None = None,
                    days_col: str = "_days") -> DataFrame:

@@ -98,16 +98,3 @@ def metric_array_to_daily(arrays: DataFrame, month_col: str = "month_start",
     others = [c for c in arrays.columns if c not in (month_col, array_col)]
     return arrays.select(*others, F.col(month_col), F.posexplode(array_col).alias("_pos", value_col)) \
         .select(*others, F.date_add(F.col(month_col), F.col("_pos")).alias(day_col), value_col)
-
-
-def metric_array_daily_totals(arrays: DataFrame, group: Sequence[str] = ("metric_name",),
-                              month_col: str = "month_start", array_col: str = "metric_array",
-                              day_col: str = "day", value_col: str = "value") -> DataFrame:
-    """Slot-by-slot sums across entities, one row per group and day.
-
-    Short arrays add nothing to slots they lack.  The per-slot sums are
-    partially aggregated before the shuffle.
-    """
-    exploded = arrays.select(*group, month_col, F.posexplode(array_col).alias("_pos", "_v"))
-    sums = exploded.groupBy(*group, month_col, "_pos").agg(F.sum("_v").alias(value_col))
-    return sums.select(*group, F.date_add(F.col(month_col), F.col("_pos")).alias(day_col), value_col)

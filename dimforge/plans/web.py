@@ -183,7 +183,7 @@ def user_devices_weekly_bits(spark: SparkSession, data_dir: str) -> DataFrame:
     Sunday as bit 1, and the number of active days.  Days are distinct per
     group, so the sum of the day bits is their bitwise OR; the sums are
     partially aggregated before the shuffle."""
-    days = browser_days(spark, data_dir).where(F.col("day").between(MONTH_START, MONTH_END))
+    days = browser_days(spark, data_dir, None, MONTH_START, MONTH_END)
     week = F.to_date(F.date_trunc("week", F.col("day")))
     bit = F.call_function("shiftleft", F.lit(1), (F.lit(6) - F.datediff(F.col("day"), week)).cast("int"))
     return (days.groupBy("user_id", "browser_type", week.alias("week_start"))
@@ -251,7 +251,7 @@ def url_hits_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_users_by_browser(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct users per browser over the month."""
-    rows = browser_days(spark, data_dir).where(F.col("day").between(MONTH_START, MONTH_END))
+    rows = browser_days(spark, data_dir, None, MONTH_START, MONTH_END)
     return rows.groupBy("browser_type").agg(F.approx_count_distinct("user_id", 0.01).alias("users"))
 
 
@@ -306,7 +306,7 @@ def array_metrics_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def array_metrics_two_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly arrays of all hits and of hits on 'api.' hosts, keyed by metric."""
-    h = hits(spark, data_dir).select("user_id", "day", "host")
+    h = hits(spark, data_dir, MONTH_START, MONTH_END).select("user_id", "day", "host")
     site = daily_counts(h, USER, "day")
     api = daily_counts(h.where(F.col("host").startswith("api.")), USER, "day")
     return (metric_arrays(site, USER, "day", "hits", MONTH_START, MONTH_END, SITE_HITS)

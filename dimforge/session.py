@@ -65,7 +65,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_root(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/dimforge/{job}/{uuid.uuid4().hex}"
-
-
-def table_path(root: str, *parts: str) -> str:
-    return "/".join([root.rstrip("/"), *parts])

@@ -14,7 +14,7 @@ from dimforge.operators.checks import domain_violations, key_violations
 from dimforge.operators.cumulative import (cumulative_dimension, cumulative_dimension_multi,
                                            period_spine)
 from dimforge.operators.facts import dedup_by_key
-from dimforge.operators.metrics import metric_array_daily_totals, metric_array_step, metric_arrays
+from dimforge.operators.metrics import metric_array_step, metric_arrays
 from dimforge.operators.ranking import longest_run, top_k_with_ties
 from dimforge.operators.scd import scd2_build, scd2_expand, scd2_merge
 from dimforge.sources.storage import upsert
@@ -181,13 +181,6 @@ def test_metric_step_rejects_repeated_keys(spark):
         metric_array_step(None, today, ["k"], "hits", D(2023, 1, 1), D(2023, 1, 1), "m")
 
 
-def test_metric_totals_add_short_arrays_slot_by_slot(spark):
-    arrays = spark.createDataFrame([("m", D(2023, 1, 1), [1.0, 2.0, 9.0]), ("m", D(2023, 1, 1), [4.0])],
-                                   "metric_name string, month_start date, metric_array array<double>")
-    got = sorted((r.day, r.value) for r in metric_array_daily_totals(arrays).collect())
-    assert got == [(D(2023, 1, 1), 5.0), (D(2023, 1, 2), 2.0), (D(2023, 1, 3), 9.0)]
-
-
 def test_metric_arrays_fill_leading_zeros(spark):
     daily = spark.createDataFrame([("u", D(2023, 1, 3), 2)], "k string, day date, hits long")
     row = metric_arrays(daily, ["k"], "day", "hits", D(2023, 1, 1), D(2023, 1, 4), "m").first()
