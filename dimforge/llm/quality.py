@@ -1,107 +1,122 @@
 """Quality filter: perplexity under a language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over word 3-grams.  The
-n-grams of all trusted text are counted in shards, so the model grows with the
-text and is never in one place.  Texts are scored in pieces of many documents:
-each piece asks every shard once for the counts of its distinct n-grams.
+The model is an interpolated modified Kneser-Ney model over runs of up to
+``ORDER`` characters of any script.  All trusted text is counted, with grouped
+sums, into a table of n-grams that grows with it.  Texts are scored in pieces
+of many documents; a join brings each piece the counts of its distinct n-grams.
+Characters serve better than words here: most runs of words occur once, so a
+lookup of each would move several times the text itself.
 
 A document is rejected when its perplexity is above or below what trusted
 documents of its language reach.  Runs of one word can have the perplexity of
-normal text, so a document that repeats its own n-grams more than trusted ones
+normal text, so a document that repeats its own passages more than trusted ones
 do is rejected too.
 """
 
 from __future__ import annotations
 
-import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.common import read_corpus, small_side, written
 
-ORDER = 3
-PIECE_WORDS = 500_000         # words scored together, besides the last text's
-SHARD_ROWS, LEAST_SHARDS = 500_000, 256
-KNOWN_WORDS = 200_000         # hashes a task remembers
-PRIOR_WORDS = 20              # short texts are drawn to their language's mean by so many words
+ORDER = 4
+PIECE_CHARS = 8_000_000       # characters scored together, besides the last text's
+PASSAGE_STEPS = 4             # passages of 2 ** 4 characters are compared for repeats
+PRIOR_CHARS = 100             # short texts are drawn to their language's mean by so many characters
 QUANTILES = (0.001, 0.999)    # of trusted documents, per language
-SLACK = 0.1                   # in nats a word, and as a share of repeated n-grams, beyond the quantiles
+SLACK = 0.05                  # in nats a character beyond the quantiles
+REPEAT_SLACK = 0.1            # as a share of repeated passages beyond the quantile
 FEW = 10                      # trusted documents at which half the spread of all languages is added to the limits
 
-# Scripts written without spaces count each character as a word.
-UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
-WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+|[^\w\s]")
-START = np.uint64(0x9E3779B97F4A7C15)      # stands before each text, ORDER - 1 times
-NAMES = [f"w{i}" for i in range(ORDER)]
+START = "\n" * (ORDER - 1)    # stands before each text
+COUNTS = ["n", "follow", "freed", "seen"]
 
 
-class _Hashes(dict):
-    """Hashes of words; numbers of equal length are one word."""
+def _numbered(values: np.ndarray, size: int) -> tuple[np.ndarray, int]:
+    """Dense numbers for ``values`` below ``size``, and how many there are."""
+    if size > 2 * len(values) + 1_000:
+        distinct, numbers = np.unique(values, return_inverse=True)
+        return numbers.astype(np.int32), len(distinct)
+    present = np.zeros(size, bool)
+    present[values] = True
+    numbers = np.cumsum(present, dtype=np.int32) - 1
+    return numbers[values], int(numbers[-1]) + 1
 
-    def __missing__(self, word: str) -> int:
-        shape = "0" * len(word) if word.isdigit() else word
-        self[word] = value = xxhash.xxh3_64_intdigest(shape.encode("utf-8", "replace"))
-        return value
 
+class Stream:
+    """The characters of several texts in one row, each text after ``START``.
 
-def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
-    """Rows of ``batches``, the word hashes of their texts in one stream, and
-    the number of words of each text."""
-    known, before = _Hashes(), np.full(ORDER - 1, START)
+    ``numbers[k]`` numbers the distinct ``k + 1``-grams at the place where they
+    end, and ``places[k]`` has one such place for each.  All digits are one character.
+    """
+
+    def __init__(self, text: str, sizes: np.ndarray):
+        codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).copy()
+        codes[(codes >= 48) & (codes <= 57)] = 48
+        codes[codes == 0] = 32
+        self.codes, self.sizes, self.numbers, self.places = codes, sizes, [], []
+        chars, kinds = _numbered(codes, 0x110000)
+        numbers, count = chars, kinds
+        for k in range(ORDER):
+            if k:
+                before = np.concatenate([numbers[:1], numbers[:-1]]).astype(np.int64)
+                numbers, count = _numbered(before * kinds + chars, count * kinds)
+            place = np.empty(count, np.int64)
+            place[numbers] = np.arange(len(numbers))
+            self.numbers.append(numbers)
+            self.places.append(place)
+        lengths = sizes + len(START)
+        self.owner = np.repeat(np.arange(len(sizes)), lengths)
+        self.inside = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths) >= len(START)
+
+    def grams(self, k: int) -> np.ndarray:
+        """The distinct ``k + 1``-grams as text, by number."""
+        padded = np.concatenate([np.full(k, ord("\n"), np.uint32), self.codes])
+        return padded[self.places[k][:, None] + np.arange(k + 1)].view(f"U{k + 1}")[:, 0]
+
+    def repeats(self) -> np.ndarray:
+        """For each text, how many of its passages it had before."""
+        key = self.codes * np.uint64(0x9E3779B97F4A7C15)
+        for step in range(PASSAGE_STEPS):
+            turned = key ^ key >> np.uint64(29)
+            key = (turned * np.uint64(0xBF58476D1CE4E5B9))
+            key[1 << step:] += turned[:-(1 << step)]
+        whole = self.inside.copy()
+        whole[:(1 << PASSAGE_STEPS) - 1] = False
+        key = np.sort(self.owner[whole].astype(np.uint64) << np.uint64(40) | key[whole] >> np.uint64(24))
+        again = key[1:][key[1:] == key[:-1]] >> np.uint64(40)
+        return np.bincount(again.astype(np.int64), minlength=len(self.sizes))
+
+
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, str, np.ndarray]]:
+    """Rows of ``batches``, their texts in one string, and the length of each."""
     for batch in batches:
-        first, parts, sizes = 0, [], []
+        first, parts, size = 0, [], 0
         for at, text in enumerate(batch["text"], 1):
-            found = np.fromiter(map(known.__getitem__, WORD.findall(text or "")), np.uint64)
-            parts += [before, found]
-            sizes.append(len(found))
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            if at == len(batch) or sum(sizes) >= PIECE_WORDS:
-                yield batch.iloc[first:at], np.concatenate(parts), np.array(sizes)
-                first, parts, sizes = at, [], []
-
-
-def _owners(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each place of a stream the number of its text, and whether a word is there."""
-    lengths = sizes + ORDER - 1
-    owner = np.repeat(np.arange(len(sizes)), lengths)
-    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths) >= ORDER - 1
-
-
-def gram_keys(stream: np.ndarray) -> np.ndarray:
-    """Row ``k`` has the key of the ``k + 1``-gram that ends at each place."""
-    keys = [stream]
-    for _ in range(ORDER - 1):
-        turned = keys[-1] << np.uint64(21) | keys[-1] >> np.uint64(43)
-        keys.append(np.concatenate([stream[:1], turned[:-1] ^ stream[1:]]))
-    return np.stack(keys)
-
-
-def _key(names: list[str]):
-    """The key of ``gram_keys`` from columns of word hashes."""
-    key = F.col(names[0])
-    for name in names[1:]:
-        key = F.shiftleft(key, 21).bitwiseOR(F.shiftrightunsigned(key, 43)).bitwiseXOR(F.col(name))
-    return key
+            parts.append(text or "")
+            size += len(parts[-1])
+            if at == len(batch) or size >= PIECE_CHARS:
+                yield batch.iloc[first:at], START + START.join(parts), np.array([len(p) for p in parts])
+                first, parts, size = at, [], 0
 
 
 def gram_counts(texts: DataFrame) -> DataFrame:
-    """``w0, w1, w2, n`` over the ``text`` column: word hashes and how often they follow each other."""
+    """``gram, n``: how often each run of ``ORDER`` characters ends in the ``text`` column."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, stream, sizes in _pieces(batches):
-            places = np.flatnonzero(_owners(sizes)[1])
-            _, first, n = np.unique(gram_keys(stream)[-1][places], return_index=True, return_counts=True)
-            yield pd.DataFrame({name: stream[places[first] - ORDER + 1 + i].view(np.int64)
-                                for i, name in enumerate(NAMES)} | {"n": n})
+        for _, text, sizes in _pieces(batches):
+            stream = Stream(text, sizes)
+            n = np.bincount(stream.numbers[-1][stream.inside], minlength=len(stream.places[-1]))
+            yield pd.DataFrame({"gram": stream.grams(ORDER - 1)[n > 0].astype(object), "n": n[n > 0]})
 
-    return texts.select(F.col("text").cast("string")).mapInPandas(
-        count, ", ".join(f"{name} long" for name in [*NAMES, "n"])).groupBy(*NAMES).agg(F.sum("n").alias("n"))
+    return texts.select(F.col("text").cast("string")).mapInPandas(count, "gram string, n long").groupBy("gram").agg(
+        F.sum("n").alias("n"))
 
 
 def discounts(having: dict[int, int]) -> list[float]:
@@ -114,148 +129,107 @@ def discounts(having: dict[int, int]) -> list[float]:
 
 
 class Model:
-    """Counts of n-grams in shards, and the few numbers that hold for all.
+    """Counts of n-grams as a table, and the few numbers that hold for all.
 
-    ``counts`` has ``key, context, n, freed, seen``.  A row with ``context``
-    tells how often anything follows the n-gram and how much the discounts free
-    there; another one how often the n-gram occurs or, below the highest order,
-    after how many words.  ``seen`` is its plain number of occurrences.
+    ``counts`` has one row per ``gram`` of any order: ``n`` tells how often it
+    occurs or, below the highest order, after how many characters; ``follow``
+    how often anything follows it, ``freed`` how much the discounts free there,
+    and ``seen`` its plain number of occurrences.
     """
 
     def __init__(self, texts: DataFrame):
         level = written(gram_counts(texts).withColumn("seen", F.col("n")), "quality-counts")
         self.taken: list[list[float]] = []
         parts = []
-        for names in (NAMES[i:] for i in range(ORDER)):
+        for size in range(ORDER, 0, -1):
             having = level.where("n <= 4").groupBy("n").count().collect()       # four rows at most
             taken = discounts({r["n"]: r["count"] for r in having})
             self.taken.insert(0, taken)
             freed = F.when(F.col("n") == 1, taken[1]).when(F.col("n") == 2, taken[2]).otherwise(taken[3])
-            sums = [F.sum("n").alias("n"), F.sum(freed).alias("freed"), F.sum("seen").alias("seen")]
-            parts.append(level.select(_key(names).alias("key"), F.lit(False).alias("context"), "n",
-                                      F.lit(0.0).alias("freed"), "seen"))
-            if len(names) > 1:
-                parts.append(level.groupBy(*names[:-1]).agg(*sums).select(
-                    _key(names[:-1]).alias("key"), F.lit(True).alias("context"), "n", "freed", "seen"))
-                level = written(level.groupBy(*names[1:]).agg(F.count("*").alias("n"), F.sum("seen").alias("seen")),
-                                "quality-counts")
-        total = level.agg(*sums, F.count("*").alias("words")).first()
-        self.total, self.freed, self.words = total["n"] or 1, total["freed"] or 1.0, total["words"] + 1
-        self.counts = parts[0]
+            sums = [F.sum("n").alias("follow"), F.sum(freed).alias("freed"), F.sum("seen").alias("seen")]
+            parts.append(level.select("gram", "n", F.lit(0).alias("follow"), F.lit(0.0).alias("freed"), "seen"))
+            if size > 1:
+                parts.append(level.groupBy(F.substring("gram", 1, size - 1).alias("gram")).agg(*sums).select(
+                    "gram", F.lit(0).alias("n"), "follow", "freed", "seen"))
+                level = written(level.groupBy(F.substring("gram", 2, size - 1).alias("gram")).agg(
+                    F.count("*").alias("n"), F.sum("seen").alias("seen")), "quality-counts")
+        total = level.agg(*sums, F.count("*").alias("chars")).first()
+        self.total, self.freed, self.chars = total["follow"] or 1, total["freed"] or 1.0, total["chars"] + 1
+        counts = parts[0]
         for part in parts[1:]:
-            self.counts = self.counts.unionByName(part)
-        self.counts = written(self.counts, "quality-model")
-
-
-def _asked(stream: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys of a stream by shard, where each shard starts, and the
-    place among them of each n-gram."""
-    keys, where = np.unique(gram_keys(stream).view(np.int64), return_inverse=True)
-    order = np.argsort(keys % shards, kind="stable")
-    place = np.empty(len(keys), np.int64)
-    place[order] = np.arange(len(keys))
-    return keys[order], np.searchsorted((keys % shards)[order], np.arange(shards + 1)), place[
-        where.reshape(ORDER, -1)]
-
-
-def _look_up(counts: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-    """For each row of ``asked``: occurrences of its keys, what follows them,
-    what is freed there, and plain occurrences; 0 where there are none."""
-    tables = []
-    for context in (False, True):
-        part = counts[counts["context"] == context].sort_values("key")
-        tables.append((part["key"].to_numpy(np.int64), part[["n", "freed", "seen"]].to_numpy(np.float32)))
-    out = []
-    for data in asked["keys"]:
-        keys = np.frombuffer(data, np.int64)
-        found = np.zeros((4, len(keys)), np.float32)
-        for (known, values), rows in zip(tables, ([0], [1, 2])):
-            if len(known):
-                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                hit = known[at] == keys
-                for i, row in enumerate(rows):
-                    found[row, hit] = values[at[hit], i]
-                found[3, hit] = np.maximum(found[3, hit], values[at[hit], 2])
-        out.append(found.tobytes())
-    return pd.DataFrame({"piece": asked["piece"], "shard": asked["shard"], "found": out})
-
-
-def log_chances(found: np.ndarray, place: np.ndarray, owner: np.ndarray, held_out: np.ndarray,
-                taken: list[list[float]], total: float, freed: float, words: int) -> np.ndarray:
-    """Log probability of each word of a stream given those before it.
-
-    Texts in ``held_out`` are part of the model.  N-grams that no other text
-    has count as unseen there, so that these texts compare with new ones.
+            counts = counts.unionByName(part)
+        self.counts = written(counts.groupBy("gram").agg(
+            *(F.sum(c).cast("double").alias(c) for c in COUNTS[:3]), F.max("seen").cast("double").alias("seen")),
+            "quality-model")
+
+
+def log_chances(stream: Stream, found: list[np.ndarray], taken: list[list[float]], total: float, freed: float,
+                chars: int, held_out: bool) -> np.ndarray:
+    """Log probability of the last character of each distinct ``ORDER``-gram
+    given those before it.  ``found[k]`` has the ``COUNTS`` of ``grams(k)``.
+
+    ``held_out`` is for texts that are part of the model: what was seen once is
+    their own and counts as unseen, so that these texts compare with new ones.
     """
-    n, follow, free, seen = (row[place] for row in found)
-    mine = held_out[owner]
-    if mine.any():
-        pairs = (owner * found.shape[1] + place)[:, mine]
-        _, where, own = np.unique(pairs, return_inverse=True, return_counts=True)
-        alone = np.zeros(n.shape, bool)
-        alone[:, mine] = own[where.reshape(pairs.shape)] >= seen[:, mine]
-        n[alone] = follow[alone] = 0
-    left = [np.maximum(row - np.array(t)[np.minimum(row, 3).astype(int)], 0) for row, t in zip(n, taken)]
-    chance = (left[0] + freed / words) / total
-    for k in range(1, ORDER):
-        after, handed = np.roll(follow[k - 1], 1), np.roll(free[k - 1], 1)
-        chance = np.where(after > 0, (left[k] + handed * chance) / np.maximum(after, 1), chance)
+    last = stream.places[-1]
+    chance = None
+    for k, numbers in enumerate(stream.numbers):
+        n, _, _, seen = found[k][:, numbers[last]]
+        n = np.where(seen > 1, n, 0) if held_out else n
+        left = np.maximum(n - np.array(taken[k])[np.minimum(n, 3).astype(int)], 0)
+        if k == 0:
+            chance = (left + freed / chars) / total
+            continue
+        _, follow, handed, seen = found[k - 1][:, stream.numbers[k - 1][np.maximum(last - 1, 0)]]
+        follow = np.where(seen > 1, follow, 0) if held_out else follow
+        chance = np.where(follow > 0, (left + handed * chance) / np.maximum(follow, 1), chance)
     return np.log(np.maximum(chance, 1e-30))
 
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id, lang, trusted, n_chars, n_words, nats, n_repeated``: mean
-    negative log probability a word, and how many words end an n-gram that the
-    text had before.  ``docs`` has ``doc_id, lang, text, trusted``."""
-    shards = max(LEAST_SHARDS, model.counts.count() // SHARD_ROWS)
-    taken, total, freed, words = model.taken, model.total, model.freed, model.words
+    """``doc_id, lang, trusted, n_chars, nats, n_repeated``: mean negative log
+    probability a character, and how many passages the text had before.
+    ``docs`` has ``doc_id, lang, text, trusted``."""
+    taken, total, freed, chars = model.taken, model.total, model.freed, model.chars
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for number, (rows, stream, sizes) in enumerate(_pieces(batches)):
-            distinct, numbers = np.unique(stream, return_inverse=True)
+        for number, (rows, text, sizes) in enumerate(_pieces(batches)):
             yield pd.DataFrame({
                 "piece": [TaskContext.get().partitionId() << 32 | number], "doc_id": [rows["doc_id"].tolist()],
-                "lang": [rows["lang"].tolist()], "trusted": [rows["trusted"].tolist()],
-                "n_chars": [[len(t or "") for t in rows["text"]]], "n_words": [sizes.tolist()],
-                "words": [distinct.tobytes()], "stream": [numbers.astype(np.int32).tobytes()]})
+                "lang": [rows["lang"].tolist()], "trusted": [rows["trusted"].tolist()], "n_chars": [sizes.tolist()],
+                "text": [zlib.compress(text.encode("utf-8", "replace"), 1)]})
 
-    def stream_of(row) -> np.ndarray:
-        return np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["stream"], np.int32)]
+    def stream_of(piece: pd.DataFrame) -> Stream:
+        return Stream(zlib.decompress(piece["text"].iloc[0]).decode("utf-8"), np.array(piece["n_chars"].iloc[0]))
 
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, row in batch.iterrows():
-                keys, starts, _ = _asked(stream_of(row), shards)
-                some = np.flatnonzero(np.diff(starts))
-                yield pd.DataFrame({"shard": some, "piece": row["piece"],
-                                    "keys": [keys[starts[s]:starts[s + 1]].tobytes() for s in some]})
+    def ask(piece: pd.DataFrame) -> pd.DataFrame:
+        stream = stream_of(piece)
+        return pd.DataFrame({"piece": piece["piece"].iloc[0],
+                             "gram": np.concatenate([stream.grams(k).astype(object) for k in range(ORDER)])})
 
     def score(piece: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        row = piece.iloc[0]
-        keys, starts, place = _asked(stream_of(row), shards)
-        found = np.zeros((4, len(keys)), np.float32)
-        for shard, data in zip(answers["shard"], answers["found"]):
-            found[:, starts[shard]:starts[shard + 1]] = np.frombuffer(data, np.float32).reshape(4, -1)
-        sizes = np.array(row["n_words"])
-        owner, is_word = _owners(sizes)
-        logs = log_chances(found, place, owner, np.array(row["trusted"], bool), taken, total, freed, words)
-        sums = np.bincount(owner[is_word], logs[is_word], len(sizes))
-        distinct = np.unique((owner * len(keys) + place[-1])[is_word]) // max(1, len(keys))
+        row, stream = piece.iloc[0], stream_of(piece)
+        known = pd.Index(answers["gram"])
+        values = np.vstack([answers[COUNTS].to_numpy(float), np.zeros(len(COUNTS))]).T    # the last for unknown n-grams
+        found = [values[:, known.get_indexer(stream.grams(k).astype(object))] for k in range(ORDER)]
+        logs = np.stack([log_chances(stream, found, taken, total, freed, chars, held) for held in (False, True)])
+        held = np.array(row["trusted"], bool).astype(np.int8)[stream.owner[stream.inside]]
+        sums = np.bincount(stream.owner[stream.inside], logs[held, stream.numbers[-1][stream.inside]],
+                           len(stream.sizes))
         return pd.DataFrame({"doc_id": row["doc_id"], "lang": row["lang"], "trusted": row["trusted"],
-                             "n_chars": row["n_chars"], "n_words": sizes, "nats": -sums / np.maximum(sizes, 1),
-                             "n_repeated": sizes - np.bincount(distinct, minlength=len(sizes))})
+                             "n_chars": stream.sizes, "nats": -sums / np.maximum(stream.sizes, 1),
+                             "n_repeated": stream.repeats()})
 
-    # ids travel as text, since pandas would turn those beside a null into floating-point numbers
-    pieces = written(docs.select(
+    # ids travel as text, since pandas would turn those beside a null into floating-point numbers;
+    # both uses of the pieces read the same shuffle
+    pieces = docs.select(
         F.col("doc_id").cast("string"), F.coalesce(F.col("lang").cast("string"), F.lit("(none)")).alias("lang"),
         F.col("text").cast("string"), "trusted").mapInPandas(
         cut, "piece long, doc_id array<string>, lang array<string>, trusted array<boolean>, n_chars array<long>, "
-             "n_words array<long>, words binary, stream binary"), "quality-pieces")
-    asked = pieces.select("piece", "words", "stream").mapInPandas(ask, "shard long, piece long, keys binary")
-    answers = model.counts.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard").cogroup(
-        asked.groupBy("shard")).applyInPandas(_look_up, "piece long, shard long, found binary")
+             "text binary").repartition("piece")
+    answers = pieces.groupBy("piece").applyInPandas(ask, "piece long, gram string").join(model.counts, "gram")
     return pieces.groupBy("piece").cogroup(answers.groupBy("piece")).applyInPandas(
-        score, "doc_id string, lang string, trusted boolean, n_chars long, n_words long, nats double, n_repeated long"
+        score, "doc_id string, lang string, trusted boolean, n_chars long, nats double, n_repeated long"
     ).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
@@ -265,7 +239,7 @@ def quality_decisions(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Documents with ``quality = 1`` in ``labels`` are trusted: all of them train
     the model and set the limits.  ``adjusted`` is the log perplexity drawn to
     the language's mean for short texts, so an empty text is never rejected.
-    ``repeated`` is the share of repeated n-grams, drawn to 0 for short texts.
+    ``repeated`` is the share of repeated passages, drawn to 0 for short texts.
     The fewer trusted documents a language has, the less their range tells, and
     the wider its limits are.  Languages without trusted text use the limits of all languages together;
     without any trusted text everything is accepted.
@@ -275,32 +249,26 @@ def quality_decisions(docs: DataFrame, labels: DataFrame) -> DataFrame:
                                                         ).withColumn("trusted", F.coalesce("trusted", F.lit(False)))
     model = Model(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"))
     scored = written(perplexities(marked, model), "quality-scores")
+    n = F.col("n_chars")
+    repeated = F.col("n_repeated") / (n + PRIOR_CHARS)
+    mean = scored.where("trusted").agg(F.avg("nats")).first()[0] or 0.0
+    means = small_side(written(scored.where("trusted").groupBy("lang").agg(F.avg("nats").alias("mean")),
+                               "quality-means"))
+    scored = scored.join(means, "lang", "left").withColumn(
+        "adjusted", (F.col("nats") * n + F.coalesce("mean", F.lit(mean)) * PRIOR_CHARS) / (n + PRIOR_CHARS))
     examples = scored.where("trusted")
-    means = {r["lang"]: r["mean"] for r in examples.rollup("lang").agg(
-        F.avg("nats").alias("mean")).collect()}       # one row per language, and one for all
-    mean = F.lit(means.pop(None, None) or 0.0)
-    for lang, value in means.items():
-        mean = F.when(F.col("lang") == lang, value).otherwise(mean)
-    n = F.col("n_words")
-    adjusted = (F.col("nats") * n + mean * PRIOR_WORDS) / (n + PRIOR_WORDS)
-    limits = examples.withColumn("adjusted", adjusted).rollup("lang").agg(
-        F.percentile_approx("adjusted", list(QUANTILES), 10_000).alias("q"), F.count("*").alias("n")).collect()
-    low, high, spread = F.lit(float("-inf")), F.lit(float("inf")), 0.0
-    for r in sorted(limits, key=lambda r: r["lang"] is not None):   # all languages first
-        if r["q"]:
-            if r["lang"] is None:
-                here, slack, spread = F.lit(True), SLACK, r["q"][1] - r["q"][0]
-            else:
-                here, slack = F.col("lang") == r["lang"], SLACK + spread * FEW / (FEW + r["n"])
-            low = F.when(here, r["q"][0] - slack).otherwise(low)
-            high = F.when(here, r["q"][1] + slack).otherwise(high)
-    repeated = F.col("n_repeated") / (n + PRIOR_WORDS)
-    most = examples.agg(F.percentile_approx(repeated, QUANTILES[1], 10_000)).first()[0]
-    most = float("inf") if most is None else most + SLACK
-    return scored.withColumn("adjusted", adjusted).select(
-        "doc_id", "lang", "n_chars", F.exp("nats").alias("perplexity"), "adjusted", low.alias("low"),
-        high.alias("high"), repeated.alias("repeated"),
-        (F.col("adjusted").between(low, high) & (repeated <= most)).alias("accepted"))
+    ends = F.percentile_approx("adjusted", list(QUANTILES), 10_000)
+    every = examples.agg(ends.alias("q"), F.percentile_approx(repeated, QUANTILES[1], 10_000).alias("most")).first()
+    least, greatest = every["q"] or (float("-inf"), float("inf"))
+    most = float("inf") if every["most"] is None else every["most"] + REPEAT_SLACK
+    wider = SLACK + (greatest - least) * FEW / (FEW + F.col("trusted_docs"))
+    limits = small_side(written(examples.groupBy("lang").agg(ends.alias("q"), F.count("*").alias("trusted_docs")).select(
+        "lang", (F.col("q")[0] - wider).alias("low"), (F.col("q")[1] + wider).alias("high")), "quality-limits"))
+    return scored.join(limits, "lang", "left").select(
+        "doc_id", "lang", "n_chars", F.exp("nats").alias("perplexity"), "adjusted",
+        F.coalesce("low", F.lit(least - SLACK)).alias("low"), F.coalesce("high", F.lit(greatest + SLACK)).alias("high"),
+        repeated.alias("repeated")).withColumn(
+        "accepted", F.col("adjusted").between(F.col("low"), F.col("high")) & (F.col("repeated") <= most))
 
 
 def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +277,10 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rejected documents, all columns kept."""
-    rejected = written(quality_decisions(docs, labels).where("not accepted").select("doc_id").distinct(),
-                       "quality-rejected")
-    return docs.join(small_side(rejected), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rejected documents, all columns kept.  Rows without
+    an id are told apart by their text."""
+    own_id = F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(F.coalesce(docs["text"], F.lit(""))))
+    decided = quality_decisions(docs.select(own_id.alias("doc_id"), "lang", "text"), labels)
+    rejected = small_side(written(decided.where("not accepted").select(F.col("doc_id").alias("rejected_id")).distinct(),
+                                  "quality-rejected"))
+    return docs.join(rejected, own_id == rejected["rejected_id"], "left_anti").select(*docs.columns)

@@ -260,15 +260,17 @@ def test_toxicity_on_held_out_documents(spark, nothing):
 
 
 def test_language_model_and_filter(spark, nothing):
-    # after any two words, the chances of all known words and an unknown one add up to 1
-    vocabulary = [f"w{i}" for i in range(30)]
-    model = quality.Model(spark.createDataFrame([(words(40, i, 30),) for i in range(20)], "text string"))
-    for start in ("", "w1 w2", "w3 never", "never never"):
-        ends = spark.createDataFrame([(i, "en", f"{start} {w}".strip(), False) for i, w in enumerate(
-            [*vocabulary, "unknown"])] + [(99, "en", start, False)],
-            "doc_id long, lang string, text string, trusted boolean")
-        nats = {i: r["nats"] * r["n_words"] for i, r in by_id(quality.perplexities(ends, model)).items()}
-        assert sum(np.exp(nats[99] - nats[i]) for i in range(31)) == pytest.approx(1, abs=1e-3)
+    # after any start, the chances of all known characters and an unknown one add up to 1
+    texts = [words(40, i, 30) for i in range(20)]
+    model = quality.Model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    characters = [*sorted({"0" if c.isdigit() else c for t in texts for c in t}), "\n", "?"]
+    for start in ("", "w1 w2", "w3 never", "never never", "сад"):
+        ends = spark.createDataFrame([(i, "en", start + c, False) for i, c in enumerate(characters)]
+                                     + [(99, "en", start, False)],
+                                     "doc_id long, lang string, text string, trusted boolean")
+        nats = {i: r["nats"] * r["n_chars"] for i, r in by_id(quality.perplexities(ends, model)).items()}
+        total = sum(np.exp(nats[99] - nats[i]) for i, c in enumerate(characters) if c != "\n")
+        assert total == pytest.approx(1, abs=1e-3)
     good = [(i, words(80, i), "en") for i in range(200)]
     bad = [(500, "#%&$ " * 60, "en"), (501, "ZQX!! " * 60, "xx")]
     odd = [(600, None, None), (601, "", "en")]
@@ -278,6 +280,42 @@ def test_language_model_and_filter(spark, nothing):
     assert not kept & {500, 501} and {600, 601} <= kept and len(kept) >= 198
     assert quality.accepted_documents(docs, labels.where(F.lit(False))).count() == docs.count()
     assert quality.accepted_documents(nothing, labels).count() == 0
+    # a poor row without an id goes, a clean one stays, and so do columns of any name
+    nameless = docs.withColumn("doc_id", F.when(F.col("doc_id") < 500, F.col("doc_id"))).withColumn("trusted", F.lit(7))
+    kept = quality.accepted_documents(nameless, labels)
+    assert kept.columns == nameless.columns
+    assert sorted(r["text"] or "" for r in kept.where("doc_id is null").collect()) == ["", ""]
+
+
+def test_chances_equal_those_counted_one_by_one(spark):
+    def counted(texts, text):
+        """Mean negative log chance by plain dictionaries of n-grams."""
+        size, start = quality.ORDER, "\n" * (quality.ORDER - 1)
+        levels = [Counter((start + t)[i:i + size] for t in texts for i in range(len(t)))]
+        for _ in range(size - 1):
+            levels.insert(0, Counter(g[1:] for g in levels[0]))
+        taken = [quality.discounts(Counter(level.values())) for level in levels]
+
+        def chance(gram):
+            level, off = levels[len(gram) - 1], taken[len(gram) - 1]
+            after = {g: n for g, n in level.items() if g[:-1] == gram[:-1]}
+            lower = chance(gram[1:]) if len(gram) > 1 else 1 / (len(level) + 1)
+            if not after:
+                return lower
+            n = level.get(gram, 0)
+            return (n - off[min(n, 3)] + sum(off[min(c, 3)] for c in after.values()) * lower) / sum(after.values())
+
+        whole = start + text
+        return -np.mean([np.log(chance(whole[i:i + size])) for i in range(len(text))])
+
+    known = ["the old man and the sea", "the sea and the old town", "он и она, и дом", "a", ""]
+    asked = ["the old sea", "он и the дом", "zzz", "and then\nthe town"]
+    model = quality.Model(spark.createDataFrame([(t,) for t in known], "text string"))
+    rows = spark.createDataFrame([(i, "en", t, False) for i, t in enumerate(asked)],
+                                 "doc_id long, lang string, text string, trusted boolean")
+    got = by_id(quality.perplexities(rows, model))
+    for i, text in enumerate(asked):
+        assert got[i]["nats"] == pytest.approx(counted(known, text), abs=1e-9), text
 
 
 def test_language_model_knows_word_order_and_all_scripts(spark):
