@@ -53,28 +53,38 @@ def _numbered(values: np.ndarray, size: int) -> tuple[np.ndarray, int]:
 class Stream:
     """The characters of several texts in one row, each text after ``START``.
 
-    ``numbers[k]`` numbers the distinct ``k + 1``-grams at the place where they
-    end, and ``places[k]`` has one such place for each.  All digits are one character.
+    ``numbers`` numbers the distinct ``ORDER``-grams at the place where they
+    end.  For the ``k + 1``-grams of each order, ``places[k]`` has one place
+    where each ends, and ``parts[k]`` the numbers of the shorter ones that it
+    starts and ends with.  All digits are one character.
     """
 
     def __init__(self, text: str, sizes: np.ndarray):
         codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).copy()
         codes[(codes >= 48) & (codes <= 57)] = 48
         codes[codes == 0] = 32
-        self.codes, self.sizes, self.numbers, self.places = codes, sizes, [], []
+        self.codes, self.sizes, self.places, self.parts = codes, sizes, [], []
         chars, kinds = _numbered(codes, 0x110000)
         numbers, count = chars, kinds
         for k in range(ORDER):
+            shorter = numbers
             if k:
-                before = np.concatenate([numbers[:1], numbers[:-1]]).astype(np.int64)
-                numbers, count = _numbered(before * kinds + chars, count * kinds)
+                pairs = np.empty(len(codes), np.int64)
+                pairs[0], pairs[1:] = shorter[0], shorter[:-1]
+                pairs *= kinds
+                pairs += chars
+                numbers, count = _numbered(pairs, count * kinds)
+                del pairs
             place = np.empty(count, np.int64)
-            place[numbers] = np.arange(len(numbers))
-            self.numbers.append(numbers)
+            place[numbers] = np.arange(len(numbers), dtype=np.int32)
             self.places.append(place)
-        lengths = sizes + len(START)
-        self.owner = np.repeat(np.arange(len(sizes)), lengths)
-        self.inside = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths) >= len(START)
+            self.parts.append((shorter[np.maximum(place - 1, 0)], shorter[place]))
+        self.numbers = numbers
+        self.lengths = sizes + len(START)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.inside = np.ones(len(codes), bool)
+        for i in range(len(START)):
+            self.inside[self.starts + i] = False
 
     def grams(self, k: int) -> np.ndarray:
         """The distinct ``k + 1``-grams as text, by number."""
@@ -85,12 +95,15 @@ class Stream:
         """For each text, how many of its passages it had before."""
         key = self.codes * np.uint64(0x9E3779B97F4A7C15)
         for step in range(PASSAGE_STEPS):
-            turned = key ^ key >> np.uint64(29)
-            key = (turned * np.uint64(0xBF58476D1CE4E5B9))
+            turned = key >> np.uint64(29)
+            turned ^= key
+            np.multiply(turned, np.uint64(0xBF58476D1CE4E5B9), out=key)
             key[1 << step:] += turned[:-(1 << step)]
-        whole = self.inside.copy()
-        whole[:(1 << PASSAGE_STEPS) - 1] = False
-        key = np.sort(self.owner[whole].astype(np.uint64) << np.uint64(40) | key[whole] >> np.uint64(24))
+        del turned
+        key >>= np.uint64(24)
+        key |= np.repeat(np.arange(len(self.sizes), dtype=np.uint64) << np.uint64(40), self.lengths)
+        key = key[self.inside]
+        key.sort()
         again = key[1:][key[1:] == key[:-1]] >> np.uint64(40)
         return np.bincount(again.astype(np.int64), minlength=len(self.sizes))
 
@@ -112,7 +125,7 @@ def gram_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, text, sizes in _pieces(batches):
             stream = Stream(text, sizes)
-            n = np.bincount(stream.numbers[-1][stream.inside], minlength=len(stream.places[-1]))
+            n = np.bincount(stream.numbers[stream.inside], minlength=len(stream.places[-1]))
             yield pd.DataFrame({"gram": stream.grams(ORDER - 1)[n > 0].astype(object), "n": n[n > 0]})
 
     return texts.select(F.col("text").cast("string")).mapInPandas(count, "gram string, n long").groupBy("gram").agg(
@@ -171,18 +184,17 @@ def log_chances(stream: Stream, found: list[np.ndarray], taken: list[list[float]
     ``held_out`` is for texts that are part of the model: what was seen once is
     their own and counts as unseen, so that these texts compare with new ones.
     """
-    last = stream.places[-1]
     chance = None
-    for k, numbers in enumerate(stream.numbers):
-        n, _, _, seen = found[k][:, numbers[last]]
+    for k, (start, end) in enumerate(stream.parts):
+        n, _, _, seen = found[k]
         n = np.where(seen > 1, n, 0) if held_out else n
         left = np.maximum(n - np.array(taken[k])[np.minimum(n, 3).astype(int)], 0)
         if k == 0:
             chance = (left + freed / chars) / total
             continue
-        _, follow, handed, seen = found[k - 1][:, stream.numbers[k - 1][np.maximum(last - 1, 0)]]
+        _, follow, handed, seen = found[k - 1][:, start]
         follow = np.where(seen > 1, follow, 0) if held_out else follow
-        chance = np.where(follow > 0, (left + handed * chance) / np.maximum(follow, 1), chance)
+        chance = np.where(follow > 0, (left + handed * chance[end]) / np.maximum(follow, 1), chance[end])
     return np.log(np.maximum(chance, 1e-30))
 
 
@@ -212,10 +224,12 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
         known = pd.Index(answers["gram"])
         values = np.vstack([answers[COUNTS].to_numpy(float), np.zeros(len(COUNTS))]).T    # the last for unknown n-grams
         found = [values[:, known.get_indexer(stream.grams(k).astype(object))] for k in range(ORDER)]
-        logs = np.stack([log_chances(stream, found, taken, total, freed, chars, held) for held in (False, True)])
-        held = np.array(row["trusted"], bool).astype(np.int8)[stream.owner[stream.inside]]
-        sums = np.bincount(stream.owner[stream.inside], logs[held, stream.numbers[-1][stream.inside]],
-                           len(stream.sizes))
+        logs = np.concatenate([log_chances(stream, found, taken, total, freed, chars, held) for held in (False, True)])
+        first = np.array(row["trusted"], np.int32) * np.int32(len(logs) // 2)
+        each = logs[stream.numbers + np.repeat(first, stream.lengths)]
+        each *= stream.inside
+        sums = np.add.reduceat(each, stream.starts)
+        del each
         return pd.DataFrame({"doc_id": row["doc_id"], "lang": row["lang"], "trusted": row["trusted"],
                              "n_chars": stream.sizes, "nats": -sums / np.maximum(stream.sizes, 1),
                              "n_repeated": stream.repeats()})
