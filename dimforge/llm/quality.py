@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from dimforge.llm.common import read_corpus, small_side, written
 
 ORDER = 4
-PIECE_CHARS = 8_000_000       # characters scored together, besides the last text's
+PIECE_CHARS = 6_000_000       # characters scored together, besides the last text's
 PASSAGE_STEPS = 4             # passages of 2 ** 4 characters are compared for repeats
 PRIOR_CHARS = 100             # short texts are drawn to their language's mean by so many characters
 QUANTILES = (0.001, 0.999)    # of trusted documents, per language
