@@ -357,3 +357,27 @@ def test_long_chains_form_one_component(spark):
 def test_one_day_of_hits_is_filtered_by_the_file_scan(spark):
     text = web.user_days(spark, data_dir("sf0.01"), web.STEP_DAY, web.STEP_DAY)._jdf.queryExecution().toString()
     assert "GreaterThanOrEqual(event_time,2023-01-10)" in text and "LessThan(event_time,2023-01-11)" in text
+
+
+def test_a_backlog_of_files_is_one_micro_batch(spark, tmp_path):
+    """Five files of made-up hits and box scores wait; each job works through them at
+    once, and a later run appends only keys that are new."""
+    d = data_dir("sf0.01")
+    landing, box = tmp_path / "landing", spark.read.parquet(f"{d}/game_details.parquet")
+    landing.mkdir()
+    for name in ("devices", "games"):
+        shutil.copy(f"{d}/{name}.parquet", landing)
+    hits = spark.read.parquet(f"{d}/web_events.parquet").limit(50)
+    jobs = [streams.stream_daily_active_users, streams.stream_hourly_hits_by_host, streams.stream_user_devices_datelist,
+            streams.stream_array_metrics, streams.stream_game_details_dedup, streams.stream_fct_game_details]
+    for _ in range(5):
+        _land(hits, landing, "web_events.parquet")
+        _land(box.where("game_id % 2 = 0"), landing, "game_details.parquet")
+    for job in jobs:
+        job(spark, str(landing), root=str(tmp_path / job.__name__))
+        assert len(list((tmp_path / job.__name__ / "_checkpoint" / "commits").glob("[0-9]*"))) == 1, job.__name__
+    _land(box, landing, "game_details.parquet")
+    for job in jobs[-2:]:
+        late, whole = (job(spark, folder, root=str(tmp_path / name)) for folder, name in (
+            (str(landing), job.__name__), (d, f"{job.__name__}_whole")))
+        assert late.count() == whole.count() > 0
