@@ -65,15 +65,19 @@ def pair_counts(memberships: DataFrame, group: str, member: str, side: str) -> D
 
     ``groups`` counts distinct groups in which the pair met on the same side
     (``same_side`` true) or on different sides.  Pairs are produced only
-    within a group, joined on the group key.
+    within a group, joined on the group key.  A member is one row per group with
+    all its sides, so a pair meets once per group and a plain count is exact:
+    tasks keep a number per pair, not the groups of each.
     """
-    m = memberships.select(group, member, side).distinct()
-    a = m.select(F.col(group), F.col(member).alias("_a"), F.col(side).alias("_sa"))
-    b = m.select(F.col(group), F.col(member).alias("_b"), F.col(side).alias("_sb"))
-    pairs = a.join(b, group).where(F.col("_a") < F.col("_b"))
-    return (pairs.groupBy("_a", "_b", (F.col("_sa") == F.col("_sb")).alias("same_side"))
-            .agg(F.count_distinct(group).alias("groups"))
-            .withColumnRenamed("_a", "member_a").withColumnRenamed("_b", "member_b"))
+    m = memberships.groupBy(group, member).agg(F.collect_set(F.struct(F.col(side).alias("s"))).alias("_s"))
+    a = m.select(F.col(group), F.col(member).alias("_a"), F.col("_s").alias("_sa"))
+    b = m.select(F.col(group), F.col(member).alias("_b"), F.col("_s").alias("_sb"))
+    one_each = (F.size("_sa") == 1) & (F.size("_sb") == 1)
+    meetings = F.when(one_each, F.array(F.col("_sa")[0]["s"] == F.col("_sb")[0]["s"])).otherwise(
+        F.array_distinct(F.flatten(F.transform("_sa", lambda x: F.transform("_sb", lambda y: x["s"] == y["s"])))))
+    return (a.join(b, group).where(F.col("_a") < F.col("_b"))
+            .select(F.col("_a").alias("member_a"), F.col("_b").alias("member_b"), F.explode(meetings).alias("same_side"))
+            .groupBy("member_a", "member_b", "same_side").agg(F.count(F.lit(1)).alias("groups")))
 
 
 def shared_group_pairs(rows: DataFrame, group: str, member: str, value: str,

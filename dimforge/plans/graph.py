@@ -19,7 +19,7 @@ from dimforge.operators.checks import record_key_check
 from dimforge.operators.network import triangle_counts
 from dimforge.operators.facts import dedup_by_key
 from dimforge.plans.games import BOX_KEY
-from dimforge.plans.common import raw
+from dimforge.plans.common import in_even_tasks, raw
 from dimforge.session import checkpoint_root, work_root
 from dimforge.sources.storage import overwrite_partition, overwrite_partitions
 
@@ -78,7 +78,10 @@ def plays_in_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_pair_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = pair_counts(_box(spark, data_dir), "game_id", "player_id", "team_id")
+    rows = _teams_in_games(spark, data_dir)
+    # a game's pairs are many times its rows, so a task gets few games
+    dealt = in_even_tasks(rows, rows.count(), ["game_id"], rows_per_task=250_000)
+    pairs = pair_counts(dealt, "game_id", "player_id", "team_id")
     kinds = F.when(F.col("same_side"), F.lit("shares_team")).otherwise(F.lit("plays_against"))
     return pairs.select(
         F.col("member_a").cast("string").alias("subject_identifier"), F.lit("player").alias("subject_type"),

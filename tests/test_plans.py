@@ -9,6 +9,7 @@ import pytest
 
 from compare import data_dir
 from dimforge.plans import actors, games, graph, players, web
+from dimforge.plans.common import in_even_tasks
 from dimforge.streaming import jobs as streams
 
 
@@ -97,3 +98,12 @@ def test_player_reports_read_the_stored_fact_table_without_a_shuffle(spark, tmp_
 def test_streams_use_no_python_in_their_queries(spark):
     stream = streams.table_stream(spark, data_dir("sf0.01"), "game_details").dropDuplicates(games.BOX_KEY)
     assert stream.isStreaming
+
+
+def test_pairs_are_counted_without_the_groups_of_each(spark):
+    assert "count(distinct" not in plan_text(graph.player_pair_edges(spark, data_dir("sf0.01")))
+
+
+def test_larger_tables_get_more_tasks_of_the_same_size(spark):
+    dealt = in_even_tasks(spark.range(10).toDF("k"), 80_000_000, ["k"])
+    assert dealt.rdd.getNumPartitions() == 40
