@@ -9,7 +9,7 @@ only its own partition, so the loads are independent and rerunnable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.operators.graph import (EDGE_COLUMNS, VERTEX_COLUMNS, connected_components,
@@ -158,9 +158,9 @@ def graph_plays_on_edges(spark: SparkSession, data_dir: str, root: str | None =
 def _replace_kinds(df: DataFrame, path: str, part: str, kinds: tuple[str, ...]) -> DataFrame:
     """Write ``df`` as the only rows of all ``kinds`` and return them; a kind
     without rows loses those of an earlier run."""
-    overwrite_partitions(df, path, part)
-    empty = set(kinds) - {r[0] for r in df.select(part).distinct().collect()}
-    for kind in sorted(empty):
+    seen = Observation()
+    overwrite_partitions(df.observe(seen, *[F.count_if(F.col(part) == k).alias(k) for k in kinds]), path, part)
+    for kind in (k for k in kinds if not seen.get[k]):
         overwrite_partition(df.limit(0), path, part, kind)
     return df.sparkSession.read.schema(df.schema).parquet(path).where(F.col(part).isin(*kinds))
 
@@ -180,7 +180,8 @@ def graph_report(vertex_df: DataFrame, edge_df: DataFrame) -> DataFrame:
             F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("row_count", "repeated_keys", "dangling_edges")])
 
     vertex_keys = vertex_df.groupBy("identifier", "type").agg(F.count(F.lit(1)).alias("rows"))
-    edge_keys = edge_df.groupBy(*EDGE_KEY).agg(F.count(F.lit(1)).alias("rows"))
+    # nearly every key is one edge's: they are dealt to tasks of equal size before they are counted
+    edge_keys = in_even_tasks(edge_df, edge_df.count(), EDGE_KEY).groupBy(*EDGE_KEY).agg(F.count(F.lit(1)).alias("rows"))
     missing = dangling_endpoints(vertex_keys, edge_df).select("identifier", "type").distinct()
     for role in ("subject", "object"):
         edge_keys = edge_keys.join(missing.select(F.col("identifier").alias(f"{role}_identifier"), F.col("type").alias(f"{role}_type"),
