@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dimforge.operators.activity import activity_lists, datelist_backfill
 from dimforge.operators.metrics import daily_counts, metric_arrays
-from dimforge.plans.common import raw
+from dimforge.plans.common import in_even_tasks, raw
 from dimforge.plans.web import (METRIC_COLUMNS, MONTH_END, MONTH_START, SITE_HITS, USER, USER_BROWSER, array_metrics_backfill,
                                 browser_days, hits, user_devices_cumulated_backfill, users_cumulated_backfill, web_events_load)
 from dimforge.session import work_root
@@ -34,7 +34,9 @@ def _user_tables(spark: SparkSession, data_dir: str, day_hits: DataFrame) -> dic
     browsers = browser_days(spark, data_dir, day_hits)
     lists = {"users_cumulated": (day_hits, USER, "dates_active"),
              "user_devices_cumulated": (browsers, USER_BROWSER, "device_activity_datelist")}
-    out = {name: (datelist_backfill(activity_lists(days, keys, "day", MONTH_START, MONTH_END), keys, MONTH_END, value),
+    rows = day_hits.count()
+    out = {name: (datelist_backfill(in_even_tasks(activity_lists(days, keys, "day", MONTH_START, MONTH_END), rows, keys),
+                                    keys, MONTH_END, value),
                   "date", [*keys, "date"], value) for name, (days, keys, value) in lists.items()}
     arrays = metric_arrays(daily_counts(day_hits, USER, "day"), USER, "day", "hits", MONTH_START, MONTH_END, SITE_HITS)
     out["array_metrics"] = (arrays.select(*METRIC_COLUMNS), "month_start", METRIC_COLUMNS[:-1], METRIC_COLUMNS[-1])
@@ -49,7 +51,8 @@ def replace_users(fresh: DataFrame, users: DataFrame, path: str, part: str, keys
     another value.  Returns that report."""
     spark = users.sparkSession
     stored = spark.read.parquet(path)
-    old, new = (df.select(*keys, F.struct(value).alias(side)) for df, side in (
+    rows = stored.count()
+    old, new = (in_even_tasks(df.select(*keys, F.struct(value).alias(side)), rows, keys) for df, side in (
         (stored.join(users, USER, "left_semi"), "old"), (fresh, "new")))
     pairs = old.join(new, keys, "full").groupBy(part).agg(
         F.count_if(F.col("old").isNull()).alias("rows_added"), F.count_if(F.col("new").isNull()).alias("rows_removed"),
@@ -69,11 +72,17 @@ def replace_users(fresh: DataFrame, users: DataFrame, path: str, part: str, keys
     return spark.read.parquet(report)
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def correct_users(spark: SparkSession, data_dir: str, all_hits: DataFrame, users: DataFrame, root: str) -> DataFrame:
     """Compute ``users`` again from ``all_hits`` in the three tables below
     ``root``; returns their reports with a ``table_name``."""
-    users = users.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    theirs = all_hits.select("user_id", "device_id", "day").join(users, USER, "left_semi")
+    # both are written once: each of the three tables reads them several times
+    users = _stored(users.where(F.col("user_id").isNotNull()).select("user_id").distinct(), f"{root}/_corrections/_users")
+    theirs = _stored(all_hits.select("user_id", "device_id", "day").join(users, USER, "left_semi"), f"{root}/_corrections/_hits")
     reports = [replace_users(fresh, users, f"{root}/{name}", part, keys, value, f"{root}/_corrections/{name}").select(
         F.lit(name).alias("table_name"), "partition_date", *COUNTS)
         for name, (fresh, part, keys, value) in _user_tables(spark, data_dir, theirs).items()]

@@ -26,7 +26,7 @@ from dimforge.operators.activity import (activity_flags, activity_lists, cohort_
 from dimforge.operators.checks import record_key_check
 from dimforge.operators.metrics import (daily_counts, metric_array_step, metric_array_sum,
                                         metric_array_to_daily, metric_arrays)
-from dimforge.plans.common import raw, write_partitioned
+from dimforge.plans.common import in_even_tasks, raw, write_partitioned
 from dimforge.session import work_root
 from dimforge.sources.storage import commit_version, has_partition, overwrite_partition, overwrite_partitions, read_current
 
@@ -86,7 +86,8 @@ def _browser_lists(spark, data_dir, start=MONTH_START, end=MONTH_END):
 def users_cumulated_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every daily per-user date-list snapshot of the month in one pass,
     written as ``users_cumulated`` partitioned by date."""
-    rows = datelist_backfill(_user_lists(spark, data_dir), USER, MONTH_END, "dates_active")
+    lists = in_even_tasks(_user_lists(spark, data_dir), raw(spark, data_dir, "web_events").count(), USER)
+    rows = datelist_backfill(lists, USER, MONTH_END, "dates_active")
     return write_partitioned(spark, rows, "users_cumulated", "users_cumulated", "date",
                              ["user_id", "dates_active", "date"], root)
 
@@ -97,8 +98,8 @@ def user_devices_cumulated_backfill(spark: SparkSession, data_dir: str,
     written as ``user_devices_cumulated`` partitioned by date; key violations
     are written to ``_key_violations``."""
     root = root or work_root(spark, "user_devices_cumulated")
-    rows = datelist_backfill(_browser_lists(spark, data_dir), USER_BROWSER, MONTH_END,
-                             "device_activity_datelist")
+    lists = in_even_tasks(_browser_lists(spark, data_dir), raw(spark, data_dir, "web_events").count(), USER_BROWSER)
+    rows = datelist_backfill(lists, USER_BROWSER, MONTH_END, "device_activity_datelist")
     out = write_partitioned(spark, rows, "user_devices_cumulated", "user_devices_cumulated", "date",
                             ["user_id", "browser_type", "device_activity_datelist", "date"], root)
     record_key_check(out, ["user_id", "browser_type", "date"], "user_devices_cumulated",
