@@ -14,8 +14,10 @@ task places its own pieces without seeing those of others.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import struct
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -40,6 +42,18 @@ PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, ids
           "block int, nth long")
 WORD = re.compile(r"[^ \n]+")
 
+# Tokenizers with these rules lower-case a word and encode its runs of letters and
+# of marks apart.  PLAIN words are one of each, in letters that no other rule changes.
+LOWER_CASED_RUNS = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+    "post_processor": None}
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> Tokenizer:
@@ -52,12 +66,42 @@ class WordEncoder:
     """Token ids of texts by a tokenizer that drops white space.
 
     No token of such a vocabulary spans a space, so a text's ids are those of
-    its words in turn and each word is encoded once.  The memory of words
-    serves all tasks of a Python worker and is emptied when it holds ``most``.
+    its words in turn and each word is encoded once.  Where the tokenizer's
+    rules allow it, so is each run of letters, whatever its case and the marks
+    behind it.  The memory of words serves all tasks of a Python worker and is
+    emptied when it holds ``most``.
     """
 
     def __init__(self, path: str, most: int = 600_000):
         self.path, self.most, self.known = path, most, {}
+        with open(path, encoding="utf-8") as file:
+            rules = json.load(file)
+        self.by_runs = all(rules.get(k) == v for k, v in LOWER_CASED_RUNS.items())
+        if self.by_runs:
+            self.model, to_bytes = _tokenizer(path).model, _tokenizer(path).pre_tokenizer
+            self.letters = {ord(c): to_bytes.pre_tokenize_str(c)[0][0] for c in "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"}
+
+    def _run(self, run: str) -> bytes:
+        """Ids of a run of lower-case letters or of marks."""
+        if run not in self.known:
+            ids = [token.id for token in self.model.tokenize(run if run.isascii() else run.translate(self.letters))]
+            self.known[run] = struct.pack(f"<{len(ids)}I", *ids)
+        return self.known[run]
+
+    def _learn(self, words: list[str]) -> None:
+        others = words
+        if self.by_runs:
+            others = []
+            for word in words:
+                if plain := PLAIN.fullmatch(word):
+                    letters, marks = plain.groups()
+                    ids = self._run(letters.lower()) if letters else b""
+                    self.known[word] = ids + self._run(marks) if marks else ids
+                else:
+                    others.append(word)
+        if others:
+            coded = _tokenizer(self.path).encode_batch_fast(others, add_special_tokens=False)
+            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(others, coded))
 
     def encode(self, text: str) -> np.ndarray:
         words = WORD.findall(text)
@@ -66,8 +110,7 @@ class WordEncoder:
             if len(self.known) + len(new) > self.most:
                 self.known.clear()
                 new = list(dict.fromkeys(words))
-            coded = _tokenizer(self.path).encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
+            self._learn(new)
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 

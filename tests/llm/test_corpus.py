@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -195,6 +196,19 @@ def test_packing_keeps_every_token_once(texts, docs, nothing):
     assert packing.packed_sequences(nothing, path).count() == 0
 
 
+def test_runs_of_letters_are_encoded_once(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
+    whole, runs = packing._tokenizer(path), []
+    rnd = random.Random(4)    # made-up words, with letters that change when composed or lower-cased
+    text = " ".join("".join(rnd.choices("aAzZéÉßÿÆþÐ÷×'.,%$<|>09\t\u0301\u030Cªµº\u0130\u212A", k=rnd.randint(1, 7)))
+                    for _ in range(20_000)) + " it's <|endoftext|>"
+    assert packing.WordEncoder(path).encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+    model = SimpleNamespace(tokenize=lambda run: runs.append(run) or whole.model.tokenize(run))
+    monkeypatch.setattr(packing, "_tokenizer", lambda _: SimpleNamespace(model=model, pre_tokenizer=whole.pre_tokenizer))
+    packing.WordEncoder(path).encode("Grün, grün GRÜN! grün! Grün")
+    assert len(runs) == 3
+
+
 def test_packing_plan_is_close_to_the_lower_bound():
     rnd = random.Random(2)
     histogram = Counter(min(2048, int(rnd.lognormvariate(6, 1)) + 1) for _ in range(20_000))
