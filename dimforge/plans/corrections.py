@@ -20,7 +20,8 @@ from dimforge.operators.activity import activity_lists, datelist_backfill
 from dimforge.operators.metrics import daily_counts, metric_arrays
 from dimforge.plans.common import in_even_tasks, raw
 from dimforge.plans.web import (METRIC_COLUMNS, MONTH_END, MONTH_START, SITE_HITS, USER, USER_BROWSER, array_metrics_backfill,
-                                browser_days, hits, user_devices_cumulated_backfill, users_cumulated_backfill, web_events_load)
+                                browser_days, hits, user_devices_cumulated_backfill, users_cumulated_backfill, web_events_load,
+                                write_hits)
 from dimforge.session import work_root
 from dimforge.sources.storage import overwrite_partition, overwrite_partitions
 
@@ -112,8 +113,8 @@ def remove_crawlers(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     counts.write.mode("overwrite").parquet(path)
     changed = {r.event_day: r.rows_after for r in spark.read.parquet(path).where("rows_before > rows_after").collect()}
     if changed:
-        overwrite_partitions(loaded.where(F.col("event_day").isin(*changed)).join(crawlers, "device_id", "left_anti")
-                             .select(*loaded.columns), f"{root}/web_events", "event_day")
+        write_hits(loaded.where(F.col("event_day").isin(*changed)).join(crawlers, "device_id", "left_anti")
+                   .select(*loaded.columns), sum(changed.values()), f"{root}/web_events")
     for empty in (d for d, rows in changed.items() if not rows):
         overwrite_partition(loaded.limit(0), f"{root}/web_events", "event_day", empty)
     both = report.select("table_name", "rows_before", "rows_after", "rows_changed").union(

@@ -317,6 +317,16 @@ def array_metrics_two_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Validated load ------------------------------------------------------------------
 
+def write_hits(loaded: DataFrame, rows: int, path: str, rows_per_task: int = 1_000_000) -> None:
+    """Write clean hits, at most ``rows`` of them, as the days they hold.
+
+    A task sorts its hits by day before it writes them.  Each gets a span of
+    time with about ``rows_per_task`` hits, so its memory does not grow with the
+    table, and it writes few files."""
+    tasks = max(loaded.sparkSession.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+    overwrite_partitions(loaded.repartitionByRange(tasks, "event_ts", "url"), path, "event_day")
+
+
 def web_events_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load hits with the declared schema, parse event times, quarantine rows
     with NULL or unreadable times (with a reason) and write the clean hits
@@ -328,15 +338,14 @@ def web_events_load(spark: SparkSession, data_dir: str, root: str | None = None)
               .withColumn("reason", F.when(F.col("event_time").isNull(), F.lit("null_event_time"))
                           .when(F.col("event_ts").isNull(), F.lit("unreadable_event_time"))))
     columns = ["url", "referrer", "user_id", "device_id", "host", "event_ts", "event_day"]
+    n_read = events.count()     # from the file footers; shows a lost row
     parsed.where(F.col("reason").isNotNull()).select(*events.columns, "reason") \
         .write.mode("overwrite").parquet(f"{root}/quarantine")
-    overwrite_partitions(parsed.where(F.col("reason").isNull()).select(*columns),
-                         f"{root}/web_events", "event_day")
+    write_hits(parsed.where(F.col("reason").isNull()).select(*columns), n_read, f"{root}/web_events")
     written = spark.read.parquet(f"{root}/web_events")
     n_written = written.count()
     n_quarantined = spark.read.parquet(f"{root}/quarantine").count()
-    # the input's own count, from its file footers, shows a lost row
-    spark.createDataFrame([(events.count(), n_written, n_quarantined)],
+    spark.createDataFrame([(n_read, n_written, n_quarantined)],
                           "read long, written long, quarantined long") \
         .write.mode("overwrite").json(f"{root}/_report")
     return written.select(*columns)

@@ -67,3 +67,16 @@ def test_crawlers_leave_no_trace(spark, tmp_path, scale):
         assert report[name][:2] == (before, len(expected)), name
     again = {r.table_name: tuple(r[1:]) for r in corrections.remove_crawlers(spark, folder, root).collect()}
     assert again == {name: (after, after, 0) for name, (_, after, _) in report.items()}
+
+
+def test_hits_are_written_in_spans_of_time(spark, tmp_path):
+    hits = spark.range(0, 4000, 1, 1).selectExpr(     # made-up hits, 1,000 a day
+        "concat('/', id % 7) url", "string(null) referrer", "cast(id % 50 as decimal(20,0)) user_id",
+        "cast(id % 9 as decimal(20,0)) device_id", "'example.com' host", "string(timestamp_ntz'2023-01-01' + make_dt_interval(0, 0, 0, id * 86.4)) event_time")
+    hits.write.parquet(f"{tmp_path}/web_events.parquet")
+    loaded = web.web_events_load(spark, str(tmp_path), root=str(tmp_path / "out")).coalesce(1)
+    web.write_hits(loaded, 4000, str(tmp_path / "again"), rows_per_task=200)
+    written = spark.read.parquet(str(tmp_path / "again"))
+    files = [r["count"] for r in written.groupBy(F.input_file_name()).count().collect()]
+    assert max(files) < 500 and len(files) <= 20 + 4
+    assert rows(written) == rows(loaded) and len(rows(loaded)) == 4000
