@@ -1,9 +1,9 @@
 """Activity date lists, their 32-bit encoding and active-user counts.
 
-An entity's active days inside a fixed window (a month) are gathered once
-with ``collect_set`` — partially aggregated on the map side, so even an entity
-that makes a third of all hits ships at most one small set per partition —
-and every daily snapshot is read off that sorted array.  Snapshot rows,
+An entity's active days inside a fixed window (a month) are gathered once as
+the bits of a number — partially aggregated on the map side, so even an entity
+that makes a third of all hits ships at most one number per partition —
+and every daily snapshot is read off the sorted array made of them.  Snapshot rows,
 bitmaps, DAU/WAU/MAU and retention are all per-row array functions or small
 aggregates after that single shuffle.
 """
@@ -27,7 +27,10 @@ def _d(value: dt.date | str) -> Column:
 def activity_lists(events: DataFrame, keys: Sequence[str], day: str,
                    start: dt.date | None = None, end: dt.date | None = None,
                    days_col: str = "_days") -> DataFrame:
-    """Per entity: its sorted distinct active days inside [start, end]."""
+    """Per entity: its sorted distinct active days inside [start, end].
+
+    Windows of up to 64 days fit the bits of a number, which a hash aggregate
+    updates in place; sets of longer ones are gathered after a sort."""
     cond = F.col(day).isNotNull()
     for k in keys:
         cond = cond & F.col(k).isNotNull()
@@ -35,8 +38,12 @@ def activity_lists(events: DataFrame, keys: Sequence[str], day: str,
         cond = cond & (F.col(day) >= _d(start))
     if end is not None:
         cond = cond & (F.col(day) <= _d(end))
-    return (events.where(cond).groupBy(*keys)
-            .agg(F.array_sort(F.collect_set(day)).alias(days_col)))
+    active = events.where(cond)
+    if start is None or end is None or not 0 <= (end - start).days < 64:
+        return active.groupBy(*keys).agg(F.array_sort(F.collect_set(day)).alias(days_col))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.datediff(day, _d(start)))
+    return active.groupBy(*keys).agg(F.bit_or(bit).alias("_bits")).select(*keys, F.filter(
+        F.sequence(_d(start), _d(end)), lambda d: F.getbit("_bits", F.datediff(d, _d(start))) == 1).alias(days_col))
 
 
 def datelist_backfill(lists: DataFrame, keys: Sequence[str], end: dt.date, list_col: str,

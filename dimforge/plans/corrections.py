@@ -26,6 +26,7 @@ from dimforge.session import work_root
 from dimforge.sources.storage import overwrite_partition, overwrite_partitions
 
 CRAWLERS = ("Googlebot", "bingbot")
+BROADCAST_IDS = 2_000_000      # ids that are sent to every task (some 60 MB); with more, Spark shuffles
 COUNTS = ("rows_before", "rows_after", "rows_added", "rows_removed", "rows_changed")
 
 
@@ -78,11 +79,18 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _stored_ids(ids: DataFrame, path: str) -> DataFrame:
+    """Distinct ids, written once.  Few of them are broadcast, so that joins
+    leave the hits and tables where they are."""
+    ids = _stored(ids.distinct(), path)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def correct_users(spark: SparkSession, data_dir: str, all_hits: DataFrame, users: DataFrame, root: str) -> DataFrame:
     """Compute ``users`` again from ``all_hits`` in the three tables below
     ``root``; returns their reports with a ``table_name``."""
     # both are written once: each of the three tables reads them several times
-    users = _stored(users.where(F.col("user_id").isNotNull()).select("user_id").distinct(), f"{root}/_corrections/_users")
+    users = _stored_ids(users.where(F.col("user_id").isNotNull()).select("user_id"), f"{root}/_corrections/_users")
     theirs = _stored(all_hits.select("user_id", "device_id", "day").join(users, USER, "left_semi"), f"{root}/_corrections/_hits")
     reports = [replace_users(fresh, users, f"{root}/{name}", part, keys, value, f"{root}/_corrections/{name}").select(
         F.lit(name).alias("table_name"), "partition_date", *COUNTS)
@@ -103,7 +111,8 @@ def remove_crawlers(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Take hits of crawler devices out of the loaded ``web_events`` and the
     three tables: per table, the rows before and after and those changed.  A
     device is a crawler's if any of its rows names one."""
-    crawlers = raw(spark, data_dir, "devices").where(F.col("browser_type").isin(*CRAWLERS)).select("device_id").distinct()
+    crawlers = _stored_ids(raw(spark, data_dir, "devices").where(F.col("browser_type").isin(*CRAWLERS)).select("device_id"),
+                           f"{root}/_corrections/_crawlers")
     every = hits(spark, data_dir, MONTH_START, MONTH_END)
     report = correct_users(spark, data_dir, every.join(crawlers, "device_id", "left_anti"),
                            every.join(crawlers, "device_id", "left_semi"), root)
@@ -129,6 +138,9 @@ def crawler_traffic_removal(spark: SparkSession, data_dir: str, root: str | None
     """Load the hits, build the activity tables from them, and take the crawlers'
     traffic out of all four (see :func:`remove_crawlers`)."""
     root = root or work_root(spark, "crawler_removal")
-    for build in (web_events_load, users_cumulated_backfill, user_devices_cumulated_backfill, array_metrics_backfill):
-        build(spark, data_dir, root=root)
+    loaded = web_events_load(spark, data_dir, root=root)
+    day_hits = loaded.select("user_id", "device_id", F.col("event_day").alias("day")).where(
+        F.col("day").between(F.lit(MONTH_START), F.lit(MONTH_END)))
+    for build in (users_cumulated_backfill, user_devices_cumulated_backfill, array_metrics_backfill):
+        build(spark, data_dir, root=root, day_hits=day_hits)
     return remove_crawlers(spark, data_dir, root)

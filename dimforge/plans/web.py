@@ -73,32 +73,38 @@ def browser_days(spark: SparkSession, data_dir: str, day_hits: DataFrame | None
     return visits.join(devices, "device_id").select("user_id", "browser_type", "day").distinct()
 
 
-def _user_lists(spark, data_dir, start=MONTH_START, end=MONTH_END):
-    return activity_lists(user_days(spark, data_dir, start, end), USER, "day", start, end)
+def _user_lists(spark, data_dir, start=MONTH_START, end=MONTH_END, day_hits=None):
+    days = user_days(spark, data_dir, start, end) if day_hits is None else day_hits.select("user_id", "day")
+    return activity_lists(days, USER, "day", start, end)
 
 
-def _browser_lists(spark, data_dir, start=MONTH_START, end=MONTH_END):
-    return activity_lists(browser_days(spark, data_dir, None, start, end), USER_BROWSER, "day", start, end)
+def _browser_lists(spark, data_dir, start=MONTH_START, end=MONTH_END, day_hits=None):
+    return activity_lists(browser_days(spark, data_dir, day_hits, start, end), USER_BROWSER, "day", start, end)
 
 
 # Activity date lists ---------------------------------------------------------
 
-def users_cumulated_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def users_cumulated_backfill(spark: SparkSession, data_dir: str, root: str | None = None,
+                             day_hits: DataFrame | None = None) -> DataFrame:
     """Every daily per-user date-list snapshot of the month in one pass,
-    written as ``users_cumulated`` partitioned by date."""
-    lists = in_even_tasks(_user_lists(spark, data_dir), raw(spark, data_dir, "web_events").count(), USER)
+    written as ``users_cumulated`` partitioned by date.
+
+    ``day_hits`` (user_id, device_id, day), when given, supplies all parsed
+    hits, e.g. a read of the loaded table."""
+    lists = in_even_tasks(_user_lists(spark, data_dir, day_hits=day_hits), raw(spark, data_dir, "web_events").count(), USER)
     rows = datelist_backfill(lists, USER, MONTH_END, "dates_active")
     return write_partitioned(spark, rows, "users_cumulated", "users_cumulated", "date",
                              ["user_id", "dates_active", "date"], root)
 
 
-def user_devices_cumulated_backfill(spark: SparkSession, data_dir: str,
-                                    root: str | None = None) -> DataFrame:
+def user_devices_cumulated_backfill(spark: SparkSession, data_dir: str, root: str | None = None,
+                                    day_hits: DataFrame | None = None) -> DataFrame:
     """Every daily per-user, per-browser date-list snapshot of the month,
     written as ``user_devices_cumulated`` partitioned by date; key violations
-    are written to ``_key_violations``."""
+    are written to ``_key_violations`` (``day_hits`` as in
+    :func:`users_cumulated_backfill`)."""
     root = root or work_root(spark, "user_devices_cumulated")
-    lists = in_even_tasks(_browser_lists(spark, data_dir), raw(spark, data_dir, "web_events").count(), USER_BROWSER)
+    lists = in_even_tasks(_browser_lists(spark, data_dir, day_hits=day_hits), raw(spark, data_dir, "web_events").count(), USER_BROWSER)
     rows = datelist_backfill(lists, USER_BROWSER, MONTH_END, "device_activity_datelist")
     out = write_partitioned(spark, rows, "user_devices_cumulated", "user_devices_cumulated", "date",
                             ["user_id", "browser_type", "device_activity_datelist", "date"], root)
@@ -262,16 +268,19 @@ def _site_daily(spark, data_dir, first=MONTH_START, last=MONTH_END):
     return daily_counts(user_days(spark, data_dir, first, last), USER, "day")
 
 
-def build_metric_arrays(spark: SparkSession, data_dir: str, through: dt.date = MONTH_END) -> DataFrame:
-    return metric_arrays(_site_daily(spark, data_dir), USER, "day", "hits", MONTH_START, through,
+def build_metric_arrays(spark: SparkSession, data_dir: str, through: dt.date = MONTH_END,
+                        day_hits: DataFrame | None = None) -> DataFrame:
+    daily = _site_daily(spark, data_dir) if day_hits is None else daily_counts(day_hits, USER, "day")
+    return metric_arrays(daily, USER, "day", "hits", MONTH_START, through,
                          SITE_HITS).select(*METRIC_COLUMNS)
 
 
 def array_metrics_backfill(spark: SparkSession, data_dir: str, through: dt.date = MONTH_END,
-                           root: str | None = None) -> DataFrame:
+                           root: str | None = None, day_hits: DataFrame | None = None) -> DataFrame:
     """Each user's array of daily hits for the month in one pass, written as
-    ``array_metrics`` partitioned by month_start."""
-    return write_partitioned(spark, build_metric_arrays(spark, data_dir, through), "array_metrics",
+    ``array_metrics`` partitioned by month_start (``day_hits`` as in
+    :func:`users_cumulated_backfill`)."""
+    return write_partitioned(spark, build_metric_arrays(spark, data_dir, through, day_hits), "array_metrics",
                              "array_metrics", "month_start", METRIC_COLUMNS, root)
 
 

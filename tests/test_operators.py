@@ -319,3 +319,15 @@ def test_day_n_retention_counts_only_users_whose_day_n_is_observed(spark):
     got = sorted(tuple(r) for r in day_n_retention(lists, ["browser_type"], D(2023, 1, 3)).collect())
     assert got == [("b", 0, 3, 3, 1.0), ("b", 1, 2, 1, 0.5), ("b", 2, 2, 0, 0.0),
                    ("c", 0, 1, 1, 1.0), ("c", 1, 1, 1, 1.0)]
+
+
+def test_months_of_activity_are_gathered_without_sorting(spark, capsys):
+    hits = spark.createDataFrame([(1, D(2023, 1, 31)), (1, D(2023, 1, 1)), (1, D(2023, 1, 31)), (2, D(2023, 2, 1)),
+                                  (3, D(2023, 3, 5)), (3, D(2022, 12, 31))], "u int, day date")
+    for end in (D(2023, 1, 31), D(2023, 3, 5), D(2023, 3, 6)):      # 31, 64 and 65 days
+        got = {r.u: r.days for r in activity_lists(hits, ["u"], "day", D(2023, 1, 1), end, "days").collect()}
+        later = {2: [D(2023, 2, 1)], 3: [D(2023, 3, 5)]} if end > D(2023, 2, 1) else {}
+        assert got == {1: [D(2023, 1, 1), D(2023, 1, 31)], **later}
+    activity_lists(hits, ["u"], "day", D(2023, 1, 1), D(2023, 1, 31)).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
