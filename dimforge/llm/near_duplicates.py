@@ -32,6 +32,7 @@ SHINGLE_WORDS = 5
 LIKENESS_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4      # a pair at 75 % shares no band once in 190,000 pairs
 BLOCK = 256                   # members of a bucket compared at once
+BATCH = 1000                  # texts or shingle sets that a task has in memory at once
 SCREEN_SLACK = 0.2            # five standard errors of the signature's estimate
 
 ROW_KEY = "near_duplicate_key"
@@ -109,7 +110,7 @@ def _shingle_sets(ids: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     wanted = small_side(written(ids.distinct(), "near-duplicate-ids"))
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
     return written(texts.join(wanted, "node", "left_semi").mapInPandas(sets, "node long, shingles binary"),
-                   "near-duplicate-sets")
+                   "near-duplicate-sets", BATCH)
 
 
 def alike(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
@@ -245,7 +246,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     shingles and stand alone; rows without an id are left out; an id that is
     repeated is reported as often, its rows forming one group.
     """
-    sketched = written(sketches(docs, width, bands, rows), "near-duplicate-sketches")
+    sketched = written(sketches(docs, width, bands, rows), "near-duplicate-sketches", BATCH)
     full = sketched.where("set_id is not null")
     classes = written(full.groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("bands").alias("bands"),
@@ -257,11 +258,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
 
     first = written(members.where("a != node").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a"))
                     .select("a", "b"), "near-duplicate-pairs")
-    links = written(_confirmed(first, docs, width, percent), "near-duplicate-links")
+    links = written(_confirmed(first, docs, width, percent), "near-duplicate-links", BATCH)
     groups = written(connected_components(links), "near-duplicate-groups").withColumnRenamed("node", "g_node")
 
     screen = int(bands * rows * (percent / 100 - SCREEN_SLACK))
-    more = written(_across_groups(members, groups, classes, docs, width, percent, screen), "near-duplicate-links")
+    more = written(_across_groups(members, groups, classes, docs, width, percent, screen), "near-duplicate-links",
+                   BATCH)
     groups = connected_components(links.union(more))
 
     # only sets held by several documents or linked to others need a name

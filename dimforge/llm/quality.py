@@ -28,6 +28,7 @@ from dimforge.llm.common import read_corpus, small_side, written
 
 ORDER = 4
 PIECE_CHARS = 6_000_000       # characters scored together, besides the last text's
+BLOCK_CHARS = 1 << 20         # characters of a piece that are summed up together, besides the last text's
 PASSAGE_STEPS = 4             # passages of 2 ** 4 characters are compared for repeats
 PRIOR_CHARS = 100             # short texts are drawn to their language's mean by so many characters
 QUANTILES = (0.001, 0.999)    # of trusted documents, per language
@@ -69,7 +70,7 @@ class Stream:
         for k in range(ORDER):
             shorter = numbers
             if k:
-                pairs = np.empty(len(codes), np.int64)
+                pairs = np.empty(len(codes), np.int32 if count * kinds < 2**31 else np.int64)
                 pairs[0], pairs[1:] = shorter[0], shorter[:-1]
                 pairs *= kinds
                 pairs += chars
@@ -91,21 +92,33 @@ class Stream:
         padded = np.concatenate([np.full(k, ord("\n"), np.uint32), self.codes])
         return padded[self.places[k][:, None] + np.arange(k + 1)].view(f"U{k + 1}")[:, 0]
 
+    def blocks(self) -> Iterator[tuple[slice, slice]]:
+        """Runs of whole texts, each with the place of its characters."""
+        firsts = np.unique(self.starts // BLOCK_CHARS, return_index=True)[1].tolist()
+        for first, end in zip(firsts, [*firsts[1:], len(self.sizes)]):
+            yield slice(first, end), slice(int(self.starts[first]), int(self.starts[end - 1] + self.lengths[end - 1]))
+
     def repeats(self) -> np.ndarray:
         """For each text, how many of its passages it had before."""
-        key = self.codes * np.uint64(0x9E3779B97F4A7C15)
+        return np.concatenate([self._repeats(*block) for block in self.blocks()])
+
+    def _repeats(self, texts: slice, chars: slice) -> np.ndarray:
+        before = min(chars.start, (1 << PASSAGE_STEPS) - 1)     # the first passages begin there
+        key = self.codes[chars.start - before:chars.stop] * np.uint64(0x9E3779B97F4A7C15)
         for step in range(PASSAGE_STEPS):
             turned = key >> np.uint64(29)
             turned ^= key
             np.multiply(turned, np.uint64(0xBF58476D1CE4E5B9), out=key)
             key[1 << step:] += turned[:-(1 << step)]
         del turned
+        key = key[before:]
         key >>= np.uint64(24)
-        key |= np.repeat(np.arange(len(self.sizes), dtype=np.uint64) << np.uint64(40), self.lengths)
-        key = key[self.inside]
+        count = texts.stop - texts.start
+        key |= np.repeat(np.arange(count, dtype=np.uint64) << np.uint64(40), self.lengths[texts])
+        key = key[self.inside[chars]]
         key.sort()
         again = key[1:][key[1:] == key[:-1]] >> np.uint64(40)
-        return np.bincount(again.astype(np.int64), minlength=len(self.sizes))
+        return np.bincount(again.astype(np.int64), minlength=count)
 
 
 def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, str, np.ndarray]]:
@@ -226,10 +239,9 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
         found = [values[:, known.get_indexer(stream.grams(k).astype(object))] for k in range(ORDER)]
         logs = np.concatenate([log_chances(stream, found, taken, total, freed, chars, held) for held in (False, True)])
         first = np.array(row["trusted"], np.int32) * np.int32(len(logs) // 2)
-        each = logs[stream.numbers + np.repeat(first, stream.lengths)]
-        each *= stream.inside
-        sums = np.add.reduceat(each, stream.starts)
-        del each
+        sums = np.concatenate([np.add.reduceat(
+            logs[stream.numbers[chars] + np.repeat(first[texts], stream.lengths[texts])] * stream.inside[chars],
+            stream.starts[texts] - chars.start) for texts, chars in stream.blocks()])
         return pd.DataFrame({"doc_id": row["doc_id"], "lang": row["lang"], "trusted": row["trusted"],
                              "n_chars": stream.sizes, "nats": -sums / np.maximum(stream.sizes, 1),
                              "n_repeated": stream.repeats()})

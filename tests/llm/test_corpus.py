@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dimforge.llm import (components, embeddings, extraction, fingerprints, mixing, near_duplicates, packing,
+from dimforge.llm import (common, components, embeddings, extraction, fingerprints, mixing, near_duplicates, packing,
                           personal_data, quality, sequence_tagger, sharding, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key int, node string"
@@ -50,6 +50,26 @@ def by_id(df, key="doc_id"):
     return {r[key]: r for r in df.collect()}
 
 
+def test_large_rows_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield batch.assign(id=len(batch))
+
+    usual = spark.conf.get(common.BATCH_ROWS)
+    got = common.written(spark.range(0, 250, 1, 1).mapInPandas(sizes, "id long"), "batches", 100)
+    assert sorted({r.id for r in got.collect()}) == [50, 100] and spark.conf.get(common.BATCH_ROWS) == usual
+
+
+def test_repeated_passages_do_not_depend_on_blocks(monkeypatch):
+    texts = ["", words(40, 1) + words(40, 1), "a" * 50, "one", words(200, 2, 5), ""]
+    sizes = np.array([len(t) for t in texts])
+    stream = quality.Stream(quality.START + quality.START.join(texts), sizes)
+    whole = stream.repeats()
+    assert len(list(stream.blocks())) == 1 and whole[2] > 20 and whole[3] == 0
+    monkeypatch.setattr(quality, "BLOCK_CHARS", 64)
+    assert len(list(stream.blocks())) > 3 and stream.repeats().tolist() == whole.tolist()
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, texts, docs, nothing):
     def shingles(t):
         w = (t or "").lower().split()
