@@ -25,14 +25,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm.common import read_corpus, small_side, whole_groups, written
+from dimforge.llm.common import BATCH, read_corpus, small_batches, small_side, whole_groups, written
 from dimforge.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 LIKENESS_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4      # a pair at 75 % shares no band once in 190,000 pairs
 BLOCK = 256                   # members of a bucket compared at once
-BATCH = 1000                  # texts or shingle sets that a task has in memory at once
 SCREEN_SLACK = 0.2            # five standard errors of the signature's estimate
 
 ROW_KEY = "near_duplicate_key"
@@ -82,7 +81,7 @@ def minima(shingles: np.ndarray, count: int) -> np.ndarray:
 def sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     """One small row per document: set size, set id, band keys and signature."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 found = shingle_set(text, width)
@@ -103,7 +102,7 @@ def sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
 def _shingle_sets(ids: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """``node, shingles``: the full shingle sets of the documents in ``ids``."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pd.DataFrame({"node": batch["node"],
                                 "shingles": [shingle_set(t, width).tobytes() for t in batch["text"]]})
 
@@ -126,7 +125,7 @@ def alike(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are at least ``percent`` alike."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             keep = [alike(np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64), percent)
                     for one, two in zip(batch["one"], batch["two"])]
             yield batch.loc[keep, ["a", "b"]]

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dimforge.llm.common import read_corpus, written
+from dimforge.llm.common import BATCH, read_corpus, small_batches, written
 
 SEQUENCE_TOKENS = 2048
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -131,7 +131,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKE
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         encoder, seen, block = _encoder(tokenizer_path), Counter(), TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in small_batches(batches):
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = np.append(encoder.encode(text or ""), np.array([END_OF_DOCUMENT], "<u4"))
@@ -276,7 +276,7 @@ def packed_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     starts = counts.select("block", "length", F.coalesce(before, F.lit(0)).alias("before"))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             number = (batch["before"] + batch["nth"]).to_numpy()
             sequence, offset = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             for length, rows in batch.groupby("length").indices.items():
@@ -296,7 +296,7 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Place of every piece of every document, with a checksum of its ids."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     pieces = written(token_pieces(read_corpus(spark, data_dir, "documents"), path, keep_ids=False).drop("ids"),
-                     "packing-pieces")
+                     "packing-pieces", BATCH)
     return packed_pieces(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
@@ -306,7 +306,7 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_
     ``ids`` are the token ids of the pieces in place order.  A sequence holds
     at most ``size`` tokens, so a group is never larger.
     """
-    placed = packed_pieces(written(token_pieces(docs, tokenizer_path, size), "packing-pieces"), size)
+    placed = packed_pieces(written(token_pieces(docs, tokenizer_path, size), "packing-pieces", BATCH), size)
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids", "length")))
     return placed.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id",

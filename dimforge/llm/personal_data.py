@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm import sequence_tagger
-from dimforge.llm.common import read_corpus
+from dimforge.llm.common import read_corpus, small_batches
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]      # kind, start, end
@@ -242,7 +242,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     model = trained_tagger()
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, (base, spans) in zip(batch["doc_id"], all_spans([t or "" for t in batch["text"]], model)):
                 kinds = [k for k, _, _ in base]
@@ -271,7 +271,7 @@ def redacted_documents(docs: DataFrame) -> DataFrame:
     model, schema = trained_tagger(), docs.schema
 
     def replace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             spans = all_spans([t or "" for t in batch["text"]], model)
             yield batch.assign(text=[t if t is None else redact(t, s) for t, (_, s) in zip(batch["text"], spans)])
 

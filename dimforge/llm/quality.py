@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm.common import read_corpus, small_side, written
+from dimforge.llm.common import BATCH, read_corpus, release_memory, small_batches, small_side, written
 
 ORDER = 4
 PIECE_CHARS = 6_000_000       # characters scored together, besides the last text's
@@ -122,15 +122,24 @@ class Stream:
 
 
 def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, str, np.ndarray]]:
-    """Rows of ``batches``, their texts in one string, and the length of each."""
-    for batch in batches:
-        first, parts, size = 0, [], 0
+    """Rows of ``batches`` without their texts, these in one string, and the length of each."""
+    def piece() -> tuple[pd.DataFrame, str, np.ndarray]:
+        release_memory()
+        return pd.concat(rows), START + START.join(parts), np.array([len(p) for p in parts])
+
+    rows, parts, size = [], [], 0
+    for batch in small_batches(batches):
+        first, others = 0, batch.drop(columns="text")
         for at, text in enumerate(batch["text"], 1):
             parts.append(text or "")
             size += len(parts[-1])
-            if at == len(batch) or size >= PIECE_CHARS:
-                yield batch.iloc[first:at], START + START.join(parts), np.array([len(p) for p in parts])
-                first, parts, size = at, [], 0
+            if size >= PIECE_CHARS:
+                rows.append(others.iloc[first:at])
+                yield piece()
+                first, rows, parts, size = at, [], [], 0
+        rows.append(others.iloc[first:])
+    if parts:
+        yield piece()
 
 
 def gram_counts(texts: DataFrame) -> DataFrame:
@@ -164,7 +173,7 @@ class Model:
     """
 
     def __init__(self, texts: DataFrame):
-        level = written(gram_counts(texts).withColumn("seen", F.col("n")), "quality-counts")
+        level = written(gram_counts(texts).withColumn("seen", F.col("n")), "quality-counts", BATCH)
         self.taken: list[list[float]] = []
         parts = []
         for size in range(ORDER, 0, -1):
@@ -225,6 +234,7 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
                 "text": [zlib.compress(text.encode("utf-8", "replace"), 1)]})
 
     def stream_of(piece: pd.DataFrame) -> Stream:
+        release_memory()
         return Stream(zlib.decompress(piece["text"].iloc[0]).decode("utf-8"), np.array(piece["n_chars"].iloc[0]))
 
     def ask(piece: pd.DataFrame) -> pd.DataFrame:
@@ -274,7 +284,7 @@ def quality_decisions(docs: DataFrame, labels: DataFrame) -> DataFrame:
     marked = docs.select("doc_id", "lang", "text").join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left"
                                                         ).withColumn("trusted", F.coalesce("trusted", F.lit(False)))
     model = Model(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"))
-    scored = written(perplexities(marked, model), "quality-scores")
+    scored = written(perplexities(marked, model), "quality-scores", BATCH)
     n = F.col("n_chars")
     repeated = F.col("n_repeated") / (n + PRIOR_CHARS)
     mean = scored.where("trusted").agg(F.avg("nats")).first()[0] or 0.0

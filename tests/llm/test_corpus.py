@@ -11,6 +11,7 @@ from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,30 @@ def test_large_rows_reach_python_in_small_batches(spark):
     assert sorted({r.id for r in got.collect()}) == [50, 100] and spark.conf.get(common.BATCH_ROWS) == usual
 
 
+def test_freed_memory_goes_back_before_the_next_task():
+    def held():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    common.release_memory()
+    before = held()
+    texts = [np.ones(100_000, np.uint8) for _ in range(3000)]
+    last = np.ones(100_000, np.uint8)       # stands behind them, so that the allocator keeps their memory
+    del texts
+    kept = held() - before
+    batches = list(common.small_batches(iter([pd.DataFrame({"id": range(2500)}), pd.DataFrame({"id": []})])))
+    assert last.all() and kept > 200 and held() - before < 50
+    assert [len(b) for b in batches] == [1000, 1000, 500] and pd.concat(batches)["id"].tolist() == list(range(2500))
+
+
+def test_pieces_of_text_do_not_depend_on_batches(monkeypatch):
+    monkeypatch.setattr(quality, "PIECE_CHARS", 25)
+    rows = pd.DataFrame({"text": ["a" * 10, None, "b" * 20, "", "c" * 5, "d" * 40, "e"], "doc_id": range(7)})
+    found = [[(r["doc_id"].tolist(), text, sizes.tolist()) for r, text, sizes in quality._pieces(iter(batches))]
+             for batches in ([rows], [rows[:1], rows[1:5], rows[5:5], rows[5:]])]
+    assert found[0] == found[1] and [f[0] for f in found[0]] == [[0, 1, 2], [3, 4, 5], [6]]
+
+
 def test_repeated_passages_do_not_depend_on_blocks(monkeypatch):
     texts = ["", words(40, 1) + words(40, 1), "a" * 50, "one", words(200, 2, 5), ""]
     sizes = np.array([len(t) for t in texts])
